@@ -55,9 +55,17 @@ class StudyData:
     def rejects(self) -> DataFrame:
         return rejected_lines(self.raw)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise a table reused by several stages in the shared checkpoint folder.
+
+        Later stages plan against the written rows instead of re-deriving
+        them, and a lost executor does not send them back to the raw scan.
+        """
+        return df.checkpoint(eager=True)
+
     @cached_property
     def profile(self) -> DataFrame:
-        return cleaning.customer_profile(self.lines)
+        return self._cut(cleaning.customer_profile(self.lines))
 
     @cached_property
     def line_counts(self) -> DataFrame:
@@ -65,7 +73,7 @@ class StudyData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_lines(self.lines, self.config, profile=self.profile)
+        return self._cut(cleaning.clean_lines(self.lines, self.config, profile=self.profile))
 
     @cached_property
     def funnel(self) -> DataFrame:
@@ -97,13 +105,13 @@ class StudyData:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return cadence.select_cohort(self.labelled, self.periodic)
+        return self._cut(cadence.select_cohort(self.labelled, self.periodic))
 
     @cached_property
     def history(self) -> DataFrame:
         """History lines of cohort customers (hot customers salted)."""
         hist = labels.history_lines(self.clean, self.config)
-        return filter_by_keys(hist, self.cohort, self.line_counts)
+        return self._cut(filter_by_keys(hist, self.cohort, self.line_counts))
 
     # --- features ---------------------------------------------------------
     @cached_property
@@ -126,7 +134,7 @@ class StudyData:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return steps.sparse_panel(self.stepped)
+        return self._cut(steps.sparse_panel(self.stepped))
 
     @cached_property
     def scorers(self) -> DataFrame:
