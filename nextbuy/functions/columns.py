@@ -22,12 +22,14 @@ def parse_order_time(text: Column | str) -> Column:
     """Parse an order time to ``timestamp_ntz``; null when it is not a real time.
 
     The text must match the export form exactly and name a real calendar
-    instant ('0000-00-00 00:00:00' or '2019-02-30 ...' give null). Parsing by
-    fields keeps the result independent of the session time zone.
+    instant ('0000-00-00 00:00:00' or '2019-02-30 ...' give null). A cast to
+    ``timestamp_ntz`` keeps the wall-clock time whatever the session time
+    zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    fields = [F.regexp_extract(c, ORDER_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(ORDER_TIME_PATTERN), F.try_make_timestamp_ntz(*fields))
+    # The regex pins the exact export form; the cast then rejects
+    # impossible calendar values (month 00, February 30th, ...).
+    return F.when(c.rlike(ORDER_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_report_date(text: Column | str) -> Column:

@@ -31,22 +31,34 @@ def customer_profile(lines: DataFrame) -> DataFrame:
     """Per customer: orders, days, rate, largest line, largest day, line count.
 
     ``lines`` are canonical lines; repeated rows each count toward sums but
-    never toward the distinct counts.
+    never toward the distinct counts. The lines are read once and reduced
+    map-side to (customer, day, order) cells; days and distinct orders are
+    both derived from those cells, so a customer holding a large share of
+    the lines is already collapsed before the customer-level shuffles.
     """
-    days = lines.groupBy("customer_id", "date_order_day").agg(
-        F.coalesce(F.sum("qty"), F.lit(0)).alias("qty_total"),
+    cells = lines.groupBy("customer_id", "date_order_day", "order_id").agg(
+        F.sum("qty").alias("qty_sum"),
         F.max("qty").alias("max_line_qty"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    per_day = days.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.max("qty_total").alias("max_day_qty"),
-        F.max("max_line_qty").alias("max_line_qty"),
-        F.sum("n_lines").alias("lines"),
+    per_day = (
+        cells.groupBy("customer_id", "date_order_day")
+        .agg(
+            F.coalesce(F.sum("qty_sum"), F.lit(0)).alias("qty_total"),
+            F.max("max_line_qty").alias("max_line_qty"),
+            F.sum("n_lines").alias("n_lines"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.max("qty_total").alias("max_day_qty"),
+            F.max("max_line_qty").alias("max_line_qty"),
+            F.sum("n_lines").alias("lines"),
+        )
     )
     orders = (
-        lines.select("customer_id", "order_id")
-        .distinct()
+        cells.groupBy("customer_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("_days"))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
