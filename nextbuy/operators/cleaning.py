@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from nextbuy.config import DEFAULT, StudyConfig
 from nextbuy.operators.joins import filter_by_keys
@@ -32,44 +33,44 @@ def customer_profile(lines: DataFrame) -> DataFrame:
 
     ``lines`` are canonical lines; repeated rows each count toward sums but
     never toward the distinct counts. The lines are read once and reduced
-    map-side to (customer, day, order) cells; days and distinct orders are
-    both derived from those cells, so a customer holding a large share of
-    the lines is already collapsed before the customer-level shuffles.
+    map-side to (customer, order, day) cells. Each order is counted on its
+    first day (a window over one order's cells, i.e. over the days it
+    spans), so days and distinct orders come out of one roll-up, and a
+    customer holding a large share of the lines is already collapsed
+    before the customer-level shuffles.
     """
-    cells = lines.groupBy("customer_id", "date_order_day", "order_id").agg(
+    cells = lines.groupBy("customer_id", "order_id", "date_order_day").agg(
         F.sum("qty").alias("qty_sum"),
         F.max("qty").alias("max_line_qty"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    per_day = (
-        cells.groupBy("customer_id", "date_order_day")
+    first_day = F.row_number().over(Window.partitionBy("customer_id", "order_id").orderBy("date_order_day")) == 1
+    return (
+        cells.withColumn("new_order", first_day.cast("int"))
+        .groupBy("customer_id", "date_order_day")
         .agg(
             F.coalesce(F.sum("qty_sum"), F.lit(0)).alias("qty_total"),
             F.max("max_line_qty").alias("max_line_qty"),
             F.sum("n_lines").alias("n_lines"),
+            F.sum("new_order").alias("new_orders"),
         )
         .groupBy("customer_id")
         .agg(
+            F.sum("new_orders").alias("orders"),
             F.count(F.lit(1)).alias("days"),
             F.max("qty_total").alias("max_day_qty"),
             F.max("max_line_qty").alias("max_line_qty"),
             F.sum("n_lines").alias("lines"),
         )
-    )
-    orders = (
-        cells.groupBy("customer_id", "order_id")
-        .agg(F.count(F.lit(1)).alias("_days"))
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
-    return per_day.join(orders, "customer_id").select(
-        "customer_id",
-        "orders",
-        "days",
-        (F.col("orders") / F.col("days")).cast("double").alias("rate"),
-        "max_line_qty",
-        "max_day_qty",
-        "lines",
+        .select(
+            "customer_id",
+            "orders",
+            "days",
+            (F.col("orders") / F.col("days")).cast("double").alias("rate"),
+            "max_line_qty",
+            "max_day_qty",
+            "lines",
+        )
     )
 
 

@@ -89,7 +89,11 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank")
     partition's starting offset plus its index inside the partition. Only
     one count per partition reaches a single task.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # Persist first so the reliable checkpoint writes the sorted rows
+    # without sorting them a second time.
+    sorted_rows = df.orderBy(*order).persist()
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )

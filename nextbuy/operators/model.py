@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
 from nextbuy.operators.joins import with_global_rank
+from nextbuy.sources.storage import cut
 
 CURVE_COLUMNS = ["iteration", "train_mae", "train_mse", "val_mae", "val_mse"]
 
@@ -106,7 +107,11 @@ def fit_regressor(train: DataFrame, config: StudyConfig = DEFAULT, max_iter: int
     """Fit the regressor on labelled sequences (customer_id, sequence, next_pur_day)."""
     n_steps = sequence_length(train)
     s = label_scale(train) if scale is None else scale
-    data = with_features(train).withColumn("_label", F.col("next_pur_day") / F.lit(s))
+    # Spread the rows over every core: after upstream joins the (small)
+    # training table can arrive in one partition, which would make each
+    # boosting iteration single-threaded.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    data = with_features(train).withColumn("_label", F.col("next_pur_day") / F.lit(s)).repartition(parallelism)
     model = _regressor(config, max_iter or config.max_iter).fit(data)
     return TrainedModel(model, s, n_steps)
 
@@ -171,11 +176,12 @@ def train_with_early_stopping(
 ) -> TrainingRun:
     """Split (unless given), fit with a validation curve, choose the iteration and refit to it."""
     if split is None:
-        split = split_customers(seqs, config.test_fraction, config.seed).checkpoint(eager=True)
+        split = cut(split_customers(seqs, config.test_fraction, config.seed), "split")
     train = seqs.join(split.where(F.col("split") == "train"), "customer_id", "left_semi")
     val_split = split_customers(train, config.validation_fraction, config.seed + 1, "part")
-    fit_set = train.join(val_split.where(F.col("part") == "train"), "customer_id", "left_semi").checkpoint(eager=True)
-    validation = train.join(val_split.where(F.col("part") == "test"), "customer_id", "left_semi").checkpoint(eager=True)
+    val_split = cut(val_split, "validation_split")
+    fit_set = cut(train.join(val_split.where(F.col("part") == "train"), "customer_id", "left_semi"), "fit_set")
+    validation = cut(train.join(val_split.where(F.col("part") == "test"), "customer_id", "left_semi"), "validation")
     scale = label_scale(fit_set)
     full = fit_regressor(fit_set, config, scale=scale)
     curve = learning_curve(full, fit_set, validation)

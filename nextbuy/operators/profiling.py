@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextbuy.operators.joins import bounded_broadcast
+from nextbuy.operators.steps import MAX_DAY_ROWS
 from nextbuy.sources.order_lines import RAW_COLUMNS
 
 
@@ -20,12 +22,14 @@ def profile_distinct(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFr
     return _per_column(raw.agg(*[F.count_distinct(c).alias(c) for c in columns]), columns)
 
 
-def approx_profile_distinct(raw: DataFrame, columns: list[str] = RAW_COLUMNS, rsd: float = 0.01) -> DataFrame:
+def approx_profile_distinct(raw: DataFrame, columns: list[str] = RAW_COLUMNS, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column, in one pass.
 
     Each column keeps a fixed-size sketch, merged across partitions, so the
     cost does not grow with the number of distinct values. ``rsd`` is the
-    relative standard deviation of the estimate.
+    relative standard deviation asked for; 0.015 gives 2^13 registers (an
+    actual error of about 1.2%), so a 5% miss is a four-sigma event, at a
+    quarter of the sketch size that 0.01 would need.
     """
     return _per_column(raw.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]), columns)
 
@@ -60,7 +64,7 @@ def enrich_daily(lines: DataFrame, series: DataFrame, measures=("confirmed", "ac
     """Same-day case counts on each line; days without a report get nulls.
 
     The series has one row per report day (checked on read), so it is
-    calendar-sized and broadcast to the lines.
+    calendar-sized; it is broadcast to the lines after a size check.
     """
     s = series.select(F.col("date_report").alias("date_order_day"), *measures)
-    return lines.join(F.broadcast(s), "date_order_day", "left").select(*lines.columns, *measures)
+    return lines.join(bounded_broadcast(s, MAX_DAY_ROWS), "date_order_day", "left").select(*lines.columns, *measures)

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nextbuy.sources.storage import cut
+
 MEASURES = ("revenue", "frequency", "qty")
 SCORE_COLUMNS = {"revenue": "m_score", "frequency": "f_score", "qty": "qty_score"}
 
@@ -118,7 +120,9 @@ def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int], max_rounds: int =
     measures in ``ks`` (e.g. {"revenue": 4, "frequency": 3, "qty": 2}).
     """
     spark: SparkSession = panel.sparkSession
-    counts = value_counts(panel, tuple(ks)).checkpoint(eager=True)
+    # Written once (lineage cut), then kept in memory for the rounds; the
+    # table has one row per distinct value, at most one per sparse cell.
+    counts = cut(value_counts(panel, tuple(ks)), "scorer_values").persist()
     centres, kprime = _initial_centres(counts, ks)
     final: dict[str, list[tuple]] = {}
     for _ in range(max_rounds):
@@ -140,7 +144,9 @@ def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int], max_rounds: int =
             break
         centres = new_centres
     else:
+        counts.unpersist()
         raise RuntimeError(f"scorers did not converge in {max_rounds} rounds")
+    counts.unpersist()
     rows = []
     for m in ks:
         for i, (cells, total, lo, hi) in enumerate(final.get(m, [])):

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nextbuy.config import DEFAULT, StudyConfig
+from nextbuy.operators.joins import bounded_broadcast
+
+# Day-keyed tables (calendars, daily series) are broadcast only up to this
+# many rows, about 270 years of days; beyond it the planner chooses.
+MAX_DAY_ROWS = 100_000
 
 
 def step_calendar(history: DataFrame, days_per_step: int = DEFAULT.days_per_step) -> DataFrame:
@@ -41,7 +46,9 @@ def assign_steps(history: DataFrame, calendar: DataFrame) -> DataFrame:
     day_step = days.select(
         F.col("day").alias("date_order_day"), F.last("step", ignorenulls=True).over(w).alias("step")
     )
-    return history.join(F.broadcast(day_step), "date_order_day", "left").select(*history.columns, "step")
+    return history.join(bounded_broadcast(day_step, MAX_DAY_ROWS), "date_order_day", "left").select(
+        *history.columns, "step"
+    )
 
 
 def sparse_panel(stepped: DataFrame) -> DataFrame:
@@ -68,11 +75,11 @@ def step_measures(panel: DataFrame) -> DataFrame:
 def step_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed", "active", "recovered")) -> DataFrame:
     """Case counts of each cell's first purchase day; null when that day has no report.
 
-    ``series`` holds one row per report day (checked when it is read), so
-    it is bounded by the calendar and broadcast.
+    ``series`` holds one row per report day (checked when it is read); it
+    is broadcast after a size check.
     """
     s = series.select(F.col("date_report").alias("first_day"), *measures)
-    return panel.select("customer_id", "step", "first_day").join(F.broadcast(s), "first_day", "left").select(
+    return panel.select("customer_id", "step", "first_day").join(bounded_broadcast(s, MAX_DAY_ROWS), "first_day", "left").select(
         "customer_id", "step", "first_day", *measures
     )
 
@@ -80,7 +87,7 @@ def step_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed",
 def with_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed", "active", "recovered")) -> DataFrame:
     """The sparse panel with the first day's case counts attached."""
     s = series.select(F.col("date_report").alias("first_day"), *measures)
-    return panel.join(F.broadcast(s), "first_day", "left")
+    return panel.join(bounded_broadcast(s, MAX_DAY_ROWS), "first_day", "left")
 
 
 def history_for_steps(history: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:

@@ -207,7 +207,7 @@ def step_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def step_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sparse panel, written for reuse."""
     d, out = _with_cohort(spark, tables_dir, "step_measures")
-    return write_table(steps.step_measures(d.panel), f"{out}/sparse_panel")
+    return write_table(steps.step_measures(steps.sparse_panel(d.stepped)), f"{out}/sparse_panel")
 
 
 def step_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_panel(spark: SparkSession, tables_dir: str, name: str) -> tuple[study.StudyData, str]:
     d, out = _with_cohort(spark, tables_dir, name)
-    d.__dict__["panel"] = write_table(d.panel, f"{out}/sparse_panel")
+    d.__dict__["panel"] = write_table(steps.sparse_panel(d.stepped), f"{out}/sparse_panel")
     return d, out
 
 

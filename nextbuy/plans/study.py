@@ -20,7 +20,7 @@ from nextbuy.operators import cadence, cleaning, evaluation, features, labels, m
 from nextbuy.operators.joins import filter_by_keys
 from nextbuy.sources.order_lines import canonical_lines, read_raw_order_lines, rejected_lines
 from nextbuy.sources.series import read_daily_series
-from nextbuy.sources.storage import StageStore, write_csv, write_table
+from nextbuy.sources.storage import StageStore, cut, write_csv, write_table
 
 NATIONAL_MEASURES = ["confirmed", "active", "recovered"]
 
@@ -55,17 +55,17 @@ class StudyData:
     def rejects(self) -> DataFrame:
         return rejected_lines(self.raw)
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, label: str) -> DataFrame:
         """Materialise a table reused by several stages in the shared checkpoint folder.
 
         Later stages plan against the written rows instead of re-deriving
         them, and a lost executor does not send them back to the raw scan.
         """
-        return df.checkpoint(eager=True)
+        return cut(df, label)
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self._cut(cleaning.customer_profile(self.lines))
+        return self._cut(cleaning.customer_profile(self.lines), "profile")
 
     @cached_property
     def line_counts(self) -> DataFrame:
@@ -73,7 +73,7 @@ class StudyData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._cut(cleaning.clean_lines(self.lines, self.config, profile=self.profile))
+        return self._cut(cleaning.clean_lines(self.lines, self.config, profile=self.profile), "clean_lines")
 
     @cached_property
     def funnel(self) -> DataFrame:
@@ -103,15 +103,23 @@ class StudyData:
     def periodic(self) -> DataFrame:
         return cadence.flag_periodic(self.cadence, self.labelled, self.config)
 
+    @property
+    def cohort_plan(self) -> DataFrame:
+        return cadence.select_cohort(self.labelled, self.periodic)
+
+    @property
+    def history_plan(self) -> DataFrame:
+        hist = labels.history_lines(self.clean, self.config)
+        return filter_by_keys(hist, self.cohort, self.line_counts)
+
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._cut(cadence.select_cohort(self.labelled, self.periodic))
+        return self._cut(self.cohort_plan, "cohort")
 
     @cached_property
     def history(self) -> DataFrame:
         """History lines of cohort customers (hot customers salted)."""
-        hist = labels.history_lines(self.clean, self.config)
-        return self._cut(filter_by_keys(hist, self.cohort, self.line_counts))
+        return self._cut(self.history_plan, "cohort_history")
 
     # --- features ---------------------------------------------------------
     @cached_property
@@ -134,7 +142,7 @@ class StudyData:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._cut(steps.sparse_panel(self.stepped))
+        return self._cut(steps.sparse_panel(self.stepped), "sparse_panel")
 
     @cached_property
     def scorers(self) -> DataFrame:
@@ -171,10 +179,10 @@ def build_cohort(data: StudyData, out: str) -> CohortResult:
     """Raw lines to the labelled, clean, non-periodic cohort; writes each output under ``out``."""
     rejects = write_table(data.rejects, f"{out}/rejected_lines")
     funnel = write_table(data.funnel.coalesce(1), f"{out}/cleaning_funnel")
-    cohort = write_table(data.cohort, f"{out}/cohort")
-    # Later stages read the written cohort, not its lineage.
+    # Later stages read the written cohort and history, not their lineage.
+    cohort = write_table(data.cohort_plan, f"{out}/cohort")
     data.__dict__["cohort"] = cohort
-    history = write_table(data.history, f"{out}/cohort_history")
+    history = write_table(data.history_plan, f"{out}/cohort_history")
     data.__dict__["history"] = history
     return CohortResult(cohort, history, funnel, rejects)
 
@@ -196,7 +204,7 @@ def build_features(data: StudyData, out: str) -> FeatureResult:
     """
     calendar = write_table(data.calendar, f"{out}/state/calendar")
     data.__dict__["calendar"] = calendar
-    panel = write_table(data.panel, f"{out}/sparse_panel")
+    panel = write_table(steps.sparse_panel(data.stepped), f"{out}/sparse_panel")
     data.__dict__["panel"] = panel
     scorers = write_table(data.scorers.coalesce(1), f"{out}/state/scorers")
     data.__dict__["scorers"] = scorers
@@ -275,10 +283,10 @@ def next_purchase_study(
     data = StudyData(spark, order_lines_path, national_path, config)
     store.table("rejected_lines", lambda: data.rejects)
     store.table("cleaning_funnel", lambda: data.funnel.coalesce(1))
-    data.__dict__["cohort"] = store.table("cohort", lambda: data.cohort)
-    data.__dict__["history"] = store.table("cohort_history", lambda: data.history)
+    data.__dict__["cohort"] = store.table("cohort", lambda: data.cohort_plan)
+    data.__dict__["history"] = store.table("cohort_history", lambda: data.history_plan)
     data.__dict__["calendar"] = store.table("calendar", lambda: data.calendar)
-    data.__dict__["panel"] = store.table("sparse_panel", lambda: data.panel)
+    data.__dict__["panel"] = store.table("sparse_panel", lambda: steps.sparse_panel(data.stepped))
     data.__dict__["scorers"] = store.table("scorers", lambda: data.scorers.coalesce(1))
     seqs = store.table("sequences", lambda: data.sequences)
 

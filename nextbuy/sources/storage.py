@@ -40,6 +40,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def cut(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and continue from the written rows.
+
+    Unlike ``DataFrame.checkpoint`` this computes the plan once (a reliable
+    checkpoint of an unpersisted plan computes it twice), stores it as
+    compressed Parquet and lets later reads prune columns.
+    """
+    return write_table(df, fresh_dir(work_dir(df.sparkSession), f"_cuts/{label}"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header. ``single_file`` is for small reports."""
     out = df.coalesce(1) if single_file else df
