@@ -62,6 +62,23 @@ def labelled_customers(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("next_pur_day").isNotNull())
 
 
+def churned_customers(labels: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers with history who did not buy again after the cutoff.
+
+    These are the customers the model never scores. ``censored_days`` counts
+    the days from their last history purchase to the last order day seen in
+    ``lines``: their wait, if they ever return, is longer than that. The last
+    order day is one global aggregate (a map-side max per partition, one
+    value to the driver); the customers themselves are never collected.
+    """
+    data_end = lines.agg(F.max("date_order_day")).first()[0]
+    return labels.where(F.col("next_pur_day").isNull()).select(
+        "customer_id",
+        "last_day",
+        F.datediff(F.lit(data_end), F.col("last_day")).cast("int").alias("censored_days"),
+    )
+
+
 def label_histogram(labelled: DataFrame, bin_width: int = 5) -> DataFrame:
     """Labels per bin of ``bin_width`` days; empty bins are absent."""
     start = (F.floor(F.col("next_pur_day") / bin_width) * bin_width).cast("int")

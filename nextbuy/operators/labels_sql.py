@@ -41,6 +41,10 @@ HISTORY_CUSTOMERS = f"WITH {COHORT_CTE} SELECT DISTINCT customer_id FROM split W
 PURCHASE_BOUNDS = f"WITH {COHORT_CTE} SELECT customer_id, last_day, next_day FROM bounds"
 NEXT_PURCHASE_LABELS = f"WITH {COHORT_CTE} SELECT * FROM labels"
 LABELLED_CUSTOMERS = f"WITH {COHORT_CTE} SELECT * FROM labelled"
+CHURN_LABELS = f"""WITH {COHORT_CTE}
+SELECT customer_id, last_day,
+       CAST(date_diff('day', last_day, (SELECT max(date_order_day) FROM lines)) AS INTEGER) AS censored_days
+FROM labels WHERE next_pur_day IS NULL"""
 LABEL_HISTOGRAM = f"""WITH {COHORT_CTE}
 SELECT CAST(floor(next_pur_day / 5) * 5 AS INTEGER) AS bin_start,
        CAST(floor(next_pur_day / 5) * 5 + 4 AS INTEGER) AS bin_end, count(*) AS customers

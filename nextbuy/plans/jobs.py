@@ -143,6 +143,12 @@ def labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _data(spark, tables_dir).labelled
 
 
+def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with history who never came back, with how long they have been away."""
+    d = _data(spark, tables_dir)
+    return labels.churned_customers(d.labels, d.lines)
+
+
 def label_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.label_histogram(_data(spark, tables_dir).labelled, DEFAULT.label_bin_width)
 

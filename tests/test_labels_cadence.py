@@ -17,6 +17,23 @@ def test_labels_use_last_history_and_first_future_purchase(spark):
     assert got == {1: 1, 2: 19, 3: None}
 
 
+def test_churned_customers_are_the_unlabelled_history_customers(spark):
+    days = {
+        1: ["2020-02-29", "2020-03-01"],
+        3: ["2020-01-05", "2020-02-05", "2020-02-05"],
+        4: ["2019-05-01", "2020-03-05"],
+        6: ["2019-05-02"],
+        7: ["2020-04-01"],
+    }
+    rows = [line(c, d, c * 100 + i) for c, ds in days.items() for i, d in enumerate(ds)]
+    lines = lines_df(spark, rows)
+    got = {
+        r["customer_id"]: (str(r["last_day"]), r["censored_days"])
+        for r in labels.churned_customers(labels.next_purchase_labels(lines, DEFAULT), lines).collect()
+    }
+    assert got == {3: ("2020-02-05", 56), 6: ("2019-05-02", 335)}
+
+
 def _weeks_fixture(spark):
     days = {
         1: ["2019-06-03", "2019-06-10", "2019-06-17", "2019-06-24"],

@@ -32,6 +32,7 @@ CHECKED = {
     "next_purchase_labels": labels_sql.NEXT_PURCHASE_LABELS,
     "labelled_customers": labels_sql.LABELLED_CUSTOMERS,
     "label_histogram": labels_sql.LABEL_HISTOGRAM,
+    "churn_labels": labels_sql.CHURN_LABELS,
     "active_weeks": labels_sql.ACTIVE_WEEKS,
     "week_gaps": labels_sql.WEEK_GAPS,
     "cadence_stats": labels_sql.CADENCE_STATS,
