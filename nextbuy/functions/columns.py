@@ -38,6 +38,18 @@ def parse_report_date(text: Column | str) -> Column:
     return F.try_to_date(c, REPORT_DATE_FORMAT)
 
 
+def outlet_code(text: Column | str) -> Column:
+    """The outlet code of a raw outlet field: upper case, trimmed, note removed.
+
+    Exports write the same outlet in lower case, padded with spaces, or with
+    a free-text note after a '|'; all of them give one code. An empty code
+    is null.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    code = F.trim(F.split_part(F.upper(c), F.lit("|"), F.lit(1)))
+    return F.when(code != "", code)
+
+
 def week_index(day: Column | str, min_year: Column) -> Column:
     """The study's week index: ``(year - min_year) * 52 + ISO week``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
-from nextbuy.functions.columns import band
+from nextbuy.functions.columns import band, outlet_code
 from nextbuy.operators.joins import with_global_rank
 
 
@@ -97,6 +97,36 @@ def band_report(scored: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     )
 
 
+def last_history_outlet(history: DataFrame) -> DataFrame:
+    """The outlet code of each customer's latest history line.
+
+    Ties on the time go to the null code first, then the smallest code. One
+    aggregate of (negated time, code) pairs, combined map-side, so a
+    customer holding a large share of the lines never lands whole in one
+    task.
+    """
+    t = F.col("date_order")
+    secs = F.unix_date(F.col("date_order_day")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    latest = F.min(F.struct((-secs).alias("neg_time"), outlet_code("store_id").alias("store_id")))
+    return history.groupBy("customer_id").agg(latest.alias("_m")).select("customer_id", F.col("_m.store_id").alias("store_id"))
+
+
+def band_report_by_outlet(scored: DataFrame, outlets: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Per outlet of the last history purchase and true band: hits, support and hit rate.
+
+    ``outlets`` has one row per customer (see ``last_history_outlet``); the
+    join is on customer id and the report has at most outlets x bands rows.
+    """
+    b = band("next_pur_day", config.band_edges, config.negative_band)
+    return (
+        scored.where(F.col("next_pur_day").isNotNull())
+        .join(outlets.select("customer_id", "store_id"), "customer_id", "left")
+        .groupBy("store_id", b.alias("next_pur_range"))
+        .agg(F.sum(tolerance_hit(config)).cast("bigint").alias("hits"), F.count(F.lit(1)).alias("support"))
+        .select("store_id", "next_pur_range", "hits", "support", (F.col("hits") / F.col("support")).alias("hit_rate"))
+    )
+
+
 def overall_accuracy(scored: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """Hits over scored rows with a label."""
     labelled = scored.where(F.col("next_pur_day").isNotNull())

@@ -40,6 +40,18 @@ BAND_REPORT = f"""WITH {SCORED_CTE}
 SELECT next_pur_range, CAST(sum(hit) AS BIGINT) AS hits, count(*) AS support, sum(hit) / count(*) AS hit_rate
 FROM hits WHERE next_pur_day IS NOT NULL GROUP BY next_pur_range"""
 WRITE_BAND_REPORT = BAND_REPORT
+BAND_REPORT_BY_STORE = f"""WITH {SCORED_CTE},
+outlets AS (
+  SELECT customer_id, store_id FROM (
+    SELECT customer_id, nullif(trim(split_part(upper(store_id), '|', 1)), '') AS store_id,
+           row_number() OVER (PARTITION BY customer_id
+                              ORDER BY date_order DESC, nullif(trim(split_part(upper(store_id), '|', 1)), '') ASC NULLS FIRST) AS rn
+    FROM cohort_history)
+  WHERE rn = 1)
+SELECT o.store_id, h.next_pur_range, CAST(sum(h.hit) AS BIGINT) AS hits, count(*) AS support,
+       sum(h.hit) / count(*) AS hit_rate
+FROM hits h LEFT JOIN outlets o USING (customer_id)
+WHERE h.next_pur_day IS NOT NULL GROUP BY ALL"""
 OVERALL_ACCURACY = f"""WITH {SCORED_CTE}
 SELECT CAST(coalesce(sum(hit), 0) AS BIGINT) AS hits, count(*) AS scored, sum(hit) / count(*) AS accuracy
 FROM hits WHERE next_pur_day IS NOT NULL"""

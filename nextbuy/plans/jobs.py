@@ -332,6 +332,12 @@ def band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.band_report(_data(spark, tables_dir).aligned, DEFAULT)
 
 
+def band_report_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band report split by the outlet of each customer's last history purchase."""
+    d = _data(spark, tables_dir)
+    return evaluation.band_report_by_outlet(d.aligned, evaluation.last_history_outlet(d.history), DEFAULT)
+
+
 def overall_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.overall_accuracy(_data(spark, tables_dir).aligned, DEFAULT)
 

@@ -1,3 +1,7 @@
+import datetime as dt
+
+from helpers import lines_df
+
 from nextbuy.config import DEFAULT
 from nextbuy.operators import evaluation
 
@@ -62,3 +66,38 @@ def test_ranked_predictions_match_a_plain_sort(spark):
     expected = sorted(((y, i) for i, (y, *_) in enumerate(CASES)))
     assert [r["rank"] for r in ranked] == list(range(len(CASES)))
     assert [(r["next_pur_day"], r["customer_id"]) for r in ranked] == expected
+
+
+def test_last_history_outlet_normalises_codes_and_breaks_ties(spark):
+    def row(customer, when, store):
+        t = dt.datetime.fromisoformat(when)
+        return (customer, store, 1, t, t.date(), 1, 10)
+
+    rows = [
+        # Latest line wins; its code is written in lower case with spaces.
+        row(1, "2020-01-01 09:00:00", "HCM-0001"),
+        row(1, "2020-01-03 08:00:00", "  hni-0002 "),
+        # Same time on two outlets: the smaller code; a note after '|' is dropped.
+        row(2, "2020-02-01 10:00:00", "HPG-0009 | note"),
+        row(2, "2020-02-01 10:00:00", "BDG-0005 | GHI CHU: made-up test note"),
+        # Same time, one outlet missing: the missing code comes first.
+        row(3, "2020-02-02 10:00:00", "CTO-0001"),
+        row(3, "2020-02-02 10:00:00", None),
+        # A later second on the same day beats an earlier one.
+        row(4, "2020-02-02 10:00:01", "DNI-0002"),
+        row(4, "2020-02-02 10:00:00", "DNI-0001"),
+        # Only a blank outlet: no code.
+        row(5, "2020-02-02 10:00:00", "   "),
+    ]
+    got = {r["customer_id"]: r["store_id"] for r in evaluation.last_history_outlet(lines_df(spark, rows)).collect()}
+    assert got == {1: "HNI-0002", 2: "BDG-0005", 3: None, 4: "DNI-0002", 5: None}
+
+    scored = spark.createDataFrame(
+        [(1, 10, 12.0), (2, 10, 30.0), (4, 100, 95.0), (6, 20, 21.0)], "customer_id bigint, next_pur_day int, y_pred double"
+    )
+    outlets = evaluation.last_history_outlet(lines_df(spark, rows))
+    report = {
+        (r["store_id"], r["next_pur_range"]): (r["hits"], r["support"])
+        for r in evaluation.band_report_by_outlet(scored, outlets, DEFAULT).collect()
+    }
+    assert report == {("HNI-0002", 5): (1, 1), ("BDG-0005", 5): (0, 1), ("DNI-0002", 1): (1, 1), (None, 4): (1, 1)}

@@ -53,6 +53,7 @@ CHECKED = {
     "tolerance_hits": evaluation_sql.TOLERANCE_HITS,
     "rounded_hits": evaluation_sql.ROUNDED_HITS,
     "band_report": evaluation_sql.BAND_REPORT,
+    "band_report_by_store": evaluation_sql.BAND_REPORT_BY_STORE,
     "overall_accuracy": evaluation_sql.OVERALL_ACCURACY,
     "confusion_matrix": evaluation_sql.CONFUSION_MATRIX,
     "regression_metrics": evaluation_sql.REGRESSION_METRICS,
