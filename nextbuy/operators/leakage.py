@@ -24,16 +24,23 @@ from nextbuy.sources.storage import cut
 STAGES = [*cleaning.RULES, "clean", "labelled", "periodic", "cohort"]
 
 
-def _stage_members(rule_lines: DataFrame, lines: DataFrame, key_rows: DataFrame, config: StudyConfig) -> DataFrame:
+def _flagged_profile(rule_lines: DataFrame, config: StudyConfig) -> DataFrame:
+    # One row per customer, read by every rule and by the hot-key lookup;
+    # written once.
+    return cut(cleaning.with_rule_flags(cleaning.customer_profile(rule_lines), config), "leakage_profile")
+
+
+def _stage_members(
+    flagged: DataFrame, rule_lines: DataFrame, lines: DataFrame, key_rows: DataFrame, config: StudyConfig
+) -> DataFrame:
     """(stage, customer_id) for every stage, with the rules read from ``rule_lines``.
 
-    ``lines`` are all usable lines: the survivors' lines that make labels.
-    ``key_rows`` bounds each customer's line count in ``lines`` (for the
-    salted filter).
+    ``flagged`` is the flagged profile of ``rule_lines``. ``lines`` are all
+    usable lines: the survivors' lines that make labels. ``key_rows`` bounds
+    each customer's line count in ``lines`` (for the salted filter).
     """
-    # The flagged profile and the clean lines feed several branches and
-    # small driver-side lookups (hot keys, first year); each is written once.
-    flagged = cut(cleaning.with_rule_flags(cleaning.customer_profile(rule_lines), config), "leakage_profile")
+    # The clean lines feed the labels, the first-year lookup and the weeks;
+    # they are written once rather than filtered again for each.
     keep = cleaning.normal_customers(flagged, cleaning.RULES)
     clean = cut(filter_by_keys(lines, keep, key_rows=key_rows), "leakage_clean")
     labelled = labels.labelled_customers(labels.next_purchase_labels(clean, config))
@@ -60,9 +67,14 @@ def label_leakage_check(lines: DataFrame, config: StudyConfig = DEFAULT) -> Data
     aggregate per (stage, customer), then one per stage; no customer set is
     joined to another or collected.
     """
-    key_rows = cut(cleaning.customer_profile(lines).select("customer_id", "lines"), "leakage_line_counts")
-    whole = _stage_members(lines, lines, key_rows, config).withColumn("side", F.lit(1))
-    history = _stage_members(labels.history_lines(lines, config), lines, key_rows, config).withColumn("side", F.lit(2))
+    whole_flagged = _flagged_profile(lines, config)
+    # The whole-span profile counts every usable line of each customer.
+    key_rows = whole_flagged.select("customer_id", "lines")
+    history_lines = labels.history_lines(lines, config)
+    whole = _stage_members(whole_flagged, lines, lines, key_rows, config).withColumn("side", F.lit(1))
+    history = _stage_members(_flagged_profile(history_lines, config), history_lines, lines, key_rows, config).withColumn(
+        "side", F.lit(2)
+    )
     per_customer = (
         whole.unionByName(history)
         .groupBy("stage", "customer_id")

@@ -18,7 +18,7 @@ from nextbuy.config import DEFAULT
 from nextbuy.operators import cadence, cleaning, evaluation, features, labels, leakage, model, profiling, scoring, steps
 from nextbuy.plans import study
 from nextbuy.sources.series import read_daily_series
-from nextbuy.sources.storage import cut, fresh_dir, work_dir, write_table
+from nextbuy.sources.storage import fresh_dir, work_dir, write_table
 from nextbuy.streaming import ingest
 
 SPOT_CHECK_CUSTOMER = 1000001
@@ -150,12 +150,8 @@ def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers kept at each stage with whole-span versus history-only cleaning and cadence rules.
-
-    Both variants read the usable lines several times, so they are written
-    once and read back instead of parsing the raw times again in each branch.
-    """
-    return leakage.label_leakage_check(cut(_data(spark, tables_dir).lines, "usable_lines"), DEFAULT)
+    """Customers kept at each stage with whole-span versus history-only cleaning and cadence rules."""
+    return leakage.label_leakage_check(_data(spark, tables_dir).lines, DEFAULT)
 
 
 def label_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
