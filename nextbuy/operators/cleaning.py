@@ -61,6 +61,7 @@ def customer_profile(lines: DataFrame) -> DataFrame:
             F.max("qty_total").alias("max_day_qty"),
             F.max("max_line_qty").alias("max_line_qty"),
             F.sum("n_lines").alias("lines"),
+            F.max("date_order_day").alias("last_day"),
         )
         .select(
             "customer_id",
@@ -70,6 +71,7 @@ def customer_profile(lines: DataFrame) -> DataFrame:
             "max_line_qty",
             "max_day_qty",
             "lines",
+            "last_day",
         )
     )
 

@@ -62,16 +62,18 @@ def labelled_customers(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("next_pur_day").isNotNull())
 
 
-def churned_customers(labels: DataFrame, lines: DataFrame) -> DataFrame:
+def churned_customers(labels: DataFrame, profile: DataFrame) -> DataFrame:
     """Customers with history who did not buy again after the cutoff.
 
     These are the customers the model never scores. ``censored_days`` counts
-    the days from their last history purchase to the last order day seen in
-    ``lines``: their wait, if they ever return, is longer than that. The last
-    order day is one global aggregate (a map-side max per partition, one
-    value to the driver); the customers themselves are never collected.
+    the days from their last history purchase to the last order day in the
+    data: their wait, if they ever return, is longer than that. ``profile``
+    is the per-customer profile of all usable lines (see
+    ``cleaning.customer_profile``); the last order day is the largest of its
+    per-customer last days, one value to the driver. The customers
+    themselves are never collected.
     """
-    data_end = lines.agg(F.max("date_order_day")).first()[0]
+    data_end = profile.agg(F.max("last_day")).first()[0]
     return labels.where(F.col("next_pur_day").isNull()).select(
         "customer_id",
         "last_day",

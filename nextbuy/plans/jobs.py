@@ -146,7 +146,7 @@ def labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with history who never came back, with how long they have been away."""
     d = _data(spark, tables_dir)
-    return labels.churned_customers(d.labels, d.lines)
+    return labels.churned_customers(d.labels, d.profile)
 
 
 def label_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 from helpers import line, lines_df
 
 from nextbuy.config import DEFAULT
-from nextbuy.operators import cadence, labels
+from nextbuy.operators import cadence, cleaning, labels
 
 
 def test_labels_use_last_history_and_first_future_purchase(spark):
@@ -27,10 +27,8 @@ def test_churned_customers_are_the_unlabelled_history_customers(spark):
     }
     rows = [line(c, d, c * 100 + i) for c, ds in days.items() for i, d in enumerate(ds)]
     lines = lines_df(spark, rows)
-    got = {
-        r["customer_id"]: (str(r["last_day"]), r["censored_days"])
-        for r in labels.churned_customers(labels.next_purchase_labels(lines, DEFAULT), lines).collect()
-    }
+    churned = labels.churned_customers(labels.next_purchase_labels(lines, DEFAULT), cleaning.customer_profile(lines))
+    got = {r["customer_id"]: (str(r["last_day"]), r["censored_days"]) for r in churned.collect()}
     assert got == {3: ("2020-02-05", 56), 6: ("2019-05-02", 335)}
 
 
