@@ -3,8 +3,8 @@
 Both jobs read Parquet files as they land (oldest first), keep their
 progress in a checkpoint folder under ``out`` and can be stopped and
 restarted any number of times with the same ``out``: the file sinks commit
-each micro-batch exactly once, and the activity table is rewritten from
-absolute counts, so replaying a batch after a failure changes nothing.
+each micro-batch exactly once, and the activity table holds absolute
+counts per customer, so replaying a batch after a failure changes nothing.
 Late rows (old dates arriving after newer ones) are ordinary rows here: no
 watermark drops them.
 """
@@ -64,15 +64,48 @@ def _line_schema(spark: SparkSession):
 
 
 ACTIVITY_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double"
+_VERSION_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double, batch_id bigint"
 
+# A compacted snapshot is written after this many micro-batches, so a reader
+# merges at most this many small change files onto the last snapshot.
+COMPACT_EVERY = 20
 
-def _latest_activity(spark: SparkSession, out: str) -> DataFrame | None:
+
+def _commits(spark: SparkSession, out: str) -> list[tuple[int, str, str]]:
+    """Committed versions as (batch_id, kind, path), oldest first.
+
+    The commit log holds one small record per version (metadata, not
+    data). A batch replayed after a failure can commit twice with the same
+    rows; one of its records is kept.
+    """
     try:
-        commits = spark.read.parquet(f"{out}/activity/_commits")
+        records = spark.read.parquet(f"{out}/activity/_commits").collect()
     except AnalysisException:
+        return []
+    kept: dict[tuple[int, str], str] = {}
+    for r in records:
+        key = (r["batch_id"], r["kind"])
+        kept[key] = max(kept.get(key, r["path"]), r["path"])
+    return sorted((b, k, p) for (b, k), p in kept.items())
+
+
+def _latest_activity(spark: SparkSession, out: str) -> DataFrame | None:
+    """The last snapshot merged with the change files committed after it."""
+    commits = _commits(spark, out)
+    if not commits:
         return None
-    last = commits.orderBy(F.col("batch_id").desc()).first()
-    return None if last is None else spark.read.schema(ACTIVITY_SCHEMA).parquet(last["path"])
+    snapshots = [(b, p) for b, k, p in commits if k == "snapshot"]
+    since = snapshots[-1][0] if snapshots else -1
+    paths = ([snapshots[-1][1]] if snapshots else []) + [p for b, k, p in commits if k == "delta" and b > since]
+    versions = spark.read.schema(_VERSION_SCHEMA).parquet(*paths)
+    if len(paths) == 1:
+        # One snapshot or one change file holds each customer once.
+        return versions.select("customer_id", "orders", "days", "rate")
+    # Counts are absolute, so each customer's newest version is the answer.
+    latest = versions.groupBy("customer_id").agg(
+        F.max_by(F.struct("orders", "days", "rate"), F.col("batch_id")).alias("v")
+    )
+    return latest.select("customer_id", "v.orders", "v.days", "v.rate")
 
 
 def activity_table(spark: SparkSession, out: str) -> DataFrame:
@@ -81,22 +114,32 @@ def activity_table(spark: SparkSession, out: str) -> DataFrame:
     return latest if latest is not None else spark.createDataFrame([], ACTIVITY_SCHEMA)
 
 
+def _commit(spark: SparkSession, out: str, batch_id: int, kind: str, path: str) -> None:
+    spark.createDataFrame([(batch_id, kind, path)], "batch_id bigint, kind string, path string").coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{out}/activity/_commits")
+
+
 def stream_customer_activity(
     spark: SparkSession,
     source: str,
     out: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep (customer_id, orders, days, rate) current as order-line files arrive.
 
     Distinct orders and distinct days are kept exact by de-duplicating
     (customer, kind, key) pairs in streaming state, spread over the state
     partitions by the whole pair, so one busy customer does not load one
-    partition. Per customer, the running counts are absolute, and each
-    micro-batch rewrites the rows of the customers it touched into a new
-    version of the table; a version becomes visible only when its commit
-    record is written.
+    partition. Per customer, the running counts are absolute. Each
+    micro-batch appends only the customers it touched, as a change file
+    tagged with its batch id, so its write grows with the batch and not with
+    the table. Every ``compact_every`` batches the newest version of every
+    customer is written as a snapshot. A file becomes visible only when its
+    commit record is written; readers merge the last snapshot with the
+    change files after it.
     """
     lines = canonical_lines(_source(spark, source, max_files_per_trigger))
     keys = lines.select("customer_id", F.lit("o").alias("kind"), F.col("order_id").alias("key")).unionByName(
@@ -113,16 +156,21 @@ def stream_customer_activity(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        updated = batch.select(
-            "customer_id", "orders", "days", (F.col("orders") / F.col("days")).cast("double").alias("rate")
+        changed = batch.select(
+            "customer_id",
+            "orders",
+            "days",
+            (F.col("orders") / F.col("days")).cast("double").alias("rate"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        previous = _latest_activity(session, out)
-        snapshot = updated if previous is None else previous.join(updated, "customer_id", "left_anti").unionByName(updated)
-        path = f"{out}/activity/v{batch_id:012d}-{uuid.uuid4().hex}"
-        snapshot.write.mode("errorifexists").parquet(path)
-        session.createDataFrame([(batch_id, path)], "batch_id bigint, path string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{out}/activity/_commits")
+        path = f"{out}/activity/delta-{batch_id:012d}-{uuid.uuid4().hex}"
+        changed.write.mode("errorifexists").parquet(path)
+        _commit(session, out, batch_id, "delta", path)
+        if (batch_id + 1) % compact_every == 0:
+            snapshot = _latest_activity(session, out).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            snap_path = f"{out}/activity/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
+            snapshot.write.mode("errorifexists").parquet(snap_path)
+            _commit(session, out, batch_id, "snapshot", snap_path)
 
     writer = (
         counts.writeStream.outputMode("update")

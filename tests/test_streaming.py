@@ -4,6 +4,8 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from helpers import rows_of
 
 from nextbuy.operators import cleaning
@@ -41,12 +43,13 @@ def test_stream_order_lines_survives_restarts(spark, data_root, scratch):
     assert final.count() + rejects == raw.count()
 
 
-def test_stream_activity_equals_batch_activity(spark, data_root, scratch):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_stream_activity_equals_batch_activity(spark, data_root, scratch, compact_every):
     raw, files, src = _arrivals(spark, data_root, scratch)
     out = f"{scratch}/out"
     _land(files[:2], src)
-    ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1)
+    ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1, compact_every=compact_every)
     _land(files[2:], src)
-    got = ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1)
+    got = ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1, compact_every=compact_every)
     expected = cleaning.customer_activity(canonical_lines(raw))
     assert rows_of(got.collect()) == rows_of(expected.collect())
