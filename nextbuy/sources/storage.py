@@ -40,14 +40,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new folder path under the shared folder that is deleted when the application ends.
+
+    Results that still read from the folder stay valid for as long as their session.
+    """
+    path = fresh_dir(work_dir(spark), f"_cuts/{label}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def cut(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and continue from the written rows.
 
     Unlike ``DataFrame.checkpoint`` this computes the plan once (a reliable
     checkpoint of an unpersisted plan computes it twice), stores it as
-    compressed Parquet and lets later reads prune columns.
+    compressed Parquet and lets later reads prune columns. The table is
+    deleted when the application ends.
     """
-    return write_table(df, fresh_dir(work_dir(df.sparkSession), f"_cuts/{label}"))
+    return write_table(df, scratch_dir(df.sparkSession, label))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
