@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH: set[str] = set()
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``."""
@@ -45,10 +47,22 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
     Results that still read from the folder stay valid for as long as their session.
     """
-    path = fresh_dir(work_dir(spark), f"_cuts/{label}")
+    own = fresh_dir(work_dir(spark), f"_cuts/{label}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    _SCRATCH.add(f"{own}/table")
+    return f"{own}/table"
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_dir`` made in this process, once nothing reads it any more."""
+    if path not in _SCRATCH:
+        raise ValueError(f"{path} is not a scratch folder of this process")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return path
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _SCRATCH.discard(path)
 
 
 def cut(df: DataFrame, label: str) -> DataFrame:
