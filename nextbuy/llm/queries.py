@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, pieces, token_store
+from nextbuy.llm import exact_dedup, mixing, pieces, token_store
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -35,3 +35,8 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ``documents`` have the same text, and which one of each group stays."""
     return exact_dedup.identical_texts(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each of ``documents`` is taken so that sources meet weights 1, 2, 3 in turn, at most 3 epochs each."""
+    return mixing.mixed_sizes(_table(spark, tables_dir, "documents"))
