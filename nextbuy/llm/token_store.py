@@ -14,41 +14,51 @@ Every document is an independent block. Reading some documents decodes only thos
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.llm.huffman import MAX_BITS, CodeBook, code_lengths
-from nextbuy.llm.segments import SegmentMemo, small_batches
+from nextbuy.llm.segments import MEMO_SEGMENTS, SegmentMemo, small_batches
 from nextbuy.sources.storage import drop_scratch, scratch_dir, write_table
 
-_MEMOS: dict[int, SegmentMemo] = {}
+#: A word with the marks after it, which the tokenizer treats on their own. An apostrophe may belong to the word.
+WORD_AND_MARKS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]+)")
+_MEMOS: dict[int, tuple[SegmentMemo, Callable[[list[str]], Iterator[bytes]]]] = {}
 
 
-def _memo(tokenizer: str) -> SegmentMemo:
-    """The worker's memo for this tokenizer (the text of its JSON file), kept between tasks."""
+def _memo(tokenizer: str) -> tuple[SegmentMemo, Callable[[list[str]], Iterator[bytes]]]:
+    """The worker's memo for this tokenizer (the text of its JSON file), kept between tasks, and the plain encoder."""
     if hash(tokenizer) not in _MEMOS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_str(tokenizer)
 
-        def encode(segments: list[str]) -> Iterator[bytes]:
-            found = library.encode_batch_fast(segments, add_special_tokens=False)
+        def encode(parts: list[str]) -> Iterator[bytes]:
+            found = library.encode_batch_fast(parts, add_special_tokens=False)
             return (np.array(x.ids, "<u4").tobytes() for x in found)
 
-        _MEMOS[hash(tokenizer)] = SegmentMemo(encode)
+        words = SegmentMemo(encode, MEMO_SEGMENTS // 3)
+
+        def encode_segments(segments: list[bytes]) -> list[bytes]:
+            return words.join([WORD_AND_MARKS.fullmatch(x).groups() if WORD_AND_MARKS.fullmatch(x) else (x,) for x in map(bytes.decode, segments)])
+
+        _MEMOS[hash(tokenizer)] = SegmentMemo(encode_segments, 2 * MEMO_SEGMENTS // 3), encode
     return _MEMOS[hash(tokenizer)]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``ids``, little-endian unsigned 32-bit integers closed by ``end_id``.
 
-    For tokenizers that drop white space before they merge, so that what stands
-    between spaces or line ends can be encoded on its own. A null text counts as empty.
+    For tokenizers that lower-case texts, drop white space and treat words and marks
+    on their own, so that what stands between spaces can be encoded once for all
+    texts. A text that may name special tokens goes to the tokenizer whole. A
+    null text counts as empty.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
@@ -56,11 +66,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _memo(tokenizer)
+        memo, encode = _memo(tokenizer)
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 texts = batch.column("text").to_pylist()
-                ids = memo.join([text.replace("\n", " ").split(" ") for text in texts])
+                special = [k for k, text in enumerate(texts) if "<|" in text]
+                # Lower-casing ASCII letters first changes no id and leaves fewer distinct segments.
+                lower = [b"" if "<|" in text else text.encode().lower() for text in texts]
+                ids = memo.join([text.replace(b"\n", b" ").split(b" ") for text in lower])
+                for k, found in zip(special, encode([texts[k] for k in special])):
+                    ids[k] = found
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array([x + end for x in ids], pa.binary())], names=["id", "ids"]
                 )
