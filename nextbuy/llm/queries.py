@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, mixing, pieces, token_store
+from nextbuy.llm import exact_dedup, mixing, pieces, quality, token_store
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -40,3 +40,8 @@ def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each of ``documents`` is taken so that sources meet weights 1, 2, 3 in turn, at most 3 epochs each."""
     return mixing.mixed_sizes(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each of ``documents``, learned from ``labels``."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
