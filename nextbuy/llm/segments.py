@@ -2,8 +2,8 @@
 
 Corpora repeat their words, so a tokenizer only needs to see each distinct
 segment once. A memo lives as long as its Python worker and serves all tasks
-that run there; when it is full it starts again empty, which costs time but
-changes no result.
+that run there; when it is full it forgets all segments but those in use, which
+costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -26,13 +26,18 @@ class SegmentMemo(dict):
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its list of segments."""
-        new = list(set().union(*texts).difference(self))
+        get = self.get
+        found = [list(map(get, segments)) for segments in texts]
+        open_texts = [k for k, ids in enumerate(found) if None in ids]
+        new = list({segment for k in open_texts for segment, ids in zip(texts[k], found[k]) if ids is None})
         if len(self) + len(new) > self.most:
+            kept = {segment: ids for segments, found_ids in zip(texts, found) for segment, ids in zip(segments, found_ids)}
             self.clear()
-            new = list(set().union(*texts))
+            self.update(kept)
         self.update(zip(new, self.encode(new)))
-        ids = self.__getitem__
-        return [b"".join(map(ids, segments)) for segments in texts]
+        for k in open_texts:
+            found[k] = map(self.__getitem__, texts[k])
+        return [b"".join(ids) for ids in found]
 
 
 def small_batches(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterable[pa.RecordBatch]:

@@ -14,6 +14,7 @@ Every document is an independent block. Reading some documents decodes only thos
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,11 +28,12 @@ from nextbuy.llm.segments import MEMO_SEGMENTS, SegmentMemo, small_batches
 from nextbuy.sources.storage import drop_scratch, scratch_dir, write_table
 
 #: A word with the marks after it, which the tokenizer treats on their own. An apostrophe may belong to the word.
-WORD_AND_MARKS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]+)")
-_MEMOS: dict[int, tuple[SegmentMemo, Callable[[list[str]], Iterator[bytes]]]] = {}
+WORD_AND_MARKS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]+)").fullmatch
+PLAIN_WORD = regex.compile("[a-z]+").fullmatch
+_MEMOS: dict[int, tuple[SegmentMemo, Callable[[list[str]], list[bytes]]]] = {}
 
 
-def _memo(tokenizer: str) -> tuple[SegmentMemo, Callable[[list[str]], Iterator[bytes]]]:
+def _memo(tokenizer: str) -> tuple[SegmentMemo, Callable[[list[str]], list[bytes]]]:
     """The worker's memo for this tokenizer (the text of its JSON file), kept between tasks, and the plain encoder."""
     if hash(tokenizer) not in _MEMOS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,14 +41,34 @@ def _memo(tokenizer: str) -> tuple[SegmentMemo, Callable[[list[str]], Iterator[b
 
         library = Tokenizer.from_str(tokenizer)
 
-        def encode(parts: list[str]) -> Iterator[bytes]:
-            found = library.encode_batch_fast(parts, add_special_tokens=False)
-            return (np.array(x.ids, "<u4").tobytes() for x in found)
+        normalize, split, merge = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str, library.model.tokenize
 
-        words = SegmentMemo(encode, MEMO_SEGMENTS // 3)
+        def pack(*ids: int) -> bytes:
+            return struct.pack(f"<{len(ids)}I", *ids)
 
-        def encode_segments(segments: list[bytes]) -> list[bytes]:
-            return words.join([WORD_AND_MARKS.fullmatch(x).groups() if WORD_AND_MARKS.fullmatch(x) else (x,) for x in map(bytes.decode, segments)])
+        class Parts(dict):
+            """Ids of words and marks, by the library's steps one by one, without the positions its whole encoder tracks."""
+
+            def __missing__(self, part: str) -> bytes:
+                if len(self) > MEMO_SEGMENTS // 3:
+                    self.clear()
+                words = (part,) if PLAIN_WORD(part) else [word for word, _ in split(normalize(part))]
+                self[part] = ids = pack(*[token.id for word in words for token in merge(word)])
+                return ids
+
+        parts = Parts()
+
+        def encode_segments(segments: list[bytes]) -> Iterator[bytes]:
+            for segment in segments:
+                text = segment.decode()
+                if match := WORD_AND_MARKS(text):
+                    word, marks = match.groups()
+                    yield parts[word] + parts[marks]
+                else:
+                    yield parts[text]
+
+        def encode(texts: list[str]) -> list[bytes]:
+            return [pack(*library.encode(text, add_special_tokens=False).ids) for text in texts]
 
         _MEMOS[hash(tokenizer)] = SegmentMemo(encode_segments, 2 * MEMO_SEGMENTS // 3), encode
     return _MEMOS[hash(tokenizer)]
