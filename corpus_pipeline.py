@@ -8,23 +8,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextbuy.llm import exact_dedup, pieces
+from nextbuy.llm import exact_dedup, jaccard_join, mixing, pieces, quality
 from nextbuy.sources.storage import cut
 
 
+def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents stay that the quality classifier, learned from ``labels``, accepts."""
+    scores = quality.score_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with identical texts stays."""
+    """One document of each group with identical texts stays. Rows that share an id and a text are not told apart."""
     kept = exact_dedup.identical_texts(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group linked by near-identical texts stays, the one with the smallest id."""
+    classes = jaccard_join.near_duplicates(docs)
+    return docs.join(classes.where("class_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents repeat or drop out until sources meet their weights; a document taken twice has two rows."""
+    return mixing.mix_documents(docs)
+
+
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document that is left, with the text they decode to."""
     return pieces.encode_pieces(docs, pieces.default_model_file())
 
 
 STAGES = [
+    ("quality classifier", drop_poor_texts),
     ("exact dedup", drop_copies),
+    ("n-gram jaccard join", drop_near_copies),
+    ("source mixing", mix_sources),
     ("sentencepiece", to_pieces),
 ]
 

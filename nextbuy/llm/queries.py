@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, mixing, pieces, quality, token_store
+from nextbuy.llm import exact_dedup, jaccard_join, mixing, pieces, quality, token_store
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -45,3 +45,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each of ``documents``, learned from ``labels``."""
     return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of links of each of ``documents`` by five-word shingles at a similarity of 0.8."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))

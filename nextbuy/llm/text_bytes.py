@@ -15,20 +15,24 @@ _CLASS[ord("0") : ord("9") + 1] = DIGIT
 _CLASS[[ord(c) for c in ".,;:?'\"()-"]] = STOP
 
 _FACTOR = 0x9E3779B97F4A7C15
-_POWERS = np.ones(1, np.uint64)
+_POWERS = _INVERSES = np.ones(1, np.uint64)
+
+
+def _series(factor: int, n: int) -> np.ndarray:
+    """1, factor, factor**2, ... modulo 2**64."""
+    steps = np.full(n + 1, factor, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
 def _powers(n: int) -> np.ndarray:
     """Powers of an odd number modulo 2**64, kept for the next batch."""
     global _POWERS
     if len(_POWERS) < n:
-        _POWERS = np.cumprod(np.concatenate([[1], np.full(int(n * 1.2), _FACTOR, np.uint64)]).astype(np.uint64))
+        _POWERS = _series(_FACTOR, int(n * 1.2))
     return _POWERS[:n]
 
 
-_INVERSE = np.uint64(pow(_FACTOR, -1, 1 << 64))
-
-
 class TextBytes:
     """``data`` holds all texts, each followed by a line end; ``ends`` is where each text's line end stands."""
 
@@ -53,7 +57,8 @@ class TextBytes:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of stretches; equal stretches have equal hashes wherever they stand."""
         powers = _powers(len(self.data) + 1)
-        sums = np.concatenate([[0], np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[:-1])]).astype(np.uint64)
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * _inverse_powers(len(self.data) + 1)[starts])
 
     def owner(self, starts: np.ndarray) -> np.ndarray:
@@ -65,13 +70,10 @@ class TextBytes:
         return np.bincount(owner, values, len(self.sizes))
 
 
-_INVERSES = np.ones(1, np.uint64)
-
-
 def _inverse_powers(n: int) -> np.ndarray:
     global _INVERSES
     if len(_INVERSES) < n:
-        _INVERSES = np.cumprod(np.concatenate([[1], np.full(int(n * 1.2), _INVERSE, np.uint64)]).astype(np.uint64))
+        _INVERSES = _series(pow(_FACTOR, -1, 1 << 64), int(n * 1.2))
     return _INVERSES[:n]
 
 
