@@ -30,6 +30,8 @@ TOKENS = 64
 START_DEPTH = 2
 #: Dissimilar texts that a bucket may hold before it is split again.
 MOST_LEADERS = 48
+#: Buckets up to this size are compared by brute force.
+SMALL_BUCKET = 500
 #: Texts that are compared in one piece; larger groups are dealt out in pairs of pieces.
 PIECE = 2000
 
@@ -133,46 +135,74 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None
         yield current, pa.Table.from_batches(held), True
 
 
-def _compared(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between similar texts of a bucket, and (a, path) for buckets that must be split again.
+def _by_brute_force(ids: np.ndarray, signature: np.ndarray, least: float) -> np.ndarray:
+    """For each text of a small bucket, the smallest id among all that estimates connect it with."""
+    alike = np.zeros((len(ids), len(ids)), np.uint8)
+    for column in signature.T:
+        alike += column[:, None] == column[None, :]
+    linked, label = alike >= least, ids
+    while True:
+        lower = np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1)
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _compared(batches: Iterator[pa.RecordBatch], threshold: float, level: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the similar texts of each bucket, and (a, path) for buckets that must be split again.
 
-    The first text that no leader covers becomes a leader. With distances that obey the triangle
-    inequality, a text within the threshold of one that a leader covers is within twice that distance of
-    the leader; such texts are linked to it, with room for the error of an estimate from min-hashes.
+    In a large bucket every text is compared with a few leaders; one that no leader covers becomes a
+    leader. As Jaccard distances obey the triangle inequality, a text within the threshold of a covered
+    one is not far from the leader either, so linking all that are near a leader misses no pair. What
+    still has too many leaders after two more splits agrees in so many tokens that it is one group.
     """
     room = 3 * math.sqrt(0.25 / TOKENS)
-    near, covered = (2 * threshold - 1 - room) * TOKENS, threshold * TOKENS
+    covered = threshold * (1 - level / 3) * TOKENS
+    near = covered - (1 - threshold + room) * TOKENS
     links, splits = ([], []), ([], [])
-    leaders, leader_ids, last, split = np.zeros((0, TOKENS), np.uint32), [], None, False
+    last, leaders, leader_ids, split = None, np.zeros((0, TOKENS), np.uint32), [], False
     for path, table, ends in _groups(batches, "path", 4096):
-        if path != last:
-            leaders, leader_ids, last, split = leaders[:0], [], path, False
         ids, signature = table.column("id").to_numpy(), _matrix(table.column("signature"), np.uint32)
+        if path != last:
+            leaders, leader_ids, split = leaders[:0], [], False
+            if ends and len(ids) <= SMALL_BUCKET:
+                label = _by_brute_force(ids, signature, (threshold - room) * TOKENS)
+                links[0].append(ids[label < ids])
+                links[1].append(label[label < ids])
+                last = path
+                continue
+        last = path
+        if level >= 2:
+            leader_ids = leader_ids or [ids[0]]
+            links[0].append(ids)
+            links[1].append(np.full(len(ids), leader_ids[0]))
+            continue
         if not split:
-            open_rows = np.ones(len(ids), bool)
-            pairs = ([], [])
-            k = 0
-            while len(leader_ids) <= MOST_LEADERS:
+            open_rows, to = np.ones(len(ids), bool), np.full(len(ids), -1)
+            k, joined = 0, []
+            while k < len(leader_ids) or open_rows.any():
                 if k == len(leader_ids):
-                    rest = np.flatnonzero(open_rows)
-                    if len(rest) == 0:
+                    if k == MOST_LEADERS:
+                        split = True
                         break
-                    leaders, leader_ids = np.concatenate([leaders, signature[rest[:1]]]), [*leader_ids, ids[rest[0]]]
+                    first = int(open_rows.argmax())
+                    leaders, leader_ids = np.concatenate([leaders, signature[first : first + 1]]), [*leader_ids, ids[first]]
+                    open_rows[first] = False
                 alike = (signature == leaders[k]).sum(axis=1)
-                close = np.flatnonzero((alike >= near) & (ids != leader_ids[k]))
-                pairs[0].append(ids[close])
-                pairs[1].append(np.full(len(close), leader_ids[k]))
-                open_rows &= (alike < covered) & (ids != leader_ids[k])
+                joined += [(k, x) for x in np.unique(to[(alike >= near) & (to >= 0)])]
+                to[(alike >= near) & (to < 0)] = k
+                open_rows &= alike < covered
                 k += 1
-            split = len(leader_ids) > MOST_LEADERS
-            if not split or len(pairs[0]):
-                links[0].extend(pairs[0])
-                links[1].extend(pairs[1])
+            if not split:
+                names = np.array(leader_ids)
+                pairs = np.array(joined, np.int64).reshape(-1, 2)
+                links[0].extend([ids[to >= 0], names[pairs[:, 0]]])
+                links[1].extend([names[to[to >= 0]], names[pairs[:, 1]]])
         if split:
             rows, paths = choose(np.full(len(ids), path).astype(np.int64).view(np.uint64), signature, threshold)
             splits[0].append(ids[rows])
             splits[1].append(paths.view(np.int64))
-        if ends and sum(map(len, links[0])) + sum(map(len, splits[0])) > 20_000:
+        if len(links[0]) + len(splits[0]) > 2000:
             yield _link_rows(links, splits)
             links, splits = ([], []), ([], [])
     yield _link_rows(links, splits)
@@ -206,14 +236,14 @@ def _proposed_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(paths.view(np.int64))], names=["id", "path"])
 
     buckets = cut(sets.select("id", "signature").mapInArrow(start, "id bigint, path bigint").distinct(), "buckets")
-    links = None
+    links, level = None, 0
     while True:
         shared = buckets.groupBy("path").count().where("count > 1").select("path")
         members = buckets.join(shared, "path").join(sets.select("id", "signature"), "id").select("path", "id", "signature")
         found = cut(
             members.repartition("path")
             .sortWithinPartitions("path", "id")
-            .mapInArrow(lambda batches: _compared(batches, threshold), "a bigint, b bigint, path bigint"),
+            .mapInArrow(lambda batches, level=level: _compared(batches, threshold, level), "a bigint, b bigint, path bigint"),
             "proposed",
         )
         here = found.where("b IS NOT NULL").select("a", "b")
@@ -221,6 +251,7 @@ def _proposed_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
         buckets = found.where("path IS NOT NULL").select(F.col("a").alias("id"), "path").distinct()
         if buckets.isEmpty():
             return links
+        level += 1
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
