@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, jaccard_join, mixing, pieces, quality, token_store
+from nextbuy.llm import exact_dedup, jaccard_join, mixing, nearest_vectors, pieces, quality, token_store, url_rules
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -50,3 +50,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of each of ``documents`` by five-word shingles at a similarity of 0.8."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+URL_RULES = (
+    url_rules.prefix_rule("org/", "allow"),
+    url_rules.prefix_rule("example.org/es/", "block"),
+    url_rules.prefix_rule("example.org/en/1", "block"),
+    url_rules.prefix_rule("com/fr/", "allow"),
+    url_rules.prefix_rule("com/de/", "block"),
+    *(url_rules.label_rule(label, "block") for label in url_rules.SPAM_LABELS),
+)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of each of ``pages`` is allowed or blocked, and by which rule."""
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other ``embeddings`` of every hundredth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
