@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, jaccard_join, mixing, nearest_vectors, pieces, quality, token_store, url_rules
+from nextbuy.llm import exact_dedup, jaccard_join, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -70,3 +70,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other ``embeddings`` of every hundredth one."""
     return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where ``documents`` hold e-mail and IP addresses, card and phone numbers."""
+    return personal_data.span_digests(personal_data.find_personal_data(_table(spark, tables_dir, "documents")))
