@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, jaccard_join, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules
+from nextbuy.llm import exact_dedup, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -75,3 +75,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where ``documents`` hold e-mail and IP addresses, card and phone numbers."""
     return personal_data.span_digests(personal_data.find_personal_data(_table(spark, tables_dir, "documents")))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each of ``pages``, without menus, notices, adverts and comments."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
