@@ -25,6 +25,8 @@ SLOTS = 4
 SAMPLE = 4000
 #: Vectors of one bucket that are dealt to one task.
 ROWS_PER_PLACE = 50_000
+#: Neighbours that a task holds before it merges them.
+MOST_HELD = 500_000
 
 _normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=[float])
 
@@ -79,8 +81,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The k nearest different rows of each query among (query, row, distance) arrays."""
+    query, row, distance = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((row, distance, query))
+    query, row, distance = query[order], row[order], distance[order]
+    new = (np.diff(query, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)
+    new[:1] = True
+    query, row, distance = query[new], row[new], distance[new]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], row[kept], distance[kept]
+
+
 def _nearest_in_places(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The k nearest rows of each query within each place; a place's queries come before its rows."""
+    """The k nearest rows of each query within the places of a task; a place's queries come before its rows.
+
+    What several places find for a query is merged before it leaves the task.
+    """
+    found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    names = ["query_id", "vec_id", "score"]
     place, ids, queries = None, np.zeros(0, np.int64), np.zeros((0, 0))
     for batch in batches:
         places, kinds = batch.column("place").to_numpy(), batch.column("is_row").to_numpy()
@@ -103,13 +122,15 @@ def _nearest_in_places(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa
                 # The rough distances decide who is compared exactly, with room for their rounding.
                 q, r = np.nonzero((rough <= last[:, None] + 1e-6 * (1 + np.abs(last[:, None]))) & np.isfinite(rough))
                 exact = np.sqrt(((some[q] - rows[r]) ** 2).sum(axis=1))
-                order = np.lexsort((row_ids[r], exact, q))
-                q, r, exact = q[order], r[order], exact[order]
-                rank = np.arange(len(q)) - np.searchsorted(q, q)
-                q, r, exact = q[rank < k], r[rank < k], exact[rank < k]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some_ids[q]), pa.array(row_ids[r]), pa.array(exact)], names=["query_id", "vec_id", "score"]
-                )
+                found.append(_best([(some_ids[q], row_ids[r], exact)], k))
+                held += len(found[-1][0])
+                if held > MOST_HELD:
+                    found = [_best(found, k)]
+                    held = len(found[0][0])
+                    if held > MOST_HELD // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found[0]], names=names)
+                        found, held = [tuple(x[:0] for x in found[0])], 0
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(found, k)], names=names)
 
 
 def _search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
