@@ -33,7 +33,7 @@ MOST_LEADERS = 48
 #: Buckets up to this size are compared by brute force.
 SMALL_BUCKET = 500
 #: Texts that are compared in one piece; larger groups are dealt out in pairs of pieces.
-PIECE = 2000
+PIECE = 1000
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_SEGMENTS = 700_000
+MEMO_SEGMENTS = 600_000
 
 
 class SegmentMemo(dict):
