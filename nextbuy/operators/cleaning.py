@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nextbuy.config import DEFAULT, StudyConfig
-from nextbuy.operators.joins import filter_by_keys
 
 RULES = ["single_day", "sustained_heavy", "high_order_rate", "bulk_line", "bulk_day"]
 
@@ -137,7 +136,7 @@ def clean_lines(
     """
     flagged = with_rule_flags(profile if profile is not None else customer_profile(lines), config)
     keep = normal_customers(flagged, rules)
-    return filter_by_keys(lines, keep, key_rows=flagged.select("customer_id", "lines"))
+    return lines.join(keep, "customer_id", "left_semi").select(*lines.columns)
 
 
 def cleaning_funnel(lines: DataFrame, config: StudyConfig = DEFAULT, profile: DataFrame | None = None) -> DataFrame:

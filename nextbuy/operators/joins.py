@@ -1,12 +1,4 @@
-"""Join helpers that stay balanced when one key holds a large share of rows.
-
-Order lines are filtered by customer-level decisions (keep the normal
-buyers, keep the cohort). A plain shuffle join sends every line of a key to
-one task, so a shared walk-in account with a third of all lines would make
-one task read a third of the data. ``filter_by_keys`` salts only the hot
-keys: their lines are spread over several salt values and the small key
-table is replicated once per salt.
-"""
+"""Positions in a total order without a one-task sort."""
 
 from __future__ import annotations
 
@@ -14,72 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# A key is hot when it holds more lines than one task should read.
-ROWS_PER_TASK = 2_000_000
-# At most this many keys are treated as hot, so the hot-key table that is
-# broadcast has a proven size bound whatever the data volume.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(
-    key_rows: DataFrame,
-    key: str = "customer_id",
-    rows_col: str = "lines",
-    rows_per_task: int = ROWS_PER_TASK,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Keys whose row count exceeds both ``rows_per_task`` and total / ``max_hot_keys``.
-
-    Each returned key holds more than 1 / ``max_hot_keys`` of all rows, so at
-    most ``max_hot_keys`` keys qualify. ``salts`` is the number of tasks the
-    key's rows are spread over.
-    """
-    total = key_rows.agg(F.sum(rows_col)).scalar()
-    threshold = F.greatest(F.lit(rows_per_task), total / F.lit(max_hot_keys))
-    return key_rows.where(F.col(rows_col) > threshold).select(
-        key, F.ceil(F.col(rows_col) / F.lit(rows_per_task)).cast("int").alias("salts")
-    )
-
-
-def filter_by_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    key_rows: DataFrame,
-    how: str = "left_semi",
-    key: str = "customer_id",
-    rows_col: str = "lines",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Semi or anti join ``rows`` to ``keys`` on ``key``, salting hot keys.
-
-    ``key_rows`` holds an upper bound of each key's row count in ``rows``
-    (it is only used to find hot keys). Row order and repeated rows are kept;
-    the result equals ``rows.join(keys, key, how)``.
-    """
-    if how not in ("left_semi", "left_anti"):
-        raise ValueError("how must be left_semi or left_anti")
-    hot = F.broadcast(hot_keys(key_rows, key, rows_col, rows_per_task))
-    cols = rows.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    salted_rows = rows.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("salts")).cast("int"))
-    )
-    key_side = keys.select(key).distinct().join(hot, key, "left")
-    salted_keys = key_side.select(
-        key, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("_salt")
-    )
-    return salted_rows.join(salted_keys, [key, "_salt"], how).select(*cols)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to the planner.
-
-    Used for small tables whose size is not fixed by construction; counting
-    at most ``max_rows + 1`` rows is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a zero-based position in the total order ``order`` without one-task sorting.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
 from nextbuy.operators import cadence, cleaning, labels
-from nextbuy.operators.joins import filter_by_keys
 from nextbuy.sources.storage import cut
 
 # Stages in pipeline order; the report keeps this order in stage_order.
@@ -25,24 +24,22 @@ STAGES = [*cleaning.RULES, "clean", "labelled", "periodic", "cohort"]
 
 
 def _flagged_profile(rule_lines: DataFrame, config: StudyConfig) -> DataFrame:
-    # One row per customer, read by every rule and by the hot-key lookup;
-    # written once.
+    # One row per customer, read by every rule; written once.
     return cut(cleaning.with_rule_flags(cleaning.customer_profile(rule_lines), config), "leakage_profile")
 
 
 def _stage_members(
-    flagged: DataFrame, rule_lines: DataFrame, lines: DataFrame, key_rows: DataFrame, config: StudyConfig
+    flagged: DataFrame, rule_lines: DataFrame, lines: DataFrame, config: StudyConfig
 ) -> DataFrame:
     """(stage, customer_id) for every stage, with the rules read from ``rule_lines``.
 
     ``flagged`` is the flagged profile of ``rule_lines``. ``lines`` are all
-    usable lines: the survivors' lines that make labels. ``key_rows`` bounds
-    each customer's line count in ``lines`` (for the salted filter).
+    usable lines: the survivors' lines that make labels.
     """
     # The clean lines feed the labels, the first-year lookup and the weeks;
     # they are written once rather than filtered again for each.
     keep = cleaning.normal_customers(flagged, cleaning.RULES)
-    clean = cut(filter_by_keys(lines, keep, key_rows=key_rows), "leakage_clean")
+    clean = cut(lines.join(keep, "customer_id", "left_semi").select(*lines.columns), "leakage_clean")
     labelled = labels.labelled_customers(labels.next_purchase_labels(clean, config))
     # The cadence is read from the same span as the rules.
     cadence_lines = clean if rule_lines is lines else labels.history_lines(clean, config)
@@ -68,11 +65,9 @@ def label_leakage_check(lines: DataFrame, config: StudyConfig = DEFAULT) -> Data
     joined to another or collected.
     """
     whole_flagged = _flagged_profile(lines, config)
-    # The whole-span profile counts every usable line of each customer.
-    key_rows = whole_flagged.select("customer_id", "lines")
     history_lines = labels.history_lines(lines, config)
-    whole = _stage_members(whole_flagged, lines, lines, key_rows, config).withColumn("side", F.lit(1))
-    history = _stage_members(_flagged_profile(history_lines, config), history_lines, lines, key_rows, config).withColumn(
+    whole = _stage_members(whole_flagged, lines, lines, config).withColumn("side", F.lit(1))
+    history = _stage_members(_flagged_profile(history_lines, config), history_lines, lines, config).withColumn(
         "side", F.lit(2)
     )
     per_customer = (

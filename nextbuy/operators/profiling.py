@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.operators.joins import bounded_broadcast
-from nextbuy.operators.steps import MAX_DAY_ROWS
 from nextbuy.sources.order_lines import RAW_COLUMNS
 
 
@@ -64,7 +62,7 @@ def enrich_daily(lines: DataFrame, series: DataFrame, measures=("confirmed", "ac
     """Same-day case counts on each line; days without a report get nulls.
 
     The series has one row per report day (checked on read), so it is
-    calendar-sized; it is broadcast to the lines after a size check.
+    calendar-sized; Spark broadcasts it to the lines while it is small.
     """
     s = series.select(F.col("date_report").alias("date_order_day"), *measures)
-    return lines.join(bounded_broadcast(s, MAX_DAY_ROWS), "date_order_day", "left").select(*lines.columns, *measures)
+    return lines.join(s, "date_order_day", "left").select(*lines.columns, *measures)

@@ -113,7 +113,7 @@ def _mean(cells: int, total: Decimal) -> float:
     return float(total) / float(cells)
 
 
-def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int], max_rounds: int = 200) -> DataFrame:
+def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int]) -> DataFrame:
     """Fit one scorer per measure; returns (measure, score, centre, min_value, max_value, cells).
 
     ``panel`` holds one row per sparse cell with columns named after the
@@ -125,7 +125,8 @@ def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int], max_rounds: int =
     counts = cut(value_counts(panel, tuple(ks)), "scorer_values").persist()
     centres, kprime = _initial_centres(counts, ks)
     final: dict[str, list[tuple]] = {}
-    for _ in range(max_rounds):
+    seen = set()
+    while True:
         stats = _round(counts, centres)
         new_centres, changed = {}, False
         for m, clusters in stats.items():
@@ -140,12 +141,12 @@ def fit_step_scorers(panel: DataFrame, ks: Mapping[str, int], max_rounds: int =
                 changed = True
             new_centres[m] = means
             final[m] = clusters
-        if not changed:
+        # Centres that return would only repeat the rounds since then.
+        state = tuple((m, tuple(means)) for m, means in sorted(new_centres.items()))
+        if not changed or state in seen:
             break
+        seen.add(state)
         centres = new_centres
-    else:
-        counts.unpersist()
-        raise RuntimeError(f"scorers did not converge in {max_rounds} rounds")
     counts.unpersist()
     rows = []
     for m in ks:

@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nextbuy.config import DEFAULT, StudyConfig
-from nextbuy.operators.joins import bounded_broadcast
-
-# Day-keyed tables (calendars, daily series) are broadcast only up to this
-# many rows, about 270 years of days; beyond it the planner chooses.
-MAX_DAY_ROWS = 100_000
-
 
 def step_calendar(history: DataFrame, days_per_step: int = DEFAULT.days_per_step) -> DataFrame:
     """(day, step) for every observed purchase day of ``history``.
@@ -36,17 +30,17 @@ def assign_steps(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Tag each history line with the step of the latest calendar day on or before it.
 
     With the calendar built from the same lines this is an exact day match;
-    with a saved calendar, unseen days fall into the step before them. The
-    day-to-step map covers distinct days only, so it stays calendar-sized
-    and is broadcast to the lines.
+    with a saved calendar, unseen days fall into the step before them, and
+    days before its start into the first step. The day-to-step map covers
+    distinct days only, so it stays calendar-sized.
     """
     seen = history.select(F.col("date_order_day").alias("day")).distinct()
     days = seen.join(calendar.select("day", "step"), "day", "full")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_step = days.select(
-        F.col("day").alias("date_order_day"), F.last("step", ignorenulls=True).over(w).alias("step")
+        F.col("day").alias("date_order_day"), F.coalesce(F.last("step", ignorenulls=True).over(w), F.lit(1)).alias("step")
     )
-    return history.join(bounded_broadcast(day_step, MAX_DAY_ROWS), "date_order_day", "left").select(
+    return history.join(day_step, "date_order_day", "left").select(
         *history.columns, "step"
     )
 
@@ -75,11 +69,10 @@ def step_measures(panel: DataFrame) -> DataFrame:
 def step_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed", "active", "recovered")) -> DataFrame:
     """Case counts of each cell's first purchase day; null when that day has no report.
 
-    ``series`` holds one row per report day (checked when it is read); it
-    is broadcast after a size check.
+    ``series`` holds one row per report day (checked when it is read).
     """
     s = series.select(F.col("date_report").alias("first_day"), *measures)
-    return panel.select("customer_id", "step", "first_day").join(bounded_broadcast(s, MAX_DAY_ROWS), "first_day", "left").select(
+    return panel.select("customer_id", "step", "first_day").join(s, "first_day", "left").select(
         "customer_id", "step", "first_day", *measures
     )
 
@@ -87,7 +80,7 @@ def step_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed",
 def with_covariates(panel: DataFrame, series: DataFrame, measures=("confirmed", "active", "recovered")) -> DataFrame:
     """The sparse panel with the first day's case counts attached."""
     s = series.select(F.col("date_report").alias("first_day"), *measures)
-    return panel.join(bounded_broadcast(s, MAX_DAY_ROWS), "first_day", "left")
+    return panel.join(s, "first_day", "left")
 
 
 def history_for_steps(history: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:

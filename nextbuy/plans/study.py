@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
 from nextbuy.operators import cadence, cleaning, evaluation, features, labels, model, scoring, steps
-from nextbuy.operators.joins import filter_by_keys
 from nextbuy.sources.order_lines import canonical_lines, read_raw_order_lines, rejected_lines
 from nextbuy.sources.series import read_daily_series
 from nextbuy.sources.storage import StageStore, cut, write_csv, write_table
@@ -67,10 +66,6 @@ class StudyData:
     def profile(self) -> DataFrame:
         return self._cut(cleaning.customer_profile(self.lines), "profile")
 
-    @cached_property
-    def line_counts(self) -> DataFrame:
-        return self.profile.select("customer_id", "lines")
-
     @cached_property
     def clean(self) -> DataFrame:
         return self._cut(cleaning.clean_lines(self.lines, self.config, profile=self.profile), "clean_lines")
@@ -110,7 +105,7 @@ class StudyData:
     @property
     def history_plan(self) -> DataFrame:
         hist = labels.history_lines(self.clean, self.config)
-        return filter_by_keys(hist, self.cohort, self.line_counts)
+        return hist.join(self.cohort, "customer_id", "left_semi").select(*hist.columns)
 
     @cached_property
     def cohort(self) -> DataFrame:

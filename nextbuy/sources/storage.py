@@ -82,13 +82,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class StageStore:
     """Resumable stages under one root folder.
 
@@ -106,10 +99,11 @@ class StageStore:
         return f"{self.root}/_finished/{name}"
 
     def finished(self, name: str) -> str | None:
-        marker = read_table_if_exists(self.spark, self._marker(name))
-        if marker is None:
+        # Each attempt has a marker folder of its own; one that was stopped while writing has no rows.
+        try:
+            row = self.spark.read.schema("stage string, path string").parquet(f"{self._marker(name)}/*").first()
+        except AnalysisException:
             return None
-        row = marker.first()
         return None if row is None else row["path"]
 
     def path(self, name: str) -> str:
@@ -121,7 +115,7 @@ class StageStore:
     def mark(self, name: str, path: str) -> None:
         self.spark.createDataFrame([(name, path)], "stage string, path string").coalesce(1).write.mode(
             "errorifexists"
-        ).parquet(self._marker(name))
+        ).parquet(f"{self._marker(name)}/{uuid.uuid4().hex}")
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's table: reused when finished, else built, written and marked."""
