@@ -32,6 +32,12 @@ def parse_order_time(text: Column | str) -> Column:
     return F.when(c.rlike(ORDER_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def whole_number(text: Column | str) -> Column:
+    """A whole number written as ``5`` or ``5.0``; other text stops the job, null stays null."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(c, r"\.0+\z", "").cast("bigint")
+
+
 def parse_report_date(text: Column | str) -> Column:
     """Parse an unpadded month/day/year report day; null when it does not parse."""
     c = F.col(text) if isinstance(text, str) else text

@@ -45,7 +45,7 @@ def week_gaps(weeks: DataFrame) -> DataFrame:
 def cadence_stats(gaps: DataFrame) -> DataFrame:
     """Active weeks and the sample standard deviation of the gaps, per customer."""
     return gaps.groupBy("customer_id").agg(
-        F.count_distinct("week_index").alias("active_weeks"),
+        F.count("week_index").alias("active_weeks"),
         F.stddev_samp("gap").alias("gap_std"),
     )
 

@@ -18,8 +18,8 @@ from nextbuy.functions.columns import band, outlet_code
 from nextbuy.operators.joins import with_global_rank
 
 
-def baseline_predictions(history: DataFrame, cohort: DataFrame, cutoff: dt.date = DEFAULT.cutoff) -> DataFrame:
-    """A stand-in predictor from each customer's own rhythm.
+def baseline_predictions(history: DataFrame, cutoff: dt.date = DEFAULT.cutoff) -> DataFrame:
+    """A stand-in predictor from each customer's own rhythm, for every customer in ``history``.
 
     With distinct history days d1 < ... < dn, y_pred = (dn - d1) / (n - 1);
     with one day, the days from d1 to the cutoff.
@@ -32,9 +32,7 @@ def baseline_predictions(history: DataFrame, cohort: DataFrame, cutoff: dt.date
     y = F.when(F.col("n") >= 2, F.datediff("dn", "d1") / (F.col("n") - 1)).otherwise(
         F.datediff(F.lit(cutoff), F.col("d1"))
     )
-    return per.join(cohort.select("customer_id"), "customer_id", "left_semi").select(
-        "customer_id", y.cast("double").alias("y_pred")
-    )
+    return per.select("customer_id", y.cast("double").alias("y_pred"))
 
 
 def align_predictions(cohort: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -161,6 +159,36 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
     return valid.agg(F.count(F.lit(1)).alias("scored"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"))
 
 
+def accuracy_by(scored: DataFrame, group: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Rows, hits, accuracy and errors in days of labelled, predicted rows, per value of ``group``."""
+    e = F.col("y_pred") - F.col("next_pur_day")
+    return scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sum(tolerance_hit(config)).cast("bigint").alias("hits"),
+        F.avg(tolerance_hit(config)).alias("accuracy"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(e * e).alias("mse"),
+    )
+
+
+def outlet_returns(history: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per outlet code: its history customers, how many of them came back anywhere, and their mean wait.
+
+    Lines without a code form one row. Lines are reduced to (outlet, customer) pairs before any join.
+    """
+    pairs = history.select(outlet_code("store_id").alias("outlet"), "customer_id").distinct()
+    return (
+        pairs.join(labels.select("customer_id", "next_pur_day"), "customer_id", "left")
+        .groupBy("outlet")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("next_pur_day").alias("returned"),
+            (F.count("next_pur_day") / F.count(F.lit(1))).alias("return_rate"),
+            F.avg("next_pur_day").alias("mean_wait"),
+        )
+    )
+
+
 def ranked_predictions(scored: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """Rows ordered by label then customer, with zero-based rank, rounded value, bounds and hit."""
     base = rounded_hits(scored, config).select(

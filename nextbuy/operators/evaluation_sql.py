@@ -72,3 +72,10 @@ SELECT row_number() OVER (ORDER BY next_pur_day, customer_id) - 1 AS rank, custo
        next_pur_day - 5 AS lower, next_pur_day + 5 AS upper,
        CAST(coalesce(round_even(y_pred, 0) BETWEEN next_pur_day - 5 AND next_pur_day + 5, false) AS INTEGER) AS hit
 FROM scored"""
+OUTLET_RETURN_REPORT = f"""WITH {COHORT_CTE},
+pairs AS (
+  SELECT DISTINCT nullif(trim(split_part(upper(store_id), '|', 1)), '') AS outlet, customer_id
+  FROM clean WHERE date_order_day > DATE '2019-05-01' AND date_order_day < DATE '2020-03-01')
+SELECT outlet, count(*) AS customers, count(next_pur_day) AS returned,
+       count(next_pur_day) / count(*) AS return_rate, avg(next_pur_day) AS mean_wait
+FROM pairs LEFT JOIN labels USING (customer_id) GROUP BY outlet"""

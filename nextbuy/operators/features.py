@@ -10,6 +10,8 @@ exploded back to rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +20,21 @@ COVARIATES = ["confirmed", "active", "recovered"]
 CHANNELS = SCORES + COVARIATES
 
 
-def sequences(scored: DataFrame, cohort: DataFrame, n_steps: int) -> DataFrame:
-    """(customer_id, sequence, next_pur_day): one row per cohort customer.
+def sequences(scored: DataFrame, cohort: DataFrame, n_steps: int, keep: Sequence[str] = ("next_pur_day",)) -> DataFrame:
+    """(customer_id, sequence, next_pur_day): one row per cohort customer. ``keep`` names the cohort columns to carry.
 
     ``scored`` has customer_id, step and the six channels (covariates may be
     null and become 0). sequence[i] = the six channels of step i + 1 as
     doubles, in ``CHANNELS`` order; steps without a cell are all zeros.
     """
-    cell = F.struct(*[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CHANNELS])
+    cell = F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("double") for c in CHANNELS])
     cells = scored.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("step", cell))).alias("cells"))
     zero = F.array(*[F.lit(0.0)] * len(CHANNELS))
-
-    def element(s):
-        c = F.col("cells")[s]
-        return F.when(c.isNull(), zero).otherwise(F.array(*[c[name] for name in CHANNELS]))
-
-    seq = F.transform(F.sequence(F.lit(1), F.lit(n_steps)), element)
+    seq = F.transform(F.sequence(F.lit(1), F.lit(n_steps)), lambda s: F.coalesce(F.col("cells")[s], zero))
     return (
-        cohort.select("customer_id", "next_pur_day")
+        cohort.select("customer_id", *keep)
         .join(cells, "customer_id", "left")
-        .select("customer_id", seq.alias("sequence"), "next_pur_day")
+        .select("customer_id", seq.alias("sequence"), *keep)
     )
 
 
@@ -91,6 +88,20 @@ def to_wide(panel: DataFrame, customers: DataFrame, value: str, n_steps: int, pr
     )
 
 
+def channel_wide(seqs: DataFrame, channel: str, n_steps: int, prefix: str = "step_") -> DataFrame:
+    """One column per step with one of the sequence's six values, read off each customer's sequence."""
+    at = CHANNELS.index(channel)
+    return seqs.select(
+        "customer_id", *[F.col("sequence")[s][at].cast("bigint").alias(f"{prefix}{s + 1}") for s in range(n_steps)]
+    )
+
+
+def wide_as_lists(wide: DataFrame, value: str, value_type: str = "bigint", prefix: str = "step_") -> DataFrame:
+    """(customer_id, ``value``): the step columns of a wide table as one list, step 1 first."""
+    step_cols = sorted((c for c in wide.columns if c.startswith(prefix)), key=lambda c: int(c[len(prefix) :]))
+    return wide.select("customer_id", F.array(*step_cols).cast(f"array<{value_type}>").alias(value))
+
+
 def to_long(wide: DataFrame, value: str, prefix: str = "step_") -> DataFrame:
     """Step columns back to (customer_id, step, value) rows."""
     step_cols = [c for c in wide.columns if c.startswith(prefix)]

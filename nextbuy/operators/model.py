@@ -64,13 +64,20 @@ class TrainedModel:
     label_scale: float
     n_steps: int
 
-    def predict(self, seqs: DataFrame) -> DataFrame:
-        """(customer_id, y_pred) in days; fails on sequences of another length."""
-        n = sequence_length(seqs)
-        if n != self.n_steps:
-            raise ValueError(f"model expects {self.n_steps} steps, sequences have {n}")
-        out = self.model.transform(with_features(seqs))
-        return out.select("customer_id", (F.col("prediction") * F.lit(self.label_scale)).alias("y_pred"))
+    def predict(self, seqs: DataFrame, *keep: str) -> DataFrame:
+        """(customer_id, ``keep`` columns, y_pred) in days; the job fails on a sequence of another length."""
+        n = F.size("sequence")
+        wrong = F.raise_error(F.format_string(f"model expects {self.n_steps} steps, a sequence has %d", n))
+        checked = seqs.withColumn("sequence", F.when(n == self.n_steps, F.col("sequence")).otherwise(wrong))
+        out = self.model.transform(with_features(checked))
+        return out.select("customer_id", *keep, (F.col("prediction") * F.lit(self.label_scale)).alias("y_pred"))
+
+    def after(self, iterations: int) -> TrainedModel:
+        """The model as it stood after its first boosting iterations."""
+        jvm, fitted = SparkSession.getActiveSession()._jvm, self.model._java_obj
+        trees, weights = fitted.trees()[:iterations], fitted.treeWeights()[:iterations]
+        first = jvm.org.apache.spark.ml.regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
+        return TrainedModel(GBTRegressionModel(first), self.label_scale, self.n_steps)
 
     def save(self, path: str) -> None:
         self.model.write().save(f"{path}/model")
@@ -174,7 +181,7 @@ class TrainingRun:
 def train_with_early_stopping(
     seqs: DataFrame, config: StudyConfig = DEFAULT, split: DataFrame | None = None
 ) -> TrainingRun:
-    """Split (unless given), fit with a validation curve, choose the iteration and refit to it."""
+    """Split (unless given), fit once with a validation curve and keep the trees up to the chosen iteration."""
     if split is None:
         split = cut(split_customers(seqs, config.test_fraction, config.seed), "split")
     train = seqs.join(split.where(F.col("split") == "train"), "customer_id", "left_semi")
@@ -187,15 +194,13 @@ def train_with_early_stopping(
     curve = learning_curve(full, fit_set, validation)
     vals = [r["val_mae"] for r in curve.orderBy("iteration").collect()]
     kept, best = early_stop(vals, config.min_delta, config.patience)
-    final = full if kept + 1 == config.max_iter else fit_regressor(fit_set, config, max_iter=kept + 1, scale=scale)
-    return TrainingRun(split, curve, kept, best, final)
+    return TrainingRun(split, curve, kept, best, full.after(kept + 1))
 
 
 def predict_test(run: TrainingRun, seqs: DataFrame) -> DataFrame:
     """(customer_id, next_pur_day, y_pred) for the test customers."""
     test = seqs.join(run.split.where(F.col("split") == "test"), "customer_id", "left_semi")
-    preds = run.model.predict(test)
-    return test.select("customer_id", "next_pur_day").join(preds, "customer_id")
+    return run.model.predict(test, "next_pur_day")
 
 
 def predict_external(seqs: DataFrame, make_predict_fn, n_steps: int, batch_size: int = 1024) -> DataFrame:

@@ -22,6 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window, WindowSpec
 
 from nextbuy.sources.storage import cut
 
@@ -178,12 +179,43 @@ def apply_scorers(panel: DataFrame, scorers: DataFrame, keep: list[str] | None =
     return panel.select(*cols, *(keep or []))
 
 
+def _quartiles(members: DataFrame) -> DataFrame:
+    """(measure, score, q25, q50, q75) of (measure, score, value) rows, without gathering a cluster in one task.
+
+    The distinct values are range-partitioned; running counts within each
+    partition, on top of what the partitions before it hold, tell which
+    positions a value takes in its cluster.
+    """
+    key = ["measure", "score"]
+    counts = members.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    placed = cut(counts.repartitionByRange(*key, "value").withColumn("part", F.spark_partition_id()), "cluster_values")
+
+    def before(*order: str) -> WindowSpec:
+        return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    # One row per partition and one per cluster.
+    parts = placed.groupBy("part").agg(F.sum("cnt").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before("part")), F.lit(0)).alias("ahead"))
+    clusters = placed.groupBy(*key).agg(F.sum("cnt").alias("n"))
+    clusters = clusters.select(*key, "n", F.coalesce(F.sum("n").over(before(*key)), F.lit(0)).alias("start"))
+    running = F.sum("cnt").over(Window.partitionBy("part").orderBy(*key, "value"))
+    ranked = placed.join(parts, "part").withColumn("end", F.col("ahead") + running).join(clusters, key)
+    end = F.col("end") - F.col("start")
+
+    def quantile(p: float) -> Column:
+        place = p * (F.col("n") - 1)
+        low, high = (
+            F.max(F.when((end - F.col("cnt") <= at) & (at < end), F.col("value"))) for at in (F.floor(place), F.ceil(place))
+        )
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return ranked.groupBy(*key).agg(*[quantile(p / 100).alias(f"q{p}") for p in (25, 50, 75)])
+
+
 def cluster_summary(panel: DataFrame, scorers: DataFrame) -> DataFrame:
     """Per measure and score: cells, mean, sample std, min, interpolated quartiles, max.
 
-    Quartiles are exact, with linear interpolation between order
-    statistics; they are computed from (value, count) pairs, so each
-    group's buffer holds its distinct values, not its cells.
+    Quartiles are exact, with linear interpolation between order statistics.
     """
     centres = scorer_centres(scorers)
     vals = measure_values(panel, tuple(centres))
@@ -196,22 +228,16 @@ def cluster_summary(panel: DataFrame, scorers: DataFrame) -> DataFrame:
         F.min("value").cast("double").alias("min_value"),
         F.max("value").cast("double").alias("max_value"),
     )
-    quartiles = (
-        members.groupBy("measure", "score", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .groupBy("measure", "score")
-        .agg(F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col("cnt")).alias("q"))
-    )
-    return moments.join(quartiles, ["measure", "score"]).select(
+    return moments.join(_quartiles(members), ["measure", "score"]).select(
         "measure",
         F.col("score").cast("int"),
         "cells",
         "mean",
         "std",
         "min_value",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max_value",
     )
 

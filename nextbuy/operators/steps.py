@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from nextbuy.config import DEFAULT, StudyConfig
 
+
 def step_calendar(history: DataFrame, days_per_step: int = DEFAULT.days_per_step) -> DataFrame:
     """(day, step) for every observed purchase day of ``history``.
 
@@ -31,18 +32,26 @@ def assign_steps(history: DataFrame, calendar: DataFrame) -> DataFrame:
 
     With the calendar built from the same lines this is an exact day match;
     with a saved calendar, unseen days fall into the step before them, and
-    days before its start into the first step. The day-to-step map covers
-    distinct days only, so it stays calendar-sized.
+    days before its start into the first step. The map from days to steps
+    comes from the calendar alone, so the lines are read once; the calendar
+    is read several times and should be a written table.
     """
-    seen = history.select(F.col("date_order_day").alias("day")).distinct()
-    days = seen.join(calendar.select("day", "step"), "day", "full")
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day_step = days.select(
-        F.col("day").alias("date_order_day"), F.coalesce(F.last("step", ignorenulls=True).over(w), F.lit(1)).alias("step")
-    )
-    return history.join(day_step, "date_order_day", "left").select(
-        *history.columns, "step"
-    )
+    last = F.date_sub(F.lead("day").over(Window.orderBy("day")), 1)
+    spans = calendar.select("day", "step", F.coalesce(last, "day").alias("last"))
+    day_step = spans.select(F.explode(F.sequence("day", "last")).alias("_day"), "step")
+    start, end = calendar.agg(F.min("day")).scalar(), calendar.agg(F.max("day")).scalar()
+    within = history.withColumn("_day", F.greatest(start, F.least(end, "date_order_day")))
+    return within.join(day_step, "_day", "left").select(*history.columns, "step")
+
+
+def latest_calendar(lines: DataFrame, n_steps: int, days_per_step: int = DEFAULT.days_per_step) -> DataFrame:
+    """(day, step) of the latest ``n_steps`` steps, counted backwards from the last purchase day.
+
+    The newest step is ``n_steps`` and always full; earlier days are left out.
+    """
+    days = lines.select(F.col("date_order_day").alias("day")).distinct()
+    back = F.floor((F.row_number().over(Window.orderBy(F.desc("day"))) - 1) / days_per_step)
+    return days.select("day", (n_steps - back).cast("int").alias("step")).where("step >= 1")
 
 
 def sparse_panel(stepped: DataFrame) -> DataFrame:

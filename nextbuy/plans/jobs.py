@@ -9,6 +9,9 @@ into a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +115,7 @@ def flag_bulk_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of normal buyers, written as the clean line table."""
-    return write_table(_data(spark, tables_dir).clean, f"{_out(spark, 'clean_order_lines')}/clean_lines")
+    return write_table(_data(spark, tables_dir).clean_plan, f"{_out(spark, 'clean_order_lines')}/clean_lines")
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +241,12 @@ def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.to_long(features.to_wide(d.panel, d.cohort, "revenue", d.n_steps), "revenue")
 
 
+def measures_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All step measures and scores exported as wide tables, read back as one list per customer and measure."""
+    d, out = _with_features(spark, tables_dir, "measures_wide")
+    return study.write_wide_measures(d, f"{out}/wide")
+
+
 def _with_panel(spark: SparkSession, tables_dir: str, name: str) -> tuple[study.StudyData, str]:
     d, out = _with_cohort(spark, tables_dir, name)
     d.__dict__["panel"] = write_table(steps.sparse_panel(d.stepped), f"{out}/sparse_panel")
@@ -343,6 +352,12 @@ def band_report_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.band_report_by_outlet(d.aligned, evaluation.last_history_outlet(d.history), DEFAULT)
 
 
+def outlet_return_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each outlet's customers came back after the cutoff, and how long they waited."""
+    d = _data(spark, tables_dir)
+    return evaluation.outlet_returns(labels.history_lines(d.clean, DEFAULT), d.labels)
+
+
 def overall_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.overall_accuracy(_data(spark, tables_dir).aligned, DEFAULT)
 
@@ -395,7 +410,7 @@ def fit_next_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, seqs = _sequences(spark, tables_dir, "fit_next_purchase_model")
     run = model.train_with_early_stopping(seqs, DEFAULT)
     train = seqs.join(run.split.where(F.col("split") == "train"), "customer_id", "left_semi")
-    return train.select("customer_id", "next_pur_day").join(run.model.predict(train), "customer_id")
+    return run.model.predict(train, "next_pur_day")
 
 
 def predict_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,16 +432,41 @@ def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, "customer_id")
 
 
-def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save a model, then score every cohort customer from the saved state only."""
-    d, out = _with_cohort(spark, tables_dir, "score_customers")
+def _score(
+    spark: SparkSession, tables_dir: str, name: str, score: Callable[[study.StudyData, str, str], DataFrame]
+) -> DataFrame:
+    """Train and save a model, then write what ``score`` predicts from the saved state only."""
+    d, out = _with_cohort(spark, tables_dir, name)
     feats = study.build_features(d, f"{out}/features")
     result = study.train_and_evaluate(feats.sequences, f"{out}/model_run", DEFAULT)
-    scoring_data = _data(spark, tables_dir)
-    scoring_data.__dict__["cohort"] = d.cohort
-    scoring_data.__dict__["history"] = d.history
-    preds = study.score_with_saved_state(scoring_data, feats.state_path, result.model_path)
-    return write_table(preds, f"{out}/predictions")
+    return write_table(score(d, feats.state_path, result.model_path), f"{out}/predictions")
+
+
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cohort customer scored from saved state."""
+    return _score(spark, tables_dir, "score_customers", study.score_with_saved_state)
+
+
+def score_waiting_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean customer with history scored from saved state, also those who have not come back."""
+    return _score(spark, tables_dir, "score_waiting_customers", study.score_waiting_customers)
+
+
+def forecast_next_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each clean customer will buy next, counted from the latest data."""
+    return _score(spark, tables_dir, "forecast_next_purchases", study.forecast_next_purchases)
+
+
+def case_count_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the case counts improve the prediction."""
+    d, out = _with_features(spark, tables_dir, "case_count_effect")
+    return study.case_count_effect(d, f"{out}/runs")
+
+
+def cutoff_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study at three cutoff days, to see whether its accuracy holds over time."""
+    cutoffs = [dt.date(2019, 9, 22), dt.date(2019, 12, 1), dt.date(2020, 3, 1)]
+    return study.cutoff_backtest(_data(spark, tables_dir), _out(spark, "cutoff_backtest"), cutoffs)
 
 
 def predict_external(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ study resume from its last finished stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+import datetime as dt
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +36,18 @@ class StudyData:
         order_lines_path: str,
         national_path: str | None = None,
         config: StudyConfig = DEFAULT,
-        raw: DataFrame | None = None,
+        fmt: str = "parquet",
     ):
         self.spark = spark
         self.order_lines_path = order_lines_path
         self.national_path = national_path
         self.config = config
-        self._raw = raw
+        self.fmt = fmt
 
     # --- cohort -----------------------------------------------------------
     @cached_property
     def raw(self) -> DataFrame:
-        return self._raw if self._raw is not None else read_raw_order_lines(self.spark, self.order_lines_path)
+        return read_raw_order_lines(self.spark, self.order_lines_path, self.fmt)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -66,9 +69,13 @@ class StudyData:
     def profile(self) -> DataFrame:
         return self._cut(cleaning.customer_profile(self.lines), "profile")
 
+    @property
+    def clean_plan(self) -> DataFrame:
+        return cleaning.clean_lines(self.lines, self.config, profile=self.profile)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self._cut(cleaning.clean_lines(self.lines, self.config, profile=self.profile), "clean_lines")
+        return self._cut(self.clean_plan, "clean_lines")
 
     @cached_property
     def funnel(self) -> DataFrame:
@@ -113,7 +120,7 @@ class StudyData:
 
     @cached_property
     def history(self) -> DataFrame:
-        """History lines of cohort customers (hot customers salted)."""
+        """History lines of cohort customers."""
         return self._cut(self.history_plan, "cohort_history")
 
     # --- features ---------------------------------------------------------
@@ -121,11 +128,11 @@ class StudyData:
     def national(self) -> DataFrame:
         if self.national_path is None:
             raise ValueError("this step needs the national case series")
-        return read_daily_series(self.spark, self.national_path, NATIONAL_MEASURES)
+        return read_daily_series(self.spark, self.national_path, NATIONAL_MEASURES, fmt=self.fmt)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return steps.step_calendar(self.history, self.config.days_per_step)
+        return self._cut(steps.step_calendar(self.history, self.config.days_per_step), "calendar")
 
     @cached_property
     def n_steps(self) -> int:
@@ -155,7 +162,7 @@ class StudyData:
     # --- evaluation with the rhythm baseline --------------------------------
     @cached_property
     def baseline(self) -> DataFrame:
-        return evaluation.baseline_predictions(self.history, self.cohort, self.config.cutoff)
+        return evaluation.baseline_predictions(self.history, self.config.cutoff)
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -214,18 +221,61 @@ def score_with_saved_state(data: StudyData, state_path: str, model_path: str) ->
     Fails before writing anything when the sequence length differs from the
     one the model was trained on.
     """
-    spark = data.spark
+    saved = _load_state(data.spark, state_path, model_path)
+    return _predict_saved(data, data.history, data.cohort, saved)
+
+
+def score_waiting_customers(data: StudyData, state_path: str, model_path: str) -> DataFrame:
+    """(customer_id, last_day, next_day, y_pred) of every clean customer with history, back already or not."""
+    saved = _load_state(data.spark, state_path, model_path)
+    return _predict_saved(data, labels.history_lines(data.clean, data.config), data.labels, saved, "last_day", "next_day")
+
+
+def forecast_next_purchases(data: StudyData, state_path: str, model_path: str) -> DataFrame:
+    """(customer_id, last_day, y_pred, due_day) from the latest clean lines, whatever the cutoff.
+
+    The model's steps are laid over the latest purchase days, so its last step
+    ends on the last day in the data. Nothing is fitted again.
+    """
+    trained, scorers, _ = _load_state(data.spark, state_path, model_path)
+    lines = data.clean.where(F.col("date_order_day") > F.lit(data.config.history_start))
+    calendar = cut(steps.latest_calendar(lines, trained.n_steps, data.config.days_per_step), "latest_calendar")
+    customers = lines.groupBy("customer_id").agg(F.max("date_order_day").alias("last_day"))
+    due = F.date_add("last_day", F.rint("y_pred").cast("int")).alias("due_day")
+    return _predict_saved(data, lines, customers, (trained, scorers, calendar), "last_day").select("*", due)
+
+
+SavedState = tuple[model.TrainedModel, DataFrame, DataFrame]
+
+
+def _load_state(spark: SparkSession, state_path: str, model_path: str) -> SavedState:
     trained = model.TrainedModel.load(spark, model_path)
     scorers, calendar = scoring.load_scorers(spark, state_path)
     n_steps = int(calendar.agg(F.max("step")).first()[0] or 0)
     if n_steps != trained.n_steps:
         raise ValueError(f"saved calendar has {n_steps} steps, the model expects {trained.n_steps}")
-    stepped = steps.assign_steps(data.history, calendar)
-    panel = steps.sparse_panel(stepped)
+    return trained, scorers, calendar
+
+
+def _predict_saved(data: StudyData, lines: DataFrame, customers: DataFrame, saved: SavedState, *keep: str) -> DataFrame:
+    """Predictions for ``customers`` from their lines since the calendar's first day; without lines, from zeros."""
+    trained, scorers, calendar = saved
+    lines = lines.where(F.col("date_order_day") >= calendar.agg(F.min("day")).scalar())
+    panel = steps.sparse_panel(steps.assign_steps(lines, calendar))
     cov = steps.with_covariates(panel, data.national, NATIONAL_MEASURES)
     scored = scoring.apply_scorers(cov, scorers, keep=NATIONAL_MEASURES)
-    seqs = features.sequences(scored, data.cohort, n_steps)
-    return trained.predict(seqs)
+    return trained.predict(features.sequences(scored, customers, trained.n_steps, keep), *keep)
+
+
+def write_wide_measures(data: StudyData, out: str) -> DataFrame:
+    """Write one wide table per measure and score; return them read back, one list per customer and measure."""
+    wide = {m: features.to_wide(data.panel, data.cohort, m, data.n_steps) for m in ("frequency", "qty")}
+    wide |= {c: features.channel_wide(data.sequences, c, data.n_steps) for c in features.CHANNELS}
+    result = data.cohort.select("customer_id")
+    for name, table in wide.items():
+        kind = "int" if name in features.SCORES else "bigint"
+        result = result.join(features.wide_as_lists(write_table(table, f"{out}/{name}"), name, kind), "customer_id")
+    return result
 
 
 @dataclass
@@ -247,16 +297,65 @@ def train_and_evaluate(seqs: DataFrame, out: str, config: StudyConfig = DEFAULT)
     curve = write_table(run.curve.coalesce(1), f"{out}/learning_curve")
     split = write_table(run.split, f"{out}/split")
     preds = write_table(model.predict_test(run, seqs), f"{out}/test_predictions")
-    write_table(evaluation.overall_accuracy(preds, config).coalesce(1), f"{out}/overall_accuracy")
-    write_table(evaluation.confusion_matrix(preds, config).coalesce(1), f"{out}/confusion_matrix")
-    report = write_table(evaluation.band_report(preds, config).coalesce(1), f"{out}/band_report")
+    report = _write_reports(preds, config, lambda name, build: write_table(build(), f"{out}/{name}"))
     return ModelResult(report, preds, curve, run.kept_iteration, run.best_iteration, model_path, split)
 
 
+def _write_reports(
+    preds: DataFrame, config: StudyConfig, table: Callable[[str, Callable[[], DataFrame]], DataFrame]
+) -> DataFrame:
+    """Accuracy, confusion matrix and band report, each written by ``table``; returns the band report."""
+    table("overall_accuracy", lambda: evaluation.overall_accuracy(preds, config).coalesce(1))
+    table("confusion_matrix", lambda: evaluation.confusion_matrix(preds, config).coalesce(1))
+    return table("band_report", lambda: evaluation.band_report(preds, config).coalesce(1))
+
+
+def case_count_effect(data: StudyData, out: str) -> DataFrame:
+    """Accuracy of the model with and without the case counts, and of the rhythm baseline, on the same customers."""
+    config, seqs = data.config, data.sequences
+    split = write_table(model.split_customers(seqs, config.test_fraction, config.seed), f"{out}/split")
+    scores_only = F.transform("sequence", lambda step: F.slice(step, 1, len(features.SCORES)))
+    scored = []
+    for name, rows in (("with_cases", seqs), ("without_cases", seqs.withColumn("sequence", scores_only))):
+        run = model.train_with_early_stopping(rows, config, split=split)
+        run.model.save(f"{out}/{name}/model")
+        scored.append((name, model.predict_test(run, rows)))
+    test = split.where("split = 'test'")
+    scored.append(("rhythm", data.aligned.join(test, "customer_id", "left_semi")))
+    tables = [write_table(rows, f"{out}/{name}/predictions").withColumn("predictor", F.lit(name)) for name, rows in scored]
+    report = evaluation.accuracy_by(reduce(DataFrame.unionByName, tables), "predictor", config)
+    return report.select("predictor", "scored", "hits", "accuracy", "mae", "mse")
+
+
+def cutoff_backtest(data: StudyData, out: str, cutoffs: Sequence[dt.date]) -> DataFrame:
+    """The study repeated at other cutoff days: cohort size, steps and accuracy of each.
+
+    Cleaning does not depend on the cutoff and is done once. A cutoff that leaves
+    no customer to train on or to validate with has null results.
+    """
+    sizes, tables = [], []
+    for cutoff in cutoffs:
+        own = StudyData(data.spark, data.order_lines_path, data.national_path, replace(data.config, cutoff=cutoff), data.fmt)
+        own.__dict__.update(profile=data.profile, clean=data.clean)
+        customers = own.cohort.count()
+        tested = math.ceil(own.config.test_fraction * customers)
+        fitted = customers - tested - math.ceil(own.config.validation_fraction * (customers - tested))
+        sizes.append((cutoff, customers, own.n_steps, tested))
+        if fitted > 0:
+            seqs = build_features(own, f"{out}/{cutoff}/features").sequences
+            predictions = train_and_evaluate(seqs, f"{out}/{cutoff}/model_run", own.config).predictions
+            tables.append(predictions.withColumn("cutoff", F.lit(cutoff)))
+    report = data.spark.createDataFrame(sizes, "cutoff date, customers bigint, steps int, tested bigint")
+    if not tables:
+        return report.selectExpr("*", "CAST(NULL AS BIGINT) hits", "CAST(NULL AS DOUBLE) accuracy", "CAST(NULL AS DOUBLE) mae")
+    results = evaluation.accuracy_by(reduce(DataFrame.unionByName, tables), "cutoff", data.config)
+    return report.join(results.select("cutoff", "hits", "accuracy", "mae"), "cutoff", "left")
+
+
 def write_band_report(report: DataFrame, out: str) -> DataFrame:
     """Write the band report as a Parquet table and a CSV file with a header; return the table."""
     table = write_table(report.coalesce(1), f"{out}/band_report")
-    write_csv(report, f"{out}/band_report_csv")
+    write_csv(table, f"{out}/band_report_csv")
     return table
 
 
@@ -266,18 +365,22 @@ def next_purchase_study(
     national_path: str,
     root: str,
     config: StudyConfig = DEFAULT,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Raw files to the band report, resumable from the last finished stage under ``root``.
+    """Raw files (``fmt`` parquet or csv) to the band report, resumable from the last finished stage under ``root``.
 
-    Stages: rejected lines, funnel, cohort, cohort history, calendar,
-    sparse panel, scorers, sequences, model, test predictions, band report.
-    Each is written and marked finished before the next reads it; a rerun
-    with the same ``root`` reuses finished stages.
+    Stages: rejected lines, customer profile, funnel, clean lines, cohort,
+    cohort history, calendar, sparse panel, scorers, sequences, split, model,
+    test predictions, accuracy, confusion matrix, band report. Each is
+    written and marked finished before the next reads it; a rerun with the
+    same ``root`` reuses finished stages.
     """
     store = StageStore(spark, root)
-    data = StudyData(spark, order_lines_path, national_path, config)
+    data = StudyData(spark, order_lines_path, national_path, config, fmt)
     store.table("rejected_lines", lambda: data.rejects)
+    data.__dict__["profile"] = store.table("profile", lambda: cleaning.customer_profile(data.lines))
     store.table("cleaning_funnel", lambda: data.funnel.coalesce(1))
+    data.__dict__["clean"] = store.table("clean_lines", lambda: data.clean_plan)
     data.__dict__["cohort"] = store.table("cohort", lambda: data.cohort_plan)
     data.__dict__["history"] = store.table("cohort_history", lambda: data.history_plan)
     data.__dict__["calendar"] = store.table("calendar", lambda: data.calendar)
@@ -299,7 +402,6 @@ def next_purchase_study(
     def predictions() -> DataFrame:
         trained = model.TrainedModel.load(spark, model_path)
         test = seqs.join(split.where(F.col("split") == "test"), "customer_id", "left_semi")
-        return test.select("customer_id", "next_pur_day").join(trained.predict(test), "customer_id")
+        return trained.predict(test, "next_pur_day")
 
-    preds = store.table("test_predictions", predictions)
-    return store.table("band_report", lambda: evaluation.band_report(preds, config).coalesce(1))
+    return _write_reports(store.table("test_predictions", predictions), config, store.table)

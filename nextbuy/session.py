@@ -2,7 +2,7 @@
 
 On a cluster the session comes from the launcher; ``tune_session`` only sets
 the runtime options the jobs rely on (adaptive execution with skew-join
-splitting and partition coalescing). ``local_session`` is for runs on one
+splitting and partition coalescing, streaming state in RocksDB). ``local_session`` is for runs on one
 machine, such as tests and timing runs.
 """
 
@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state on disk: distinct orders of all time do not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.functions.columns import parse_order_time
+from nextbuy.functions.columns import parse_order_time, whole_number
+from nextbuy.sources.storage import read_csv_text
 
 # Raw export columns, in the export's own names.
 RAW_SCHEMA = T.StructType(
@@ -34,14 +35,17 @@ LINE_COLUMNS = ["customer_id", "store_id", "order_id", "date_order", "date_order
 def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw order lines with the declared schema; nothing is inferred.
 
-    Parquet is read with the schema directly. CSV is read as text with a
-    header and cast by column name, because a CSV schema binds by position.
+    Parquet is read with the schema directly. CSV is read by column name (see
+    ``read_csv_text``); whole numbers may be written ``5`` or ``5.0``, as
+    exports do for columns with gaps. Anything else in a number column stops the load.
     """
     if fmt == "parquet":
         return spark.read.schema(RAW_SCHEMA).parquet(path)
     if fmt == "csv":
-        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        return text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+        text = read_csv_text(spark, path)
+        return text.select(
+            [(F.col(f.name) if f.dataType == T.StringType() else whole_number(f.name)).alias(f.name) for f in RAW_SCHEMA.fields]
+        )
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -49,11 +53,12 @@ def _order_time(raw: DataFrame) -> Column:
     return parse_order_time(raw["date"])
 
 
-def canonical_lines(raw: DataFrame) -> DataFrame:
+def canonical_lines(raw: DataFrame, *keep: str) -> DataFrame:
     """Usable raw lines in canonical form; repeated rows are kept.
 
     qty is the absolute quantity (returns become positive), amount keeps the
-    revenue sign; null quantity or revenue stays null.
+    revenue sign; null quantity or revenue stays null. ``keep`` names further
+    columns to carry along.
     """
     t = _order_time(raw)
     return (
@@ -68,6 +73,7 @@ def canonical_lines(raw: DataFrame) -> DataFrame:
             F.to_date("date_order").alias("date_order_day"),
             F.abs("quantity").alias("qty"),
             F.col("rev").alias("amount"),
+            *keep,
         )
     )
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.functions.columns import parse_report_date
+from nextbuy.functions.columns import parse_report_date, whole_number
+from nextbuy.sources.storage import read_csv_text
 
 
 def read_daily_series(
@@ -24,17 +25,16 @@ def read_daily_series(
     repeated day would multiply every line it is joined to. The check is one
     aggregate over the series, which is one row per calendar day.
     """
-    reader = spark.read
     if fmt == "csv":
-        src = reader.option("header", True).csv(path)
+        src = read_csv_text(spark, path)
     elif fmt == "parquet":
-        src = reader.parquet(path)
+        src = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported format: {fmt}")
     typed = src.select(
         parse_report_date(F.col(date_col).cast("string")).alias("date_report"),
         F.col(date_col).cast("string").alias("_raw_day"),
-        *[F.col(m).cast("bigint").alias(m) for m in measures],
+        *[(whole_number(m) if fmt == "csv" else F.col(m).cast("bigint")).alias(m) for m in measures],
     )
     rows, parsed, distinct_days = typed.agg(
         F.count(F.lit(1)), F.count("date_report"), F.count_distinct("date_report")

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SCRATCH: set[str] = set()
 
@@ -82,6 +83,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header as text columns; an empty field is null.
+
+    Quoted text may hold commas, doubled quotes and line breaks. Because of the
+    line breaks a file is read by one task, so large tables should come in many files.
+    """
+    text = spark.read.options(header=True, multiLine=True, quote='"', escape='"').csv(path)
+    return text.select([F.nullif(text[f"`{c}`"], F.lit("")).alias(c) for c in text.columns])
+
+
 class StageStore:
     """Resumable stages under one root folder.
 

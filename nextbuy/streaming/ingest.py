@@ -13,11 +13,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.sources.order_lines import LINE_COLUMNS, RAW_SCHEMA, canonical_lines, rejected_lines
+from nextbuy.sources.order_lines import RAW_SCHEMA, canonical_lines, rejected_lines
 
 
 def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -33,16 +32,21 @@ def stream_order_lines(
     out: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
+    keep_file: bool = False,
 ) -> DataFrame:
     """Append canonical lines to ``out/order_lines`` and rejects to ``out/rejected_lines``.
 
+    With ``keep_file`` each line carries the path of the file it came in as ``source_file``.
+
     With ``until_caught_up`` the job processes every file present and
     stops; otherwise the queries keep running and are returned through the
     active streams. Returns the canonical line table as committed so far.
     """
     raw = _source(spark, source, max_files_per_trigger)
+    extra = ["source_file"] if keep_file else []
+    lines = canonical_lines(raw.withColumn("source_file", F.col("_metadata.file_path")), *extra)
     queries = []
-    for name, frame in (("order_lines", canonical_lines(raw)), ("rejected_lines", rejected_lines(raw))):
+    for name, frame in (("order_lines", lines), ("rejected_lines", rejected_lines(raw))):
         writer = (
             frame.writeStream.format("parquet")
             .option("path", f"{out}/{name}")
@@ -55,69 +59,17 @@ def stream_order_lines(
     if until_caught_up:
         for q in queries:
             q.awaitTermination()
-    return spark.read.schema(_line_schema(spark)).parquet(f"{out}/order_lines")
-
-
-def _line_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    return canonical_lines(empty).select(*LINE_COLUMNS).schema
-
-
-ACTIVITY_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double"
-_VERSION_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double, batch_id bigint"
-
-# A compacted snapshot is written after this many micro-batches, so a reader
-# merges at most this many small change files onto the last snapshot.
-COMPACT_EVERY = 20
+    return spark.read.schema(lines.schema).parquet(f"{out}/order_lines")
 
 
-def _commits(spark: SparkSession, out: str) -> list[tuple[int, str, str]]:
-    """Committed versions as (batch_id, kind, path), oldest first.
-
-    The commit log holds one small record per version (metadata, not
-    data). A batch replayed after a failure can commit twice with the same
-    rows; one of its records is kept.
-    """
-    try:
-        records = spark.read.parquet(f"{out}/activity/_commits").collect()
-    except AnalysisException:
-        return []
-    kept: dict[tuple[int, str], str] = {}
-    for r in records:
-        key = (r["batch_id"], r["kind"])
-        kept[key] = max(kept.get(key, r["path"]), r["path"])
-    return sorted((b, k, p) for (b, k), p in kept.items())
-
-
-def _latest_activity(spark: SparkSession, out: str) -> DataFrame | None:
-    """The last snapshot merged with the change files committed after it."""
-    commits = _commits(spark, out)
-    if not commits:
-        return None
-    snapshots = [(b, p) for b, k, p in commits if k == "snapshot"]
-    since = snapshots[-1][0] if snapshots else -1
-    paths = ([snapshots[-1][1]] if snapshots else []) + [p for b, k, p in commits if k == "delta" and b > since]
-    versions = spark.read.schema(_VERSION_SCHEMA).parquet(*paths)
-    if len(paths) == 1:
-        # One snapshot or one change file holds each customer once.
-        return versions.select("customer_id", "orders", "days", "rate")
-    # Counts are absolute, so each customer's newest version is the answer.
-    latest = versions.groupBy("customer_id").agg(
-        F.max_by(F.struct("orders", "days", "rate"), F.col("batch_id")).alias("v")
-    )
-    return latest.select("customer_id", "v.orders", "v.days", "v.rate")
+ACTIVITY_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double, batch_id bigint"
 
 
 def activity_table(spark: SparkSession, out: str) -> DataFrame:
-    """The per-customer activity table as of the last committed micro-batch."""
-    latest = _latest_activity(spark, out)
-    return latest if latest is not None else spark.createDataFrame([], ACTIVITY_SCHEMA)
-
-
-def _commit(spark: SparkSession, out: str, batch_id: int, kind: str, path: str) -> None:
-    spark.createDataFrame([(batch_id, kind, path)], "batch_id bigint, kind string, path string").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{out}/activity/_commits")
+    """Each customer's newest row. A batch replayed after a stop adds equal rows, which change nothing."""
+    newest = F.max_by(F.struct("orders", "days", "rate"), "batch_id").alias("newest")
+    rows = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out}/activity")
+    return rows.groupBy("customer_id").agg(newest).select("customer_id", "newest.*")
 
 
 def stream_customer_activity(
@@ -126,20 +78,14 @@ def stream_customer_activity(
     out: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep (customer_id, orders, days, rate) current as order-line files arrive.
 
     Distinct orders and distinct days are kept exact by de-duplicating
     (customer, kind, key) pairs in streaming state, spread over the state
     partitions by the whole pair, so one busy customer does not load one
-    partition. Per customer, the running counts are absolute. Each
-    micro-batch appends only the customers it touched, as a change file
-    tagged with its batch id, so its write grows with the batch and not with
-    the table. Every ``compact_every`` batches the newest version of every
-    customer is written as a snapshot. A file becomes visible only when its
-    commit record is written; readers merge the last snapshot with the
-    change files after it.
+    partition. Each micro-batch appends the counts so far of the customers
+    it touched, with its batch id; ``activity_table`` reads the newest.
     """
     lines = canonical_lines(_source(spark, source, max_files_per_trigger))
     keys = lines.select("customer_id", F.lit("o").alias("kind"), F.col("order_id").alias("key")).unionByName(
@@ -154,28 +100,17 @@ def stream_customer_activity(
         )
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = batch.select(
-            "customer_id",
-            "orders",
-            "days",
-            (F.col("orders") / F.col("days")).cast("double").alias("rate"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        path = f"{out}/activity/delta-{batch_id:012d}-{uuid.uuid4().hex}"
-        changed.write.mode("errorifexists").parquet(path)
-        _commit(session, out, batch_id, "delta", path)
-        if (batch_id + 1) % compact_every == 0:
-            snapshot = _latest_activity(session, out).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            snap_path = f"{out}/activity/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
-            snapshot.write.mode("errorifexists").parquet(snap_path)
-            _commit(session, out, batch_id, "snapshot", snap_path)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rate = (F.col("orders") / F.col("days")).alias("rate")
+        rows = batch.select("customer_id", "orders", "days", rate, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        rows.write.mode("append").parquet(f"{out}/activity")
 
+    # The table exists even if no file has arrived yet.
+    spark.createDataFrame([], ACTIVITY_SCHEMA).write.mode("ignore").parquet(f"{out}/activity")
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoints/activity")
-        .foreachBatch(upsert)
+        .foreachBatch(append)
         .queryName(f"activity_{uuid.uuid4().hex[:8]}")
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer

@@ -1,9 +1,11 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.config import StudyConfig
 from nextbuy.operators import model
+from nextbuy.operators.evaluation import regression_metrics
 
 
 def test_split_sizes_and_stability(spark):
@@ -62,9 +64,24 @@ def test_predict_rejects_other_sequence_lengths(spark):
     seqs = _planted(spark, 100)
     trained = model.fit_regressor(seqs, StudyConfig(max_iter=2))
     longer = seqs.withColumn("sequence", F.concat("sequence", "sequence"))
-    try:
-        trained.predict(longer)
-    except ValueError as e:
-        assert "expects 1 steps" in str(e)
-    else:
-        raise AssertionError("a longer sequence was accepted")
+    with pytest.raises(Exception, match="expects 1 steps, a sequence has 2"):
+        trained.predict(longer).collect()
+
+
+def test_kept_trees_have_the_error_of_the_curve(spark):
+    seqs = _planted(spark, 1000)
+    trained = model.fit_regressor(seqs, StudyConfig(max_iter=12, step_size=0.3))
+    curve = model.learning_curve(trained, seqs, seqs).where("iteration = 4").first()
+    found = regression_metrics(trained.after(5).predict(seqs, "next_pur_day")).first()
+    assert math.isclose(found["mae"], curve["val_mae"]) and math.isclose(found["mse"], curve["val_mse"])
+    assert len(trained.after(5).model.trees) == 5 and len(trained.model.trees) == 12
+
+
+def test_external_model_scores_whole_sequences(spark):
+    seqs = _planted(spark, 50)
+
+    def make_predict_fn():
+        return lambda x: x.sum(axis=(1, 2))
+
+    found = model.predict_external(seqs, make_predict_fn, 1).join(seqs, "customer_id").collect()
+    assert len(found) == 50 and all(r["y_pred"] == r["next_pur_day"] for r in found)

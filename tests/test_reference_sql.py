@@ -58,6 +58,7 @@ CHECKED = {
     "confusion_matrix": evaluation_sql.CONFUSION_MATRIX,
     "regression_metrics": evaluation_sql.REGRESSION_METRICS,
     "ranked_predictions": evaluation_sql.RANKED_PREDICTIONS,
+    "outlet_return_report": evaluation_sql.OUTLET_RETURN_REPORT,
     "write_band_report": evaluation_sql.WRITE_BAND_REPORT,
 }
 

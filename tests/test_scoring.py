@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from nextbuy.operators import scoring
@@ -58,6 +59,16 @@ def test_cluster_summary_laws(spark):
     assert sum(r["cells"] for r in summary) == len(values)
 
 
+def test_quartiles_interpolate_between_members(spark):
+    # Two clusters; repeated values and a group larger than one partition's share.
+    low, high = [1, 2, 2, 2, 3, 7, 9], [1000, 1001, 1001, 1010]
+    panel = _panel(spark, low + high)
+    summary = scoring.cluster_summary(panel, scoring.fit_step_scorers(panel, {"revenue": 2})).orderBy("score").collect()
+    assert [(r["q25"], r["q50"], r["q75"]) for r in summary] == [
+        tuple(float(np.quantile(group, q)) for q in (0.25, 0.5, 0.75)) for group in (low, high)
+    ]
+
+
 def test_saved_scorers_score_identically(spark, scratch):
     panel = _panel(spark, [1, 2, 3, 100, 101, 102, 1000, 1001, 1002])
     scorers = scoring.fit_step_scorers(panel, {"revenue": 3})

@@ -4,8 +4,6 @@ import glob
 import os
 import shutil
 
-import pytest
-
 from helpers import rows_of
 
 from nextbuy.operators import cleaning
@@ -43,13 +41,17 @@ def test_stream_order_lines_survives_restarts(spark, data_root, scratch):
     assert final.count() + rejects == raw.count()
 
 
-@pytest.mark.parametrize("compact_every", [2, 20])
-def test_stream_activity_equals_batch_activity(spark, data_root, scratch, compact_every):
+def test_stream_activity_equals_batch_activity(spark, data_root, scratch):
     raw, files, src = _arrivals(spark, data_root, scratch)
     out = f"{scratch}/out"
     _land(files[:2], src)
-    ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1, compact_every=compact_every)
+    ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1)
+    # Take back the record that the last batch finished, as after a stop just before it: the batch runs again.
+    done = max((f for f in os.listdir(f"{out}/_checkpoints/activity/commits") if f.isdigit()), key=int)
+    for name in (done, f".{done}.crc"):
+        if os.path.exists(f"{out}/_checkpoints/activity/commits/{name}"):
+            os.remove(f"{out}/_checkpoints/activity/commits/{name}")
     _land(files[2:], src)
-    got = ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1, compact_every=compact_every)
+    got = ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1)
     expected = cleaning.customer_activity(canonical_lines(raw))
     assert rows_of(got.collect()) == rows_of(expected.collect())

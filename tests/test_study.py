@@ -5,8 +5,10 @@ import math
 from helpers import rows_of
 from pyspark.sql import functions as F
 
-from nextbuy.config import DEFAULT
+from nextbuy.config import DEFAULT, StudyConfig
 from nextbuy.plans import study
+from nextbuy.sources.order_lines import read_raw_order_lines
+from nextbuy.sources.series import read_daily_series
 from nextbuy.sources.storage import StageStore
 
 
@@ -34,7 +36,53 @@ def test_saved_state_scores_like_the_trained_model(spark, data_root, scratch):
     result = study.train_and_evaluate(seqs, f"{scratch}/model", DEFAULT)
     scored = study.score_with_saved_state(data, feats.state_path, result.model_path)
     assert scored.count() == data.cohort.count()
+    waiting = study.score_waiting_customers(data, feats.state_path, result.model_path)
+    assert waiting.count() == data.labels.count() and waiting.where("next_day IS NULL").count() > 0
+    assert waiting.where("y_pred IS NULL OR isnan(y_pred)").isEmpty()
+    assert waiting.select("customer_id", "y_pred").join(data.cohort, "customer_id", "left_semi").exceptAll(scored).isEmpty()
+    forecast = study.forecast_next_purchases(data, feats.state_path, result.model_path)
+    assert forecast.where("y_pred IS NULL OR due_day IS NULL").isEmpty()
+    assert forecast.count() == data.clean.where("date_order_day > '2019-05-01'").select("customer_id").distinct().count()
     test_preds = {r["customer_id"]: r["y_pred"] for r in result.predictions.collect()}
     for r in scored.collect():
         if r["customer_id"] in test_preds:
             assert r["y_pred"] == test_preds[r["customer_id"]]
+
+
+def test_study_goes_on_after_a_stop_behind_any_stage(spark, data_root, scratch, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    config = StudyConfig(max_iter=3)
+    args = (spark, f"{tables}/order_lines.parquet", f"{tables}/national_cases.parquet")
+    expected = rows_of(study.next_purchase_study(*args, f"{scratch}/whole", config).collect())
+    mark, stages = StageStore.mark, []
+
+    def mark_and_stop(self, name, path):
+        mark(self, name, path)
+        stages.append(name)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StageStore, "mark", mark_and_stop)
+    while True:
+        try:
+            found = study.next_purchase_study(*args, f"{scratch}/stopped", config)
+            break
+        except KeyboardInterrupt:
+            continue
+    assert rows_of(found.collect()) == expected
+    assert len(stages) == len(set(stages)) == 16
+    assert {"profile", "clean_lines", "confusion_matrix"} < set(stages)
+
+
+def test_csv_lines_and_series_equal_the_tables(spark, scratch):
+    # Made-up lines with commas, quotes and a line break in the outlet text.
+    with open(f"{scratch}/lines.csv", "w", newline="") as f:
+        f.write('date,partner_id,order_id,seito_outlet_id,rev,quantity\n')
+        f.write('2019-06-01 10:00:00,5.0,7," hcm-1, ""x""\nnote ",10,-2.0\n2019-06-02 10:00:00,6.0,8,"",,\n')
+    with open(f"{scratch}/cases.csv", "w") as f:
+        f.write("confirmed,date_report\n3.0,2/7/2020\n")
+    rows = read_raw_order_lines(spark, f"{scratch}/lines.csv", "csv").orderBy("order_id").collect()
+    assert [tuple(r) for r in rows] == [
+        (5, ' hcm-1, "x"\nnote ', 7, "2019-06-01 10:00:00", -2, 10),
+        (6, None, 8, "2019-06-02 10:00:00", None, None),
+    ]
+    assert read_daily_series(spark, f"{scratch}/cases.csv", ["confirmed"], fmt="csv").first()["confirmed"] == 3
