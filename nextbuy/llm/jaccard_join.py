@@ -90,7 +90,7 @@ def runs_for(recall: float, depth: int) -> int:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in small_batches(whole, "text", 2 << 20):
+        for batch in small_batches(whole, "text"):
             shingles, counts = shingle_sets(batch.column("text"))
             filled = np.flatnonzero(counts)
             if len(filled) == 0:
@@ -135,6 +135,11 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None
         yield current, pa.Table.from_batches(held), True
 
 
+def _least(linked: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per row, the smallest value among the columns it is linked to; row by row, as large groups would need much memory."""
+    return np.array([np.min(values, where=row, initial=np.iinfo(np.int64).max) for row in linked], np.int64)
+
+
 def _by_brute_force(ids: np.ndarray, signature: np.ndarray, least: float) -> np.ndarray:
     """For each text of a small bucket, the smallest id among all that estimates connect it with."""
     alike = np.zeros((len(ids), len(ids)), np.uint8)
@@ -142,7 +147,7 @@ def _by_brute_force(ids: np.ndarray, signature: np.ndarray, least: float) -> np.
         alike += column[:, None] == column[None, :]
     linked, label = alike >= least, ids
     while True:
-        lower = np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1)
+        lower = _least(linked, label)
         if (lower == label).all():
             return label
         label = lower
@@ -257,29 +262,31 @@ def _proposed_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
 def _exact_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Per text and piece: how many documents it is linked to, and links that connect what is linked."""
     for _, table, _ in _groups(batches, "place"):
-        table = table.combine_chunks()
         ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
         sides = table.column("side").to_numpy()
-        shingles, counts = shingle_sets(table.column("text").chunk(0))
+        sets = [shingle_sets(part.column("text")) for batch in table.to_batches() for part in small_batches(batch, "text")]
+        shingles, counts = (np.concatenate(x) for x in zip(*sets))
         owner = np.repeat(np.arange(len(ids)), counts)
         _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
         column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
         owner, column = owner[column >= 0], column[column >= 0]
         common = np.zeros((len(ids), len(ids)), np.float32)
-        for low in range(0, int(column.max(initial=-1)) + 1, 4096):
-            part = (column >= low) & (column < low + 4096)
-            has = np.zeros((len(ids), 4096), np.float32)
+        for low in range(0, int(column.max(initial=-1)) + 1, 1024):
+            part = (column >= low) & (column < low + 1024)
+            has = np.zeros((len(ids), 1024), np.float32)
             has[owner[part], column[part] - low] = 1
             common += has @ has.T
-        linked = common >= threshold * (counts[:, None] + counts[None, :] - common) - 1e-3
+        linked = np.empty(common.shape, bool)
+        for row, shared in enumerate(common):
+            linked[row] = shared >= threshold * (counts[row] + counts - shared) - 1e-3
         np.fill_diagonal(linked, False)
         if sides.any():  # two different pieces: only links across
             linked &= sides[:, None] != sides[None, :]
-        smallest = np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
+        smallest = _least(linked, ids)
         # A text and the smallest one it is linked to, then what that leaves apart, by spreading labels.
         label = np.minimum(ids, smallest)
         while True:
-            lower = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
+            lower = np.minimum(label, _least(linked, label))
             if (lower == label).all():
                 break
             label = lower

@@ -40,8 +40,8 @@ class SegmentMemo(dict):
         return [b"".join(ids) for ids in found]
 
 
-def small_batches(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterable[pa.RecordBatch]:
-    """Slices of ``batch`` with a few megabytes of text each, or a single longer text."""
+def small_batches(batch: pa.RecordBatch, text: str, most_bytes: int = 1 << 20) -> Iterable[pa.RecordBatch]:
+    """Slices of ``batch`` with about a megabyte of text each, or a single longer text."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     turn = lengths.astype(np.int64).cumsum() // most_bytes
     starts = np.flatnonzero(np.diff(turn, prepend=-1))
