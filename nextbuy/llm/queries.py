@@ -58,7 +58,7 @@ URL_RULES = (
     url_rules.prefix_rule("example.org/en/1", "block"),
     url_rules.prefix_rule("com/fr/", "allow"),
     url_rules.prefix_rule("com/de/", "block"),
-    *(url_rules.label_rule(label, "block") for label in url_rules.SPAM_LABELS),
+    *url_rules.spam_rules(),
 )
 
 

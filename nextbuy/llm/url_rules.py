@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from nextbuy.sources.storage import cut
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Host labels of gambling, pill and advertising sites, which no page rule names.
-SPAM_LABELS = ("ads-track", "casino-win", "cheap-pills", "free-bets")
+#: Letters that mark gambling, pill and adult sites even within longer words of a host, as in ``bestcasinos``.
+SPAM_PARTS = ("casino", "gambling", "jackpot", "porn", "viagra")
+#: Words of such sites and of advertising, which other words may hold by chance (``spills``, ``roads``).
+SPAM_WORDS = ("adult", "ads", "adserver", "bets", "betting", "casino", "casinos", "gambling", "pills", "porn", "slots", "spam", "viagra", "xxx")
+#: Words that say so of a host only; in a path they are common on other sites too (``/track/`` of an album).
+SPAM_HOST_WORDS = ("bet", "track", "tracker", "tracking")
+#: Letters of a host that are looked up together.
+GRAM = 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -42,18 +48,38 @@ def label_rule(label: str, verdict: str) -> tuple[str | None, str, str, list[str
     return None, verdict, rf"^([^/]*\.)?{re.escape(label)}(\.[^/]*)?(/|$)", [label], 0
 
 
+def part_rule(part: str, verdict: str) -> tuple[str | None, str, str, list[str], int]:
+    """A rule without a name for hosts with the given letters (GRAM at least) anywhere. Any named rule goes before it."""
+    return None, verdict, rf"^[^/]*{re.escape(part)}", [part[k : k + GRAM] for k in range(len(part) - GRAM + 1)], 0
+
+
+def word_rule(word: str, verdict: str, in_path: bool = True) -> tuple[str | None, str, str, list[str], int]:
+    """A rule without a name for hosts with a word between other signs than letters, or paths with a part of just this word."""
+    path = rf"|/{word}([./]|$)" if in_path else ""
+    return None, verdict, rf"(?i)^[^/]*(?<![a-z]){word}(?![a-z]){path}", [word], 0
+
+
+def spam_rules() -> list[tuple]:
+    """Rules that block gambling, pill, adult and advertising pages by the words of their URLs."""
+    rules = [part_rule(part, "block") for part in SPAM_PARTS] + [word_rule(word, "block") for word in SPAM_WORDS]
+    return rules + [word_rule(word, "block", in_path=False) for word in SPAM_HOST_WORDS]
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per row of ``pages``: its id, host, path, ``rule`` and ``verdict``.
 
     ``rules`` has (rule, verdict, pattern, tokens, priority); tokens are whole host
-    labels or path parts without which the pattern can't match. Of the rules that
+    labels or path parts, lower-case words of letters in them, or GRAM signs of the host
+    in a row, without which the pattern can't match. Of the rules that
     match, the one with the highest priority decides, then the smallest name. URLs
     that no rule matches are allowed, null and malformed ones too.
     """
     host, path = host_and_path(pages[url_col])
     read = pages.select(F.monotonically_increasing_id().alias("row"), pages[id_col].alias("id"), host.alias("host"), path.alias("path"))
     judged = cut(read, "urls")
-    tokens = F.array_distinct(F.split(F.concat("host", "path"), "[./]"))
+    words = F.split(F.translate(F.concat("host", "path"), UPPER, LOWER), "[^a-z]+")
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length("host") - GRAM + 1, F.lit(1))), lambda k: F.substring("host", k, GRAM))
+    tokens = F.array_distinct(F.concat(F.split(F.concat("host", "path"), "[./]"), words, grams))
     seen = judged.select("row", "host", "path", F.explode(tokens).alias("token")).where("token <> ''")
 
     needed = rules.withColumn("number", F.monotonically_increasing_id()).select("*", F.explode("tokens").alias("token"))
@@ -76,5 +102,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple]) -> DataFrame:
-    """Rules made by ``prefix_rule`` and ``label_rule`` as a table."""
+    """Rules made by ``prefix_rule``, ``spam_rules`` and the like as a table."""
     return spark.createDataFrame(list(rules), "rule string, verdict string, pattern string, tokens array<string>, priority int")

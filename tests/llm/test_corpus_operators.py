@@ -166,6 +166,15 @@ def test_url_rules_longest_match_wins(spark):
     assert found[0][1:3] == ("a.example.org", "/es/x") and found[6][1:3] == found[7][1:3] == ("", "")
 
 
+def test_spam_words_block_unknown_hosts(spark):
+    # All hosts are made up for the test.
+    spam = ["http://www.adult-chat.test/", "http://BestCasinos24.test/a", "http://bet365x.test", "http://pills4u.test/", "http://my-spam.test/", "http://x.ads.test/b", "http://a.test/Casino/1", "http://track.a.test/"]
+    fine = ["http://alphabet.test/", "http://roads.test/downloads", "http://oil-spills.test/", "http://a.test/track/1", "http://a.test/how-to-stop-spam", "http://a.test"]
+    pages = spark.createDataFrame(list(enumerate(spam + fine)), "page_id bigint, url string")
+    found = url_rules.judge_urls(pages, url_rules.rule_table(spark, url_rules.spam_rules())).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["block"] * len(spam) + ["allow"] * len(fine)
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [x.tolist() for x in rng.standard_normal((3000, 16)) + 4 * rng.standard_normal((20, 16))[rng.integers(0, 20, 3000)]]
