@@ -28,6 +28,8 @@ from nextbuy.sources.storage import cut
 
 TOKENS = 64
 START_DEPTH = 2
+#: How often a bucket can be split again.
+MORE_SPLITS = 2
 #: Dissimilar texts that a bucket may hold before it is split again.
 MOST_LEADERS = 48
 #: Buckets up to this size are compared by brute force.
@@ -88,6 +90,19 @@ def runs_for(recall: float, depth: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
+def first_buckets(signature: np.ndarray, threshold: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and paths of the buckets that each run starts with.
+
+    There are enough runs for pairs whose buckets are all split as often as can be.
+    """
+    for run in range(runs_for(recall, START_DEPTH + MORE_SPLITS)):
+        rows, paths = np.arange(len(signature)), np.full(len(signature), run, np.uint64)
+        for _ in range(START_DEPTH):
+            chosen, paths = choose(paths, signature[rows], threshold)
+            rows = rows[chosen]
+        yield rows, paths
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in small_batches(whole, "text"):
@@ -177,7 +192,7 @@ def _compared(batches: Iterator[pa.RecordBatch], threshold: float, level: int) -
                 last = path
                 continue
         last = path
-        if level >= 2:
+        if level >= MORE_SPLITS:
             leader_ids = leader_ids or [ids[0]]
             links[0].append(ids)
             links[1].append(np.full(len(ids), leader_ids[0]))
@@ -227,17 +242,11 @@ def _link_rows(links: tuple[list, list], splits: tuple[list, list]) -> pa.Record
 
 def _proposed_links(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links (a, b) between texts that met in a bucket; they connect all texts within the threshold."""
-    runs = runs_for(recall, START_DEPTH)
-
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signature = _matrix(batch.column("signature"), np.uint32)
             ids = batch.column("id").to_numpy()
-            for run in range(runs):
-                rows, paths = np.arange(len(ids)), np.full(len(ids), run, np.uint64)
-                for _ in range(START_DEPTH):
-                    chosen, paths = choose(paths, signature[rows], threshold)
-                    rows = rows[chosen]
+            for rows, paths in first_buckets(signature, threshold, recall):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(paths.view(np.int64))], names=["id", "path"])
 
     buckets = cut(sets.select("id", "signature").mapInArrow(start, "id bigint, path bigint").distinct(), "buckets")

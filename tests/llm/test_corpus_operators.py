@@ -115,6 +115,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert jaccard_join.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_similar_texts_meet_in_buckets_split_again():
+    rng = np.random.default_rng(8)
+    one = rng.integers(0, 2**32, (4000, jaccard_join.TOKENS), np.uint32)
+    other = one.copy()
+    other[:, :12] += np.uint32(1)  # 52 of 64 min-hashes agree
+    met = np.zeros(len(one), bool)
+    for rows, paths in jaccard_join.first_buckets(np.concatenate([one, other]), 0.8, 0.999):
+        for _ in range(jaccard_join.MORE_SPLITS):
+            chosen, paths = jaccard_join.choose(paths, np.concatenate([one, other])[rows], 0.8)
+            rows = rows[chosen]
+        first = rows < len(one)
+        met[rows[first][np.isin(paths[first], paths[~first])]] = True
+    assert met.mean() > 0.996
+
+
 def test_mix_meets_targets_and_limits(spark, docs):
     rows = [(k, sentence(k, 1 + k % 50), ["a", "b", "c", None][min(k % 9, 3)]) for k in range(900)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
