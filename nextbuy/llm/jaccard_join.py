@@ -173,7 +173,9 @@ def _compared(batches: Iterator[pa.RecordBatch], threshold: float, level: int) -
 
     In a large bucket every text is compared with a few leaders; one that no leader covers becomes a
     leader. As Jaccard distances obey the triangle inequality, a text within the threshold of a covered
-    one is not far from the leader either, so linking all that are near a leader misses no pair. What
+    one is not far from the leader either, so linking all that are near a leader misses no pair. A bucket
+    that comes in pieces may need too many leaders only from a later piece on. The texts from there on are
+    split, and also linked to the leaders of the pieces before, which cover all of those pieces' texts. What
     still has too many leaders after two more splits agrees in so many tokens that it is one group.
     """
     room = 3 * math.sqrt(0.25 / TOKENS)
@@ -197,27 +199,27 @@ def _compared(batches: Iterator[pa.RecordBatch], threshold: float, level: int) -
             links[0].append(ids)
             links[1].append(np.full(len(ids), leader_ids[0]))
             continue
-        if not split:
-            open_rows, to = np.ones(len(ids), bool), np.full(len(ids), -1)
-            k, joined = 0, []
-            while k < len(leader_ids) or open_rows.any():
-                if k == len(leader_ids):
-                    if k == MOST_LEADERS:
-                        split = True
-                        break
-                    first = int(open_rows.argmax())
-                    leaders, leader_ids = np.concatenate([leaders, signature[first : first + 1]]), [*leader_ids, ids[first]]
-                    open_rows[first] = False
-                alike = (signature == leaders[k]).sum(axis=1)
-                joined += [(k, x) for x in np.unique(to[(alike >= near) & (to >= 0)])]
-                to[(alike >= near) & (to < 0)] = k
-                open_rows &= alike < covered
-                k += 1
-            if not split:
-                names = np.array(leader_ids)
-                pairs = np.array(joined, np.int64).reshape(-1, 2)
-                links[0].extend([ids[to >= 0], names[pairs[:, 0]]])
-                links[1].extend([names[to[to >= 0]], names[pairs[:, 1]]])
+        open_rows, to = np.ones(len(ids), bool), np.full(len(ids), -1)
+        k, joined, before = 0, [], len(leader_ids)
+        while k < len(leader_ids) or (open_rows.any() and not split):
+            if k == len(leader_ids):
+                if k == MOST_LEADERS:
+                    split = True
+                    leaders, leader_ids = leaders[:before], leader_ids[:before]
+                    break
+                first = int(open_rows.argmax())
+                leaders, leader_ids = np.concatenate([leaders, signature[first : first + 1]]), [*leader_ids, ids[first]]
+                open_rows[first] = False
+            alike = (signature == leaders[k]).sum(axis=1)
+            joined += [(k, x) for x in np.unique(to[(alike >= near) & (to >= 0)])]
+            to[(alike >= near) & (to < 0)] = k
+            open_rows &= alike < covered
+            k += 1
+        names = np.array(leader_ids, np.int64)
+        to[to >= len(names)] = -1
+        pairs = np.array([pair for pair in joined if pair[0] < len(names)], np.int64).reshape(-1, 2)
+        links[0].extend([ids[to >= 0], names[pairs[:, 0]]])
+        links[1].extend([names[to[to >= 0]], names[pairs[:, 1]]])
         if split:
             rows, paths = choose(np.full(len(ids), path).astype(np.int64).view(np.uint64), signature, threshold)
             splits[0].append(ids[rows])

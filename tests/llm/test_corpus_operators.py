@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,20 @@ def test_similar_texts_meet_in_buckets_split_again():
     assert met.mean() > 0.996
 
 
+def test_bucket_split_from_a_later_piece_on_keeps_links_to_earlier_pieces():
+    rng = np.random.default_rng(9)
+    alike, *others = rng.integers(0, 2**32, (101, jaccard_join.TOKENS), np.uint32)
+    parts = np.array([alike] * 5000), np.array([*others, alike] + others[:1] * 4000), np.array([alike])
+    batches, start = [], 0
+    for part in parts:
+        columns = [pa.array(np.zeros(len(part), np.int64)), pa.array(np.arange(start, start + len(part))), pa.array([x.tobytes() for x in part], pa.binary())]
+        batches.append(pa.RecordBatch.from_arrays(columns, names=["path", "id", "signature"]))
+        start += len(part)
+    rows = [r for batch in jaccard_join._compared(iter(batches), 0.8, 0) for r in batch.to_pylist()]
+    assert {r["a"] for r in rows if r["b"] == 0} == {*range(5000), 5100, start - 1}
+    assert {r["a"] for r in rows if r["path"] is not None} <= set(range(5000, start))
+
+
 def test_mix_meets_targets_and_limits(spark, docs):
     rows = [(k, sentence(k, 1 + k % 50), ["a", "b", "c", None][min(k % 9, 3)]) for k in range(900)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
