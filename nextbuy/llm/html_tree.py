@@ -11,7 +11,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 SILENT = frozenset("head title script style noscript template iframe object svg select option textarea button form".split())
 #: Elements that an opening tag of the same group closes, as their end tags may be left out.
-CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option", "optgroup"}}
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title script style noscript template".split())
 #: Words in tag names, classes, ids and roles, by what they say about an element.
 TOKENS = {
     "content": "article main content post entry story text body",
@@ -31,12 +33,13 @@ FEATURES = (
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "groups", "own", "links", "text", "count")
+    __slots__ = ("tag", "parent", "children", "groups", "own", "links", "text", "count", "silent")
 
     def __init__(self, tag: str, parent: Element | None, groups: frozenset[int] = frozenset()):
         self.tag, self.parent, self.groups, self.children = tag, parent, groups, []
         self.own = self.links = self.text = 0
         self.count = 1
+        self.silent = tag in SILENT or (parent is not None and parent.silent)
 
 
 class PageTree(HTMLParser):
@@ -46,7 +49,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = Element("page", None)
         self.elements, self.pieces = [self.at], []
-        self.block = self.silent = self.in_link = 0
+        self.block = self.in_link = 0
         self.feed(html)
         self.close()
         for element in reversed(self.elements):
@@ -61,13 +64,13 @@ class PageTree(HTMLParser):
             if tag in ("br", "hr"):
                 self.block += 1
             return
-        if tag in SILENT:
-            self.silent += 1
-        elif tag == "a":
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
+        if tag == "a":
             self.in_link += 1
         if tag not in INLINE:
             self.block += 1
-            if self.at.tag in CLOSED_BY.get(tag, ()):
+            while self.at.tag in CLOSED_BY.get(tag, ()):
                 self.at = self.at.parent
             names = " ".join([tag, *(v for k, v in attrs if v and k in ("class", "id", "role"))]).lower()
             groups = frozenset(GROUPS[word] for word in re.split("[^a-z]+", names) if word in GROUPS and tag != "body")
@@ -76,9 +79,7 @@ class PageTree(HTMLParser):
             self.elements.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
-        elif tag == "a":
+        if tag == "a":
             self.in_link = max(0, self.in_link - 1)
         if tag not in INLINE and tag not in VOID:
             self.block += 1
@@ -89,7 +90,9 @@ class PageTree(HTMLParser):
                 self.at = found.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
+        if not self.at.silent:
             size = len(data.strip())
             self.pieces.append((self.at, self.block, data))
             self.at.own += size

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.llm import (
-    exact_dedup, huffman, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules,
+    exact_dedup, html_tree, huffman, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules,
 )
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -224,6 +224,18 @@ def test_nearest_vectors_recall_and_odd_vectors(spark):
     assert [r["rank"] for r in few] == [1, 2, 3] and nearest_vectors.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_text_after_silent_elements_without_end_tags_is_read():
+    for page, text in {
+        "<head><title>t</title><body>a<p>b": "a b",
+        "<head><meta charset=x><title>t</title>a": "a",
+        "<head><script>s</script></head><p>a": "a",
+        "a<select><optgroup><option>x<option>y<optgroup><option>z</select>b": "a b",
+        "<div><form><p>x</form>a</div>b": "a b",
+    }.items():
+        tree = html_tree.PageTree(page)
+        assert tree.text(np.ones(len(tree.elements), bool)) == text
+
+
 def test_main_text_is_the_marked_article(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     odd = spark.createDataFrame([(-1, None, None), (-2, "u", "")], pages.schema)
