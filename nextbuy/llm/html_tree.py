@@ -14,6 +14,8 @@ SILENT = frozenset("head title script style noscript template iframe object svg
 CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option", "optgroup"}}
 #: What can stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("title script style noscript template".split())
+#: The whole page; text directly in it gets an element LOOSE of its own.
+WHOLE, LOOSE = frozenset(["page", "html", "body"]), "#text"
 #: Words in tag names, classes, ids and roles, by what they say about an element.
 TOKENS = {
     "content": "article main content post entry story text body",
@@ -93,10 +95,16 @@ class PageTree(HTMLParser):
         if self.at.tag == "head" and data.strip():
             self.at = self.at.parent
         if not self.at.silent:
-            size = len(data.strip())
-            self.pieces.append((self.at, self.block, data))
-            self.at.own += size
-            self.at.links += size * (self.in_link > 0)
+            size, at = len(data.strip()), self.at
+            if at.tag in WHOLE:
+                if size and not (at.children and at.children[-1].tag == LOOSE):
+                    at.children.append(Element(LOOSE, at))
+                    self.elements.append(at.children[-1])
+                if at.children and at.children[-1].tag == LOOSE:
+                    at = at.children[-1]
+            self.pieces.append((at, self.block, data))
+            at.own += size
+            at.links += size * (self.in_link > 0)
 
     def features(self) -> np.ndarray:
         """One row of FEATURES per element."""

@@ -3,7 +3,7 @@
 Pages that mark their article teach what content looks like. As most sites name
 things in their own way, each of them is also learned from in other layouts: the
 same blocks under other tags and class names, with comments, notices, side columns
-and forms around them. The trees then rate every element, and decoding picks the
+and forms around them, and as bare text without any blocks. The trees then rate every element, and decoding picks the
 most likely consistent choice for the whole page: content is one kind of region,
 and what is cut out of a region stays out with all that it contains.
 """
@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.html_tree import PageTree
+from nextbuy.llm.html_tree import LOOSE, PageTree
 from nextbuy.llm.segments import small_batches
 from nextbuy.sources.storage import scratch_dir
 
@@ -44,14 +44,29 @@ def _marked(tree: PageTree) -> np.ndarray:
     return np.array([inside[e] for e in tree.elements])
 
 
-def _in_layout(tree: PageTree, marked: np.ndarray, layout: tuple[str, ...], turn: int) -> tuple[str, str]:
-    """The page's own blocks in another layout, and the opening tag of its content."""
-    content, menu, header, footer, side, comments, notice = layout
+def _blocks(tree: PageTree, marked: np.ndarray) -> tuple[list[str], list[str]]:
+    """The page's text blocks in the marked elements, and all others."""
     blocks = {True: {}, False: {}}
     kind = dict(zip(tree.elements, marked.tolist()))
     for element, block, data in tree.pieces:
         blocks[kind[element]].setdefault(block, []).append(data)
     main, rest = ([entities.escape("".join(x)) for x in blocks[k].values() if "".join(x).strip()] for k in (True, False))
+    return main, rest
+
+
+def _bare(tree: PageTree, marked: np.ndarray, turn: int) -> str:
+    """Some of the page's main text with line breaks only, alone or between a menu and a footer."""
+    main, rest = _blocks(tree, marked)
+    text = "<br>".join(main[: 1 + turn // 4 % 8])
+    if turn % 2:
+        text = f'<nav><a href="/">{"</a> <a>".join(rest[:4])}</a></nav>{text}<footer>{"".join(rest[-1:])}</footer>'
+    return f"<html><body>{text}</body></html>" if turn % 4 > 1 else text
+
+
+def _in_layout(tree: PageTree, marked: np.ndarray, layout: tuple[str, ...], turn: int) -> tuple[str, str]:
+    """The page's own blocks in another layout, and the opening tag of its content."""
+    content, menu, header, footer, side, comments, notice = layout
+    main, rest = _blocks(tree, marked)
     wrap = lambda tag, inner: f"<{tag}>{inner}</{tag.split()[0]}>"
     lines = lambda parts, tag="p": "".join(wrap(tag, x) for x in parts)
     links = "".join(wrap("li", f'<a href="/">{x}</a>') for x in rest[:8])
@@ -82,6 +97,9 @@ def _examples(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
             wanted[e] = 1 if e in roots[3:4] else wanted[e.parent] and not e.groups
         features.append(again.features())
         labels.append(np.array([bool(wanted[e]) for e in again.elements]))
+        bare = PageTree(_bare(tree, marked, turn))
+        features.append(bare.features())
+        labels.append(np.array([e.tag == LOOSE for e in bare.elements]))
     return (np.concatenate(features), np.concatenate(labels)) if features else (np.zeros((0, 0)), np.zeros(0, bool))
 
 
@@ -140,7 +158,7 @@ def decode(tree: PageTree, margin: np.ndarray) -> np.ndarray:
     state = np.zeros(len(tree.elements), int)
     for k, e in enumerate(tree.elements):
         above = state[number[e.parent]] if e.parent else 0
-        # A page is never content as a whole.
+        # A page is never content as a whole; text directly in it has an element of its own.
         state[k] = above if k == 0 or above == 2 or best[k][above] >= best[k][above + 1] else above + 1
     return state == 1
 

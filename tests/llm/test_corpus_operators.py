@@ -243,3 +243,13 @@ def test_main_text_is_the_marked_article(spark, data_root):
         article = re.search("<article>(.*?)</article>", row["html"] or "", re.S)
         words = re.sub("<[^>]*>", "", re.sub("</?(p|h1|br)[^>]*>", " ", article[1])).split() if article else []
         assert row["text"] == " ".join(words) or "&" in article[1]
+
+
+def test_main_text_of_pages_without_blocks(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    plain, menu = sentence(4, 90), '<nav><a href="/">home</a> <a href="/a">news</a></nav>'
+    bare = [plain, plain.replace(" ", "<br>", 3), f"<b>{plain}</b> end", f"{menu}{plain}", f"<html><body>{plain}</body></html>"]
+    rows = spark.createDataFrame([(k, "u", page) for k, page in enumerate(bare)], "page_id bigint, url string, html string")
+    known = pages.select(F.lit(-1).cast("bigint").alias("page_id"), "url", "html")
+    found = main_text.extract_main_text(known.unionByName(rows)).where("page_id >= 0").orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [plain, plain, f"{plain} end", plain, plain]
