@@ -114,7 +114,7 @@ def reliable_patterns(mentions: DataFrame, turns: int = 3, least: float = 0.8, s
     """(pattern, kind) whose identifiers are reliably of that kind, by scoring the graph of patterns and values.
 
     ``mentions`` has (kind, value, pattern); kind -1 marks unknown formats. A pattern needs ``support``
-    different seeds, and a score of ``least`` after the last turn.
+    different seeds, and a score of ``least`` after the last turn. What a value owes to a pattern does not count for that pattern.
     """
     edges = cut(mentions.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "edges")
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"))
@@ -128,9 +128,10 @@ def reliable_patterns(mentions: DataFrame, turns: int = 3, least: float = 0.8, s
     unknown = edges.where("kind < 0").select("pattern", "value")
     for _ in range(turns):
         open_edges = unknown.join(scored, "pattern")
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))
-        values = open_edges.groupBy("value", "kind").agg((1 - doubt).alias("belief"))
-        gained = open_edges.join(values, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("belief").alias("gained"))
+        doubt = F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))
+        values = open_edges.groupBy("value", "kind").agg(F.sum(doubt).alias("doubt"))
+        belief = 1 - F.exp(F.least(F.col("doubt") - doubt, F.lit(0.0)))
+        gained = open_edges.join(values, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum(belief).alias("gained"))
         scored = cut(
             scored.join(gained, ["pattern", "kind"], "left").select(
                 "pattern", "kind", "seeds", "values",

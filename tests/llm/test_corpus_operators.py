@@ -185,6 +185,13 @@ def test_personal_data_formats_and_contexts(spark):
     assert by_id[98]["spans"] == by_id[99]["spans"] == "" and len(by_id) == 43
 
 
+def test_patterns_do_not_vouch_for_themselves(spark):
+    # All values are made up for the test. Two fifths of what follows "order no" are phone numbers.
+    rows = [(3 if k < 20 else -1, f"n{k}", "order no") for k in range(50)] + [(3 if k < 20 else -1, f"m{k}", "call me") for k in range(22)]
+    mentions = spark.createDataFrame(rows, "kind int, value string, pattern string")
+    assert [tuple(r) for r in personal_data.reliable_patterns(mentions).collect()] == [("call me", 3)]
+
+
 def test_url_rules_longest_match_wins(spark):
     urls = ["https://A.example.org/es/x", "http://example.org/en/17?q", "http://example.org", "http://x.com/fr/1", "http://notorg/", "http://free-bets.example.net/", None, "none"]
     rules = [url_rules.prefix_rule("org/", "allow"), url_rules.prefix_rule("example.org/es/", "block"), url_rules.prefix_rule("example.org/en/1", "block"), url_rules.label_rule("free-bets", "block")]
