@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import exact_dedup, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules
+from nextbuy.llm import (
+    exact_dedup, jaccard_join, lexical_search, main_text, mixing, nearest_vectors, personal_data, pieces, quality, rule_votes, token_store,
+    url_rules,
+)
 from nextbuy.sources.storage import scratch_dir
 
 
@@ -80,3 +83,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each of ``pages``, without menus, notices, adverts and comments."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def voted_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of ``documents`` stay when quality rules vote on each."""
+    return rule_votes.judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def best_benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten ``documents`` that match each ``benchmark`` item best."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
