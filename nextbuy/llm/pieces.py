@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.segments import SegmentMemo, small_batches
+from nextbuy.llm.segments import SegmentTable, small_batches
+from nextbuy.llm.text_bytes import TextBytes
 
 MARK = "▁"
 
@@ -44,9 +45,8 @@ class PieceEncoder:
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.pieces):
             raise ValueError("the vocabulary has pieces that span several words")
         # A line end that no longer piece contains separates segments too.
-        ends = "" if any("\n" in piece and len(piece) > 1 for piece in self.pieces) else "\n"
-        self.split = re.compile(f"{MARK}+[^{MARK}{ends}]*|[^{MARK}{ends}]+" + (ends and "|\n")).findall
-        self.memo = SegmentMemo(self.encode_segments)
+        self.lines_apart = not any("\n" in piece and len(piece) > 1 for piece in self.pieces)
+        self.table = SegmentTable(self.encode_segments)
 
     def merge(self, segment: str) -> list[int]:
         """Token ids of one segment by the agenda."""
@@ -81,10 +81,10 @@ class PieceEncoder:
                 ids.append(self.library.unk_id())
         return ids
 
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
+    def encode_segments(self, segments: list[bytes]) -> list[list[int]]:
         """The ids of new segments by the agenda; where the library differs, its answer holds."""
-        ids = [self.merge(segment) for segment in segments]
-        plain = [segment.replace(MARK, " ") for segment in segments]
+        plain = [segment.decode() for segment in segments]
+        ids = [self.merge(text.replace(" ", MARK)) for text in plain]
         # The library puts a word mark before its input, and a line end keeps what follows from joining it.
         inner = self.merge(f"{MARK}\n")
         given = [text[1:] if text[:1] == " " else f"\n{text}" for text in plain]
@@ -92,13 +92,25 @@ class PieceEncoder:
             theirs = theirs if text[:1] == " " else theirs[len(inner) :]
             if ids[k] != theirs and text != " ":
                 ids[k] = theirs
-        return [np.array(x, "<i4").tobytes() for x in ids]
+        return ids
 
     def encode(self, texts: list[str], end_id: bool = True) -> list[np.ndarray]:
         """The ids of whole texts, each closed by the end id if asked for."""
-        marked = [MARK + text.replace(" ", MARK) if text else "" for text in texts]
-        end = np.array([self.library.eos_id()] if end_id else [], "<i4").tobytes()
-        return [np.frombuffer(ids + end, "<i4") for ids in self.memo.join([self.split(text) for text in marked])]
+        # A word mark in a text counts as a space, and each text starts with one.
+        t = TextBytes(pa.array([" " + text.replace(MARK, " ") if text else "" for text in texts], pa.large_string()))
+        space, line_end = t.data == 32, t.data == 10
+        starts = space & ~np.concatenate([[False], space[:-1]])
+        starts[0] = True
+        closing = np.zeros(len(starts), bool)
+        closing[t.ends] = True
+        apart = line_end if self.lines_apart else closing
+        starts |= apart
+        starts[1:] |= apart[:-1]
+        starts = np.flatnonzero(starts)
+        ends = np.append(starts[1:], len(t.data))
+        inner = ~closing[starts]
+        end = [self.library.eos_id()] if end_id else []
+        return [np.append(ids, end).astype("<i4") for ids in self.table.texts(t, starts[inner], ends[inner])]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return [self.library.decode(x.tolist()) for x in ids]

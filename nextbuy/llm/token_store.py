@@ -14,64 +14,61 @@ Every document is an independent block. Reading some documents decodes only thos
 from __future__ import annotations
 
 import os
-import struct
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.llm.huffman import MAX_BITS, CodeBook, code_lengths
-from nextbuy.llm.segments import MEMO_SEGMENTS, SegmentMemo, small_batches
+from nextbuy.llm.segments import SegmentTable, small_batches
+from nextbuy.llm.text_bytes import TextBytes
 from nextbuy.sources.storage import drop_scratch, scratch_dir, write_table
 
-#: A word with the marks after it, which the tokenizer treats on their own. An apostrophe may belong to the word.
-WORD_AND_MARKS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]+)").fullmatch
-PLAIN_WORD = regex.compile("[a-z]+").fullmatch
-_MEMOS: dict[int, tuple[SegmentMemo, Callable[[list[str]], list[bytes]]]] = {}
+PLAIN_WORD = re.compile(b"[a-z]+").fullmatch
+_SPACE, _PLAIN, _MARK = 1, 2, 3
+_CLASS = np.zeros(256, np.uint8)
+_CLASS[[9, 10, 11, 12, 13, 32]] = _SPACE
+_CLASS[[b for b in range(33, 127) if not chr(b).isalnum()]] = _MARK
+_CLASS[[b for b in range(128) if chr(b).isalnum()]] = _PLAIN
+_TABLES: dict[int, tuple[SegmentTable, Callable[[list[str]], list[list[int]]]]] = {}
 
 
-def _memo(tokenizer: str) -> tuple[SegmentMemo, Callable[[list[str]], list[bytes]]]:
-    """The worker's memo for this tokenizer (the text of its JSON file), kept between tasks, and the plain encoder."""
-    if hash(tokenizer) not in _MEMOS:
+def _table(tokenizer: str) -> tuple[SegmentTable, Callable[[list[str]], list[list[int]]]]:
+    """The worker's table for this tokenizer (the text of its JSON file), kept between tasks, and the plain encoder."""
+    if hash(tokenizer) not in _TABLES:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_str(tokenizer)
+        merge = library.model.tokenize
 
-        normalize, split, merge = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str, library.model.tokenize
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-        def pack(*ids: int) -> bytes:
-            return struct.pack(f"<{len(ids)}I", *ids)
+        def encode_segments(segments: list[bytes]) -> list[list[int]]:
+            # Lower-case ASCII words need none of the steps before the merges.
+            others = iter(encode([s.decode() for s in segments if not PLAIN_WORD(s)]))
+            return [[token.id for token in merge(s.decode())] if PLAIN_WORD(s) else next(others) for s in segments]
 
-        class Parts(dict):
-            """Ids of words and marks, by the library's steps one by one, without the positions its whole encoder tracks."""
+        _TABLES[hash(tokenizer)] = SegmentTable(encode_segments), encode
+    return _TABLES[hash(tokenizer)]
 
-            def __missing__(self, part: str) -> bytes:
-                if len(self) > MEMO_SEGMENTS // 3:
-                    self.clear()
-                words = (part,) if PLAIN_WORD(part) else [word for word, _ in split(normalize(part))]
-                self[part] = ids = pack(*[token.id for word in words for token in merge(word)])
-                return ids
 
-        parts = Parts()
+def _segments(t: TextBytes) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches between white space, cut once more where marks follow an ASCII letter or digit.
 
-        def encode_segments(segments: list[bytes]) -> Iterator[bytes]:
-            for segment in segments:
-                text = segment.decode()
-                if match := WORD_AND_MARKS(text):
-                    word, marks = match.groups()
-                    yield parts[word] + parts[marks]
-                else:
-                    yield parts[text]
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [pack(*library.encode(text, add_special_tokens=False).ids) for text in texts]
-
-        _MEMOS[hash(tokenizer)] = SegmentMemo(encode_segments, 2 * MEMO_SEGMENTS // 3), encode
-    return _MEMOS[hash(tokenizer)]
+    The tokenizer always cuts there. After other letters it may not, since lower-casing or composing them can leave
+    a combining sign that belongs to the marks.
+    """
+    kind = _CLASS[t.data]
+    before = np.concatenate([[_SPACE], kind[:-1]])
+    inside = kind != _SPACE
+    starts = inside & ((before == _SPACE) | ((before == _PLAIN) & (kind == _MARK)))
+    after = np.concatenate([starts[1:] | ~inside[1:], [True]])
+    return np.flatnonzero(starts), np.flatnonzero(inside & after) + 1
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,18 +85,18 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, encode = _memo(tokenizer)
+        table, encode = _table(tokenizer)
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 texts = batch.column("text").to_pylist()
                 special = [k for k, text in enumerate(texts) if "<|" in text]
                 # Lower-casing ASCII letters first changes no id and leaves fewer distinct segments.
-                lower = [b"" if "<|" in text else text.encode().lower() for text in texts]
-                ids = memo.join([text.replace(b"\n", b" ").split(b" ") for text in lower])
+                t = TextBytes(pa.array([b"" if "<|" in text else text.encode().lower() for text in texts], pa.large_binary()))
+                ids = table.texts(t, *_segments(t))
                 for k, found in zip(special, encode([texts[k] for k in special])):
-                    ids[k] = found
+                    ids[k] = np.array(found, "<i4")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([x + end for x in ids], pa.binary())], names=["id", "ids"]
+                    [batch.column("id"), pa.array([x.tobytes() + end for x in ids], pa.binary())], names=["id", "ids"]
                 )
 
     read = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))

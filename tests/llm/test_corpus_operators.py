@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.llm import (
-    exact_dedup, html_tree, huffman, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, token_store, url_rules,
+    exact_dedup, html_tree, huffman, jaccard_join, main_text, mixing, nearest_vectors, personal_data, pieces, quality, segments, token_store, url_rules,
 )
+from nextbuy.llm.text_bytes import TextBytes
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, size int, row int, id string"
@@ -87,10 +88,40 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, docs, scratch):
     assert token_store.read_store(spark, f"{scratch}/none").count() == 0
 
 
+def odd_texts(n, extra=""):
+    """Short random texts of letters that change when lower-cased or composed, marks, digits and all sorts of white space."""
+    rng = np.random.default_rng(9)
+    characters = [*"abZ09 ,.'-\n\t", *"İıßéÉΣςσ\u0301\u0307\u0958\uac01中😀\xa0\u2003\x1c\x00ſK", *extra]
+    return ["".join(rng.choice(characters, rng.integers(0, 30))) for _ in range(n)]
+
+
+def test_any_text_gets_the_librarys_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["EVİ,", "İKİ.", "don't 'stuff we'll", "a" * 500 + " b", *odd_texts(20_000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["ids"] for r in token_store.tokenize(rows, file, end_id=1).collect()}
+    for k, expected in enumerate(Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(found[k], "<u4").tolist() == [*expected.ids, 1], texts[k]
+
+
+def test_a_full_segment_table_starts_anew():
+    lengths = lambda segments: [[len(s)] * (len(s) % 3) for s in segments]
+    table, words = segments.SegmentTable(lengths, most=50), [f"{'x' * (k % 40)}{k}" for k in range(300)] + ["y" * 999]
+    for turn in range(20):
+        rng = np.random.default_rng(turn)
+        texts = [" ".join(rng.choice(words, rng.integers(0, 12))) for _ in range(8)]
+        t = TextBytes(pa.array(texts))
+        found = [ids.tolist() for ids in table.texts(t, *t.words())]
+        assert found == [[i for w in text.split() for i in [len(w)] * (len(w) % 3)] for text in texts]
+
+
 def test_pieces_equal_the_library(docs):
     with open(pieces.default_model_file(), "rb") as file:
         own = pieces.PieceEncoder(file.read())
     texts = [text for _, text in plain(docs)] + ["  two  spaces ", "\n a", "▁", "<s> x</s>", "中文 😀", "\x00", "x" * 3000]
+    texts += odd_texts(20_000, "▁▁  the")
     expected = own.library.encode(texts, add_eos=True)
     assert [x.tolist() for x in own.encode(texts)] == expected
     # The agenda alone, without the library's check of new segments.
