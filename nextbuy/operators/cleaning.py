@@ -27,22 +27,39 @@ def daily_quantity(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_cells(lines: DataFrame) -> DataFrame:
+    """Lines summed up per (customer, order, day), which is all that the rules read of them."""
+    return lines.groupBy("customer_id", "order_id", "date_order_day").agg(
+        F.sum("qty").alias("qty_sum"),
+        F.max("qty").alias("max_line_qty"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Cells of several loads of lines as if they had come in one."""
+    return cells.groupBy("customer_id", "order_id", "date_order_day").agg(
+        F.sum("qty_sum").alias("qty_sum"), F.max("max_line_qty").alias("max_line_qty"), F.sum("n_lines").alias("n_lines")
+    )
+
+
 def customer_profile(lines: DataFrame) -> DataFrame:
     """Per customer: orders, days, rate, largest line, largest day, line count.
 
     ``lines`` are canonical lines; repeated rows each count toward sums but
     never toward the distinct counts. The lines are read once and reduced
-    map-side to (customer, order, day) cells. Each order is counted on its
-    first day (a window over one order's cells, i.e. over the days it
-    spans), so days and distinct orders come out of one roll-up, and a
-    customer holding a large share of the lines is already collapsed
-    before the customer-level shuffles.
+    map-side to (customer, order, day) cells, so a customer holding a large
+    share of the lines is already collapsed before the customer-level shuffles.
+    """
+    return profile_of_cells(order_cells(lines))
+
+
+def profile_of_cells(cells: DataFrame) -> DataFrame:
+    """``customer_profile`` from ``order_cells``.
+
+    Each order is counted on its first day (a window over one order's cells,
+    i.e. over the days it spans), so days and distinct orders come out of one roll-up.
     """
-    cells = lines.groupBy("customer_id", "order_id", "date_order_day").agg(
-        F.sum("qty").alias("qty_sum"),
-        F.max("qty").alias("max_line_qty"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
     first_day = F.row_number().over(Window.partitionBy("customer_id", "order_id").orderBy("date_order_day")) == 1
     return (
         cells.withColumn("new_order", first_day.cast("int"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT
-from nextbuy.operators import cadence, cleaning, evaluation, features, labels, leakage, model, profiling, scoring, steps
+from nextbuy.operators import cadence, cleaning, evaluation, features, labels, leakage, model, profiling, returns, scoring, steps
+from nextbuy.plans import customer_tables as by_customer
 from nextbuy.plans import study
 from nextbuy.sources.series import read_daily_series
 from nextbuy.sources.storage import fresh_dir, work_dir, write_table
@@ -152,6 +153,21 @@ def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.churned_customers(d.labels, d.profile)
 
 
+def return_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's chance to buy within 30, 60 and 90 days of the cutoff; the model is saved beside the table."""
+    d, out, config = _data(spark, tables_dir), _out(spark, "return_chances"), DEFAULT
+    data_end = d.profile.agg(F.max("last_day")).first()[0] or config.cutoff
+    fitted, facts = returns.fit_return_model(d.clean, config.history_start, config.cutoff, data_end, config.seed)
+    fitted.save(f"{out}/model")
+    return write_table(fitted.chances(facts), f"{out}/chances")
+
+
+def customer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines, history and step measures stored by customer, with an overview per customer taken from them."""
+    tables = by_customer.store_customer_tables(_data(spark, tables_dir), _out(spark, "customer_tables"))
+    return by_customer.customer_overview(tables, DEFAULT)
+
+
 def label_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers kept at each stage with whole-span versus history-only cleaning and cadence rules."""
     return leakage.label_leakage_check(_data(spark, tables_dir).lines, DEFAULT)

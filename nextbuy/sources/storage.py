@@ -43,6 +43,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_by_key(df: DataFrame, path: str, name: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` at a new path in ``buckets`` by ``key``, as table ``name`` of the session's catalog.
+
+    Tables with equally many buckets join and aggregate by the key without moving rows. Each bucket is one file.
+    """
+    rows = df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+    rows.option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder path under the shared folder that is deleted when the application ends.
 
