@@ -31,6 +31,7 @@ GROUPS = {word: k for k, words in enumerate(TOKENS.values()) for word in words.s
 FEATURES = (
     [f"own_{name}" for name in TOKENS] + [f"above_{name}" for name in TOKENS]
     + ["depth", "log_text", "text_share", "link_share", "text_per_element", "is_text_block", "siblings", "position", "siblings_alike"]
+    + ["parent_text_share", "parent_link_share", "parent_text_per_element"]
 )
 
 
@@ -110,7 +111,9 @@ class PageTree(HTMLParser):
         """One row of FEATURES per element."""
         total, above = max(self.elements[0].text, 1), {None: frozenset()}
         depth, place, rows = {None: -1}, {}, []
+        about = {None: (0.0, 0.0, 0.0)}
         for e in self.elements:
+            about[e] = e.text / total, e.links / max(e.text, 1), e.text / e.count
             above[e], depth[e] = above[e.parent] | e.groups, depth[e.parent] + 1
             for k, child in enumerate(e.children):
                 place[child] = k
@@ -119,8 +122,8 @@ class PageTree(HTMLParser):
             rows.append(
                 own + [k in above[e.parent] for k in range(len(TOKENS))]
                 + [
-                    depth[e], np.log1p(e.text), e.text / total, e.links / max(e.text, 1), e.text / e.count, e.own > 0,
-                    len(siblings), place.get(e, 0) / len(siblings), e.parent.count / len(siblings) if e.parent else 0,
+                    depth[e], np.log1p(e.text), *about[e], e.own > 0,
+                    len(siblings), place.get(e, 0) / len(siblings), e.parent.count / len(siblings) if e.parent else 0, *about[e.parent],
                 ]
             )
         return np.array(rows, float)

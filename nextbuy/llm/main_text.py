@@ -1,106 +1,101 @@
 """The main text of web pages, by boosted trees over the elements of each page.
 
-Pages that mark their article teach what content looks like. As most sites name
-things in their own way, each of them is also learned from in other layouts: the
-same blocks under other tags and class names, with comments, notices, side columns
-and forms around them, and as bare text without any blocks. The trees then rate every element, and decoding picks the
-most likely consistent choice for the whole page: content is one kind of region,
-and what is cut out of a region stays out with all that it contains.
+The trees learn from generated pages, whose main text is known: articles, with and
+without telling names, among menus, notices, side columns, comments and forms. Only the
+tags, names and amounts of text matter, so the words are invented, and a page's text
+never depends on what other pages there are. The trees rate every element of a page, and
+decoding picks the most likely consistent choice for the whole page: content is one kind
+of region, and what is cut out of a region stays out with all that it contains.
 """
 
 from __future__ import annotations
 
-import html as entities
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.llm.html_tree import LOOSE, PageTree
 from nextbuy.llm.segments import small_batches
 from nextbuy.sources.storage import scratch_dir
 
-#: Pages that the trees learn from.
-SAMPLE_PAGES = 400
-#: Layouts of a site: opening tags of the content, of its menu, and of other regions.
-LAYOUTS = (
-    ("article", "nav", "header", "footer", "aside", 'section class="comments"', 'div class="ad"'),
-    ('div class="content"', 'ul class="menu"', 'div class="site-header"', 'div class="footer"', 'div class="sidebar"', 'div id="comments"', 'div class="promo"'),
-    ("main", 'div class="navigation"', 'div id="masthead"', 'div id="legal"', 'div class="related"', 'ol class="comment-list"', 'div class="sponsored"'),
-    ('div id="post"', 'div id="links"', "header", "footer", 'div class="widget"', 'div class="replies"', 'div class="cookie-notice"'),
-    ('td class="story"', "nav", 'div class="banner"', 'div class="bottom"', 'div class="share"', 'div class="discussion"', 'div class="newsletter"'),
-)
-
-
-def _marked(tree: PageTree) -> np.ndarray:
-    """Which elements stand in an article that the page marks as such, but not in its other regions."""
-    inside: dict = {None: False}
-    for e in tree.elements:
-        inside[e] = (inside[e.parent] or e.tag in ("article", "main")) and e.tag not in ("nav", "aside", "footer", "form") and not e.groups - {0, 2}
-    return np.array([inside[e] for e in tree.elements])
-
-
-def _blocks(tree: PageTree, marked: np.ndarray) -> tuple[list[str], list[str]]:
-    """The page's text blocks in the marked elements, and all others."""
-    blocks = {True: {}, False: {}}
-    kind = dict(zip(tree.elements, marked.tolist()))
-    for element, block, data in tree.pieces:
-        blocks[kind[element]].setdefault(block, []).append(data)
-    main, rest = ([entities.escape("".join(x)) for x in blocks[k].values() if "".join(x).strip()] for k in (True, False))
-    return main, rest
-
-
-def _bare(tree: PageTree, marked: np.ndarray, turn: int) -> str:
-    """Some of the page's main text with line breaks only, alone or between a menu and a footer."""
-    main, rest = _blocks(tree, marked)
-    text = "<br>".join(main[: 1 + turn // 4 % 8])
-    if turn % 2:
-        text = f'<nav><a href="/">{"</a> <a>".join(rest[:4])}</a></nav>{text}<footer>{"".join(rest[-1:])}</footer>'
-    return f"<html><body>{text}</body></html>" if turn % 4 > 1 else text
-
-
-def _in_layout(tree: PageTree, marked: np.ndarray, layout: tuple[str, ...], turn: int) -> tuple[str, str]:
-    """The page's own blocks in another layout, and the opening tag of its content."""
-    content, menu, header, footer, side, comments, notice = layout
-    main, rest = _blocks(tree, marked)
-    wrap = lambda tag, inner: f"<{tag}>{inner}</{tag.split()[0]}>"
-    lines = lambda parts, tag="p": "".join(wrap(tag, x) for x in parts)
-    links = "".join(wrap("li", f'<a href="/">{x}</a>') for x in rest[:8])
-    remarks = wrap(comments, lines(main[turn % 2 :: 3][:4]))
-    inner = (wrap(notice, lines(rest[:1], "span")), wrap(side, lines(rest[-1:])), "")[turn % 3]
-    body = wrap(content, lines(main[:1], "h1") + lines(main[1:3]) + inner + lines(main[3:]) + (remarks if turn % 2 else ""))
-    around = [wrap(header, lines(rest[:1], "div")), wrap(menu, links), wrap(notice, lines(rest[-2:])), body]
-    around += [wrap(side, lines(main[-1:] + rest[:2])), "" if turn % 2 else remarks, wrap(footer, lines(rest[-1:]))]
-    return "<html><body>" + "".join(around) + "</body></html>", content
-
-
-def _examples(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of the elements of pages that mark an article, in their own and in other layouts."""
-    features, labels = [], []
-    for turn, page in enumerate(pages):
-        tree = PageTree(page)
-        marked = _marked(tree)
-        if not marked.any():
-            continue
+#: Generated pages that the trees learn from.
+TRAINING_PAGES = 900
+#: How sites name their regions. An empty name stands for a plain div or section.
+NAMES = {
+    "content": ("article", "main", 'div class="content"', 'div id="post"', 'td class="story"', 'div class="entry-text"', "", "", ""),
+    "header": ("header", 'div class="site-header"', 'div id="masthead"', 'div class="banner"', ""),
+    "menu": ("nav", 'ul class="menu"', 'div class="navigation"', 'div id="links"', ""),
+    "notice": ('div class="cookie-notice"', 'div class="newsletter"', 'div id="popup"', 'div class="consent"'),
+    "advert": ('div class="ad"', 'div class="promo"', 'div class="sponsored"', 'aside class="advertisement"'),
+    "side": ("aside", 'div class="sidebar"', 'div class="related"', 'div class="widget"', 'div class="share"'),
+    "comment": ('section class="comments"', 'div id="comments"', 'ol class="comment-list"', 'div class="replies"', 'div class="discussion"'),
+    "footer": ("footer", 'div class="footer"', 'div id="legal"', 'div class="bottom"', ""),
+}
+
+
+def _wrap(tag: str, inner: str) -> str:
+    return f"<{tag}>{inner}</{tag.split()[0]}>"
+
+
+def _generated_page(rng: np.random.Generator) -> tuple[str, int]:
+    """A page and the place of its content among the regions of its body; -1 for text without any region."""
+
+    def words(least: int, most: int) -> str:
+        count = int(np.exp(rng.uniform(np.log(least), np.log(most + 1))))
+        return " ".join("x" * size for size in rng.integers(1, 11, max(count, 1)))
+
+    def region(kind: str, inner: str) -> str:
+        return _wrap(rng.choice(NAMES[kind]) or rng.choice(["div", "section"]), inner)
+
+    links = lambda n: "".join(_wrap("li", f'<a href="/">{words(1, 4)}</a>') for _ in range(n))
+    paragraphs = lambda n, most: [_wrap("p", words(1, most)) for _ in range(n)]
+    main = paragraphs(int(rng.integers(1, 4) if rng.random() < 0.3 else rng.integers(2, 25)), 150)
+    if rng.random() < 0.15:
+        text = "<br>".join(words(1, 80) for _ in range(rng.integers(1, 8)))
+        if rng.random() < 0.5:
+            text = f"{_wrap('nav', links(4))}{text}{_wrap('footer', words(3, 15))}"
+        return (f"<html><body>{text}</body></html>" if rng.random() < 0.5 else text), -1
+    if rng.random() < 0.2:  # text with line breaks in place of paragraphs
+        main = ["<br>".join(words(1, 60) for _ in main)]
+    for kind in ("notice", "advert", "side", "comment"):
+        if rng.random() < 0.12:
+            main.insert(int(rng.integers(len(main) + 1)), region(kind, "".join(paragraphs(int(rng.integers(1, 4)), 25))))
+    if rng.random() < 0.2:
+        main.insert(len(main) // 2, _wrap("ul", "".join(_wrap("li", words(1, 20)) for _ in range(rng.integers(2, 6)))))
+    title = _wrap("h1", words(2, 14))
+    content = (_wrap("header", title) if rng.random() < 0.2 else title if rng.random() < 0.8 else "") + "".join(main)
+    # Most pages have some of each region around the content; advertisements and notices also as bare text.
+    short = lambda most: words(3, most) if rng.random() < 0.5 else "".join(paragraphs(int(rng.integers(1, 3)), most))
+    before = [region("header", short(8)), region("menu", links(int(rng.integers(3, 12)))), region("notice", short(25)), region("advert", short(25))]
+    after = [
+        region("advert", short(25)), region("side", short(20) + _wrap("ul", links(int(rng.integers(0, 8))))),
+        region("comment", "".join(paragraphs(int(rng.integers(1, 9)), 60))), region("footer", short(25)),
+    ]
+    before, after = ([part for part in parts if rng.random() < 0.6] for parts in (before, after))
+    body = [*before, region("content", content), *after]
+    return f"<html><head><title>{words(2, 9)}</title></head><body>{''.join(body)}</body></html>", len(before)
+
+
+def _examples(pages: int, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the elements of generated pages, and which of them are content."""
+    rng, features, labels = np.random.default_rng(seed), [], []
+    for _ in range(pages):
+        html, place = _generated_page(rng)
+        tree = PageTree(html)
+        regions = [e for e in tree.elements if e.parent and e.parent.tag == "body"]
+        wanted: dict = {None: False}
+        for e in tree.elements:
+            # Regions within the content with names of their own are cut out of it, but for its header.
+            inside = wanted[e.parent] and not e.groups - {0, 2}
+            wanted[e] = e.tag == LOOSE if place < 0 else e in regions[place : place + 1] or inside
         features.append(tree.features())
-        labels.append(marked)
-        other = LAYOUTS[turn % len(LAYOUTS)]
-        again = PageTree(_in_layout(tree, marked, other, turn // len(LAYOUTS))[0])
-        wanted: dict = {None: 0}
-        roots = [e for e in again.elements if e.parent and e.parent.tag == "body"]
-        for e in again.elements:
-            # The fourth region of every layout is its content; regions inside it with names of their own are not.
-            wanted[e] = 1 if e in roots[3:4] else wanted[e.parent] and not e.groups
-        features.append(again.features())
-        labels.append(np.array([bool(wanted[e]) for e in again.elements]))
-        bare = PageTree(_bare(tree, marked, turn))
-        features.append(bare.features())
-        labels.append(np.array([e.tag == LOOSE for e in bare.elements]))
-    return (np.concatenate(features), np.concatenate(labels)) if features else (np.zeros((0, 0)), np.zeros(0, bool))
+        labels.append(np.array([wanted[e] for e in tree.elements]))
+    return np.concatenate(features), np.concatenate(labels)
 
 
 class Trees:
@@ -124,17 +119,19 @@ class Trees:
         return 2 * out
 
 
-def fit_trees(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Trees | None:
-    """Trees fitted on about ``sample_pages`` pages; None if none of them marks an article."""
-    spark = pages.sparkSession
-    share = sample_pages / max(pages.count(), 1)
-    key = F.pmod(F.xxhash64(pages[html_col]), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    sample = pages.where(key & pages[html_col].isNotNull()).select(pages[html_col].alias("html")).limit(2 * sample_pages)
-    x, y = _examples(sorted(r["html"] for r in sample.collect()))
-    if len(np.unique(y)) < 2:
-        return None
+_FITTED: dict[int, Trees] = {}
+
+
+def fit_trees(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
+    """Trees fitted on so many generated pages. They are always the same and kept for later calls."""
+    if pages not in _FITTED:
+        _FITTED[pages] = _fit(spark, *_examples(pages))
+    return _FITTED[pages]
+
+
+def _fit(spark: SparkSession, x: np.ndarray, y: np.ndarray) -> Trees:
     rows = spark.createDataFrame(list(zip(x.tolist(), y.astype(float).tolist())), "x array<double>, label double")
-    model = GBTClassifier(featuresCol="features", maxIter=12, maxDepth=4, stepSize=0.3, seed=42).fit(
+    model = GBTClassifier(featuresCol="features", maxIter=25, maxDepth=5, stepSize=0.3, seed=42).fit(
         rows.repartition(2).select(array_to_vector("x").alias("features"), "label")
     )
     path = scratch_dir(spark, "trees")
@@ -167,9 +164,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     """One row per row of ``pages``: its id, the columns ``keep``, ``text`` and ``n_chars`` in code points.
 
     A null or empty page has an empty text, as has one without any content.
-    Character references are decoded. If no page marks an article to learn from, all text outside silent elements is returned.
+    Character references are decoded. Repeated rows have the same text, which doesn't depend on the other rows.
     """
-    trees = fit_trees(pages, html_col)
+    trees = fit_trees(pages.sparkSession)
     id_type = pages.schema[id_col].dataType.simpleString()
     kept = [F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)]
     kinds = "".join(f", kept_{k} {pages.schema[c].dataType.simpleString()}" for k, c in enumerate(keep))
@@ -179,11 +176,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
             for batch in small_batches(whole, "html"):
                 found = [PageTree(page or "") for page in batch.column("html").to_pylist()]
                 sizes = np.cumsum([len(tree.elements) for tree in found])
-                if trees is None:
-                    chosen = [np.ones(len(tree.elements), bool) for tree in found]
-                else:
-                    margins = np.split(trees.margin(np.concatenate([tree.features() for tree in found])), sizes[:-1])
-                    chosen = [decode(tree, margin) for tree, margin in zip(found, margins)]
+                margins = np.split(trees.margin(np.concatenate([tree.features() for tree in found])), sizes[:-1])
+                chosen = [decode(tree, margin) for tree, margin in zip(found, margins)]
                 texts = pa.array([tree.text(yes) for tree, yes in zip(found, chosen)], pa.string())
                 yield batch.drop_columns(["html"]).append_column("text", texts)
 

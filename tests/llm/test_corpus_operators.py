@@ -1,6 +1,7 @@
 """Corpus operators on small rows against brute force, exact round trips and held-out accuracy."""
 
 import hashlib
+import html
 import os
 import re
 
@@ -279,15 +280,31 @@ def test_main_text_is_the_marked_article(spark, data_root):
     odd = spark.createDataFrame([(-1, None, None), (-2, "u", "")], pages.schema)
     for row in main_text.extract_main_text(pages.unionByName(odd)).join(pages.select("page_id", "html"), "page_id", "left").collect():
         article = re.search("<article>(.*?)</article>", row["html"] or "", re.S)
-        words = re.sub("<[^>]*>", "", re.sub("</?(p|h1|br)[^>]*>", " ", article[1])).split() if article else []
-        assert row["text"] == " ".join(words) or "&" in article[1]
+        words = html.unescape(re.sub("<[^>]*>", "", re.sub("</?(p|h1|br)[^>]*>", " ", article[1]))).split() if article else []
+        assert row["text"] == " ".join(words) and row["n_chars"] == len(row["text"])
 
 
-def test_main_text_of_pages_without_blocks(spark, data_root):
-    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+def test_main_text_of_pages_without_blocks(spark):
     plain, menu = sentence(4, 90), '<nav><a href="/">home</a> <a href="/a">news</a></nav>'
     bare = [plain, plain.replace(" ", "<br>", 3), f"<b>{plain}</b> end", f"{menu}{plain}", f"<html><body>{plain}</body></html>"]
     rows = spark.createDataFrame([(k, "u", page) for k, page in enumerate(bare)], "page_id bigint, url string, html string")
-    known = pages.select(F.lit(-1).cast("bigint").alias("page_id"), "url", "html")
-    found = main_text.extract_main_text(known.unionByName(rows)).where("page_id >= 0").orderBy("page_id").collect()
+    found = main_text.extract_main_text(rows).orderBy("page_id").collect()
     assert [r["text"] for r in found] == [plain, plain, f"{plain} end", plain, plain]
+    assert main_text.extract_main_text(rows.limit(0)).count() == 0
+
+
+def test_main_text_without_telling_names(spark):
+    """No page of the table names its article, and none of its menu, side column or footer may come along."""
+    tags = ["<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</td></tr></table>", '<div class="col-8"><div>{}</div></div>']
+    around = (
+        '<html><body><div><ul><li><a href="/">Home</a></li><li><a href="/n">All news</a></li><li><a href="/c">Contact</a></li></ul></div>'
+        '{}<div class="sidebar"><p>Most read this week</p></div><footer>All rights reserved</footer></body></html>'
+    )
+    rows, expected = [], []
+    for k in range(40):
+        parts = [sentence(k, 6), *(sentence(100 * k + n, 15 + 9 * (n + k % 4)) for n in range(3 + k % 5))]
+        article = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{part}</p>" for part in parts[1:])
+        rows.append((k, "u", around.format(tags[k % 4].format(article))))
+        expected.append(" ".join(parts))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == expected
