@@ -1,16 +1,18 @@
 """Personal data in texts: known formats, and what stands in the same contexts.
 
-E-mail addresses, IP addresses, card and phone numbers are found by their format.
-These seeds induce lexical patterns (the words before them). Patterns and the
-identifiers they introduce form a graph that is scored in turns: a pattern is as
-reliable as its identifiers are, an identifier as its patterns. Patterns that end
-up reliable then mark identifiers of other formats.
+E-mail addresses, IP addresses, card and phone numbers are found by their format, as
+are access keys. These seeds induce lexical patterns (one to three words before or after
+them). Patterns and the identifiers they go with form a graph that is scored in turns: a
+pattern is as reliable as its identifiers are, an identifier as its patterns. Patterns
+that end up reliable then mark identifiers of other formats, however long.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from nextbuy.llm.segments import small_batches
 from nextbuy.sources.storage import cut
 
-KINDS = ("email", "ip", "card", "phone")
-#: Longest identifier of an unknown format, in characters.
-MOST_CHARS = 64
+#: Kinds with a format of their own, and access keys, which count as found.
+KINDS = ("email", "ip", "card", "phone", "key")
+KNOWN_KINDS = 4
+#: Words before and after an identifier that patterns are made of.
+CONTEXT_WORDS = 3
 
 # Each expression is written so that a failed start costs no rescan of a long run.
 _NAME = re.compile(r"[A-Za-z0-9._%+-]")
@@ -29,8 +33,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_KEY = re.compile(r"(?<![A-Za-z0-9_-])(?:(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}+|AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])")
 _SIGN = re.compile(r"[0-9@]")
-_BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\S*$")
+_SIGNED_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_WORD = re.compile(r"\S++")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,41 +76,57 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 def _unknown(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
     """Words with a digit or an at sign, without marks at their ends, that no known span touches."""
     taken = sorted((start, end) for _, start, end in spans)
-    k, match = 0, _SIGN.search(text)
-    while match:
-        at = match.start()
-        start = max(text.rfind(" ", 0, at), text.rfind("\n", 0, at), text.rfind("\t", 0, at)) + 1 if at else 0
-        ends = [x for x in (text.find(" ", at, at + 1000), text.find("\n", at, at + 1000)) if x >= 0]
-        end = min(ends, default=min(len(text), at + 1000))
+    k = 0
+    for match in _SIGNED_WORD.finditer(text):
+        start, end = match.span()
         while k < len(taken) and taken[k][1] <= start:
             k += 1
         if k == len(taken) or taken[k][0] >= end:
-            word = text[start:end]
+            word = match.group()
             left = len(word) - len(word.lstrip("\"'([{<=:#$%&*!|"))
             core = word[left:].rstrip("\"')]}>.,;:!?#$%&*|")
-            if 4 <= len(core) <= MOST_CHARS:
+            if len(core) >= 4:
                 yield start + left, start + left + len(core)
-        match = _SIGN.search(text, max(end, at + 1))
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _find_mentions(text: str | None) -> list[dict]:
+    """All known and unknown identifiers of a text with a digest of their value and of the patterns around them."""
+    if not text or not _SIGN.search(text):
+        return []
+    spans = known_spans(text)
+    # A key may hold digits that look like another kind; what has a format of its own comes first.
+    taken = sorted((start, end) for _, start, end in spans)
+    for match in _KEY.finditer(text):
+        k = bisect_left(taken, (match.end(),))
+        if not k or taken[k - 1][1] <= match.start():
+            spans.append((KNOWN_KINDS, *match.span()))
+    found = [*spans, *((-1, *span) for span in _unknown(text, spans))]
+    if not found:
+        return []
+    words = [match.span() for match in _WORD.finditer(text)]
+    starts = [start for start, _ in words]
+    mentions = []
+    for kind, start, end in found:
+        # The words that the identifier stands in are no part of its patterns.
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end)
+        patterns = []
+        for n in range(1, CONTEXT_WORDS + 1):
+            if first >= n:
+                patterns.append(_digest("before " + " ".join(text[a:b].lower() for a, b in words[first - n : first])))
+            if last + n <= len(words):
+                patterns.append(_digest("after " + " ".join(text[a:b].lower() for a, b in words[last : last + n])))
+        mentions.append({"kind": kind, "start": start, "end": end, "value": _digest(text[start:end]), "patterns": patterns})
+    return mentions
 
 
 def _mentions(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in small_batches(whole, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                if not text or not _SIGN.search(text):
-                    rows.append([])
-                    continue
-                spans = known_spans(text)
-                found = [*spans, *((-1, *span) for span in _unknown(text, spans))]
-                mentions = []
-                for kind, start, end in found:
-                    # Two whole words and the start of the identifier; far longer words are no pattern.
-                    before = _BEFORE.search(text[max(0, start - 100) : start])
-                    pattern = " ".join(before.groups()).lower() if before else None
-                    value = text[start : min(end, start + MOST_CHARS)]
-                    mentions.append({"kind": kind, "start": start, "end": end, "value": value, "pattern": pattern})
-                rows.append(mentions)
+            rows = [_find_mentions(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("id"), pa.array(rows, schema.field("mentions").type)], schema=schema
             )
@@ -146,27 +168,30 @@ def reliable_patterns(mentions: DataFrame, turns: int = 3, least: float = 0.8, s
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``known`` and ``found``, arrays of (kind, start, end).
 
-    ``known`` has what is in a known format, ``found`` what only its context gives
+    ``known`` has what is in a known format, ``found`` access keys and what only its context gives
     away. Kinds count from 0 as in KINDS; positions are code points, ends exclusive.
     A null or empty text has neither. Repeated rows are searched each.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    layout = f"row bigint, id {id_type}, mentions array<struct<kind:int,start:int,end:int,value:string,pattern:string>>"
+    layout = f"row bigint, id {id_type}, mentions array<struct<kind:int,start:int,end:int,value:bigint,patterns:array<bigint>>>"
     schema = to_arrow_schema(docs.sparkSession.createDataFrame([], layout).schema)
     read = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
     searched = cut(read.mapInArrow(lambda batches: _mentions(batches, schema), layout), "mentions")
-    mentions = searched.select("row", F.inline("mentions"))
+    mentions = searched.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns")).drop("patterns")
     patterns = reliable_patterns(mentions.select("kind", "value", "pattern"))
     new = (
         mentions.where("kind < 0").select("row", "start", "end", "pattern").join(patterns, "pattern")
+        # Patterns may disagree on an identifier; the first kind counts.
+        .groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found"))
     )
     span = lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
-    known = F.transform(F.filter("mentions", lambda m: m["kind"] >= 0), span)
-    return searched.select("row", "id", known.alias("known")).join(new, "row", "left").select(
-        F.col("id").alias(id_col), "known", F.coalesce("found", F.filter("known", lambda m: F.lit(False))).alias("found")
+    known = F.transform(F.filter("mentions", lambda m: m["kind"].between(0, KNOWN_KINDS - 1)), span)
+    keys = F.transform(F.filter("mentions", lambda m: m["kind"] == KNOWN_KINDS), span)
+    return searched.select("row", "id", known.alias("known"), keys.alias("keys")).join(new, "row", "left").select(
+        F.col("id").alias(id_col), "known", F.array_sort(F.concat("keys", F.coalesce("found", F.slice("keys", 1, 0)))).alias("found")
     )
 
 
@@ -177,7 +202,7 @@ def span_digests(found: DataFrame) -> DataFrame:
         ",", F.transform(spans, lambda m: F.concat_ws(":", F.element_at(names, m["kind"] + 1), m["start"], m["end"]))
     )
     kinds = F.col("known.kind")
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:KNOWN_KINDS])]
     return found.select(
         *[c for c in found.columns if c not in ("known", "found")], *counts,
         F.sha2(text(F.col("known")).cast("binary"), 256).alias("base_sha256"),

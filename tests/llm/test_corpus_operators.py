@@ -217,6 +217,43 @@ def test_personal_data_formats_and_contexts(spark):
     assert by_id[98]["spans"] == by_id[99]["spans"] == "" and len(by_id) == 43
 
 
+def test_known_spans_match_the_plain_expressions():
+    """All texts are made up for the test, from pieces that the formats are made of."""
+    rng, digits = np.random.default_rng(12), lambda span: re.sub("[^0-9]", "", span)
+    pieces_of = [*"0123456789", *"@.-+ ()%_é\n", "a.b", "4111 1111 1111 1111", "1.2.3", "+1 555", "255", "256", "x@y.z"]
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 16 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 8 <= len(digits(x)) <= 15),
+    }
+
+    def luhn(number):
+        total = sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(number)))
+        return total % 10 == 0
+
+    for _ in range(20_000):
+        text = "".join(rng.choice(pieces_of, rng.integers(0, 25)))
+        expected = [(k, *m.span()) for k, (rule, fits) in enumerate(rules.values()) for m in re.finditer(rule, text) if fits(m.group())]
+        assert personal_data.known_spans(text) == expected, text
+
+
+def test_contexts_reveal_identifiers_of_any_format(spark):
+    """Made-up keys and account names, far longer than usual, in contexts that others of a known format stand in."""
+    rng = np.random.default_rng(13)
+    key = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+    texts = [f'{sentence(k, 30)} secret token = "{key(40)}" {sentence(k + 90, 20)}' for k in range(12)]
+    texts += [f"{sentence(k, 9)} user{k}@mail.example.com wrote this {sentence(k + 50, 9)}" for k in range(12)]
+    long_key, name = "Z9-" + "q" * 5000, "@account_" + "n" * 80
+    texts += [f'{"w" * 3000} secret token = "{long_key}" end', f"{sentence(70, 9)} {name} wrote this", f"{sentence(71, 40)} order 12345 came"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.span_digests(personal_data.find_personal_data(rows)).collect()}
+    place = lambda k, value: f"{texts[k].index(value)}:{texts[k].index(value) + len(value)}"
+    assert found[24] == f"key:{place(24, long_key)}" and found[25] == f"email:{place(25, name)}" and found[26] == ""
+    assert all(found[k].startswith("key:") for k in range(12)) and all(found[k].startswith("email:") for k in range(12, 24))
+    assert personal_data.find_personal_data(rows.limit(0)).count() == 0
+
+
 def test_patterns_do_not_vouch_for_themselves(spark):
     # All values are made up for the test. Two fifths of what follows "order no" are phone numbers.
     rows = [(3 if k < 20 else -1, f"n{k}", "order no") for k in range(50)] + [(3 if k < 20 else -1, f"m{k}", "call me") for k in range(22)]
