@@ -6,26 +6,38 @@ is written as Parquet and read again as the documents of the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nextbuy.llm import exact_dedup, jaccard_join, mixing, pieces, quality
 from nextbuy.sources.storage import cut
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents stay that the quality classifier, learned from ``labels``, accepts."""
+    """Documents stay that the quality classifier, learned from ``labels``, accepts. Rows without an id stay."""
     scores = quality.score_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with identical texts stays. Rows that share an id and a text are not told apart."""
-    kept = exact_dedup.identical_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group with identical texts stays, the one with the largest id. Null texts count as empty."""
+
+    def row_key(text_digest: Column) -> Column:
+        return F.concat_ws(":", text_digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+
+    kept = exact_dedup.identical_texts(docs).where("kept")
+    keyed = docs.withColumn("_key", row_key(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    found = keyed.join(kept.select(row_key(F.col("text_sha256")).alias("_key")), "_key", "left_semi")
+    # Rows may share both id and text.
+    same = Window.partitionBy("_key").orderBy("_key")
+    return found.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group linked by near-identical texts stays, the one with the smallest id."""
+    """One document of each group linked by near-identical texts stays, the one with the smallest id.
+
+    Rows without an id stay.
+    """
     classes = jaccard_join.near_duplicates(docs)
     return docs.join(classes.where("class_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
