@@ -8,6 +8,8 @@ than the number of weeks in the data, however many lines a customer has.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,3 +63,40 @@ def flag_periodic(cadence: DataFrame, labelled: DataFrame, config: StudyConfig =
 def select_cohort(labelled: DataFrame, periodic: DataFrame) -> DataFrame:
     """Labelled customers that are not periodic buyers."""
     return labelled.join(periodic, "customer_id", "left_anti")
+
+
+def _strongest_period(days: np.ndarray, shortest: int, longest: int) -> tuple[int | None, float | None]:
+    """The lag at which purchase days repeat best, and the autocorrelation there."""
+    days = np.sort(days) - days.min()
+    span = int(days[-1]) + 1
+    # A day early or late is still in rhythm.
+    bought = np.zeros(span + 2)
+    for shift in range(3):
+        bought[days + shift] = 1
+    centred = bought[1:-1] - bought[1:-1].mean()
+    spread, lags = centred @ centred, range(shortest, min(longest, span // 2) + 1)
+    if not len(lags) or spread < 1e-9:
+        return None, None
+    strength = np.array([centred[:-lag] @ centred[lag:] for lag in lags]) / spread
+    return lags[int(np.argmax(strength >= strength.max() - 1e-9))], float(strength.max())
+
+
+def purchase_rhythm(
+    lines: DataFrame, cadence: DataFrame, least_weeks: int = DEFAULT.periodic_min_weeks, shortest: int = 7, longest: int = 45
+) -> DataFrame:
+    """(customer_id, days, period, strength) of customers with enough active weeks.
+
+    ``period`` is the whole number of days after which a customer's purchases repeat most strongly, allowing for a day
+    either way; it also shows alternating, monthly and slightly irregular rhythms. A customer has at most one
+    row per calendar day, so their days fit in one array.
+    """
+
+    @F.pandas_udf("period int, strength double")
+    def rhythm(days: pd.Series) -> pd.DataFrame:
+        found = [_strongest_period(np.asarray(d), shortest, longest) for d in days]
+        return pd.DataFrame(found, columns=["period", "strength"]).astype({"period": "Int32", "strength": "float64"})
+
+    regulars = cadence.where(F.col("active_weeks") >= least_weeks)
+    days = lines.groupBy("customer_id").agg(F.collect_set(F.unix_date("date_order_day")).alias("days"))
+    found = days.join(regulars, "customer_id", "left_semi").withColumn("rhythm", rhythm("days"))
+    return found.select("customer_id", F.size("days").cast("bigint").alias("days"), "rhythm.period", "rhythm.strength")

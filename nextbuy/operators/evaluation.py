@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,25 @@ def band_report(scored: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     )
 
 
+def hit_rate_ranges(report: DataFrame, seed: int = DEFAULT.seed, draws: int = 200_000) -> DataFrame:
+    """``band_report`` rows, and one with band 0 for all together, with the 95% range of each hit rate.
+
+    The range is what resampling the scored customers with replacement would give. How many customers of a band are drawn, and
+    how many of them are hits, depends on the counts in the report alone, so the draws are made from these few rows.
+    """
+    rows = sorted((r["next_pur_range"], r["hits"], r["support"]) for r in report.collect())
+    scored = sum(support for _, _, support in rows)
+    out = []
+    for range_, hits, support in [(0, sum(r[1] for r in rows), scored), *rows] if rows else []:
+        rng = np.random.default_rng([seed, range_])
+        drawn = rng.binomial(scored, support / scored, draws)
+        drawn = drawn[drawn > 0]
+        low, high = np.percentile(rng.binomial(drawn, hits / support) / drawn, [2.5, 97.5])
+        out.append((range_, hits, support, hits / support, float(low), float(high)))
+    schema = "next_pur_range int, hits bigint, support bigint, hit_rate double, low double, high double"
+    return report.sparkSession.createDataFrame(out, schema)
+
+
 def last_history_outlet(history: DataFrame) -> DataFrame:
     """The outlet code of each customer's latest history line.
 

@@ -8,7 +8,7 @@ came back and absent when they have no history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
@@ -89,3 +89,22 @@ def label_histogram(labelled: DataFrame, bin_width: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"))
         .select("bin_start", (F.col("bin_start") + bin_width - 1).cast("int").alias("bin_end"), "customers")
     )
+
+
+def monthly_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: customers of that first month, and how many of them bought again.
+
+    Lines are reduced to one row per customer and month before anything else.
+    """
+    months = lines.select("customer_id", F.trunc("date_order_day", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("first_month")
+    active = (
+        months.select("month", first)
+        .groupBy("first_month", F.months_between("month", "first_month").cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # Everyone is active in their first month.
+    customers = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("first_month"))
+    return active.withColumn("customers", customers).select(
+        "first_month", "months_later", "customers", "active", (F.col("active") / F.col("customers")).alias("share")
+    )

@@ -55,3 +55,11 @@ CADENCE_STATS = f"WITH {COHORT_CTE} SELECT * FROM cadence"
 FLAG_PERIODIC = f"WITH {COHORT_CTE} SELECT * FROM periodic"
 BUILD_COHORT = f"WITH {COHORT_CTE} SELECT * FROM cohort"
 COHORT_HISTORY = f"WITH {COHORT_CTE} SELECT * FROM cohort_history"
+
+MONTHLY_RETENTION = f"""WITH {COHORT_CTE},
+months AS (SELECT DISTINCT customer_id, date_trunc('month', date_order_day) AS month FROM lines),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM months GROUP BY ALL)
+SELECT CAST(first_month AS DATE) AS first_month, CAST(date_diff('month', first_month, month) AS INTEGER) AS months_later,
+       (SELECT count(*) FROM firsts x WHERE x.first_month = f.first_month) AS customers, count(*) AS active,
+       count(*) / (SELECT count(*) FROM firsts x WHERE x.first_month = f.first_month) AS share
+FROM months JOIN firsts f USING (customer_id) GROUP BY first_month, month"""

@@ -176,6 +176,7 @@ class TrainingRun:
     kept_iteration: int
     best_iteration: int
     model: TrainedModel
+    validation: DataFrame  # labelled sequences of customers that the trees were not fitted on
 
 
 def train_with_early_stopping(
@@ -194,7 +195,7 @@ def train_with_early_stopping(
     curve = learning_curve(full, fit_set, validation)
     vals = [r["val_mae"] for r in curve.orderBy("iteration").collect()]
     kept, best = early_stop(vals, config.min_delta, config.patience)
-    return TrainingRun(split, curve, kept, best, full.after(kept + 1))
+    return TrainingRun(split, curve, kept, best, full.after(kept + 1), validation)
 
 
 def predict_test(run: TrainingRun, seqs: DataFrame) -> DataFrame:

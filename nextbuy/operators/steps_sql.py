@@ -29,3 +29,10 @@ STEP_MEASURES = f"WITH {STEPS_CTE} SELECT customer_id, step, revenue, frequency,
 STEP_COVARIATES = f"""WITH {STEPS_CTE}
 SELECT p.customer_id, p.step, p.first_day, n.confirmed, n.active, n.recovered
 FROM panel p LEFT JOIN national n ON n.date_report = p.first_day"""
+
+CUSTOMER_OVERVIEW = f"""WITH {STEPS_CTE}
+SELECT c.customer_id, c.lines, coalesce(h.history_lines, 0) AS history_lines, coalesce(p.cells, 0) AS cells, p.revenue, l.next_pur_day
+FROM (SELECT customer_id, count(*) AS lines FROM clean GROUP BY ALL) c
+LEFT JOIN (SELECT customer_id, count(*) AS history_lines FROM split WHERE period = 'history' GROUP BY ALL) h USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS cells, CAST(sum(revenue) AS BIGINT) AS revenue FROM panel GROUP BY ALL) p USING (customer_id)
+LEFT JOIN labels l USING (customer_id)"""

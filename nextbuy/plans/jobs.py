@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT
-from nextbuy.operators import cadence, cleaning, evaluation, features, labels, leakage, model, profiling, returns, scoring, steps
+from nextbuy.operators import (
+    cadence, cleaning, evaluation, features, intervals, labels, leakage, model, profiling, refunds, returns, running, scoring, steps,
+)
 from nextbuy.plans import customer_tables as by_customer
 from nextbuy.plans import study
 from nextbuy.sources.series import read_daily_series
@@ -83,6 +85,22 @@ def enrich_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.enrich_daily(d.lines, d.national)
 
 
+def running_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts and median amount per day, from one stored summary per day."""
+    path = f"{_out(spark, 'running_profile')}/day_summaries"
+    return running.running_profile(write_table(running.day_summaries(_data(spark, tables_dir).lines), path))
+
+
+def refund_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refunded line with the purchase that it most likely undoes."""
+    return refunds.refund_sources(_data(spark, tables_dir).lines)
+
+
+def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By month of first purchase, the share of customers who buy again in each later month."""
+    return labels.monthly_retention(_data(spark, tables_dir).lines)
+
+
 # --- cleaning ------------------------------------------------------------------
 
 
@@ -193,6 +211,12 @@ def flag_periodic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _data(spark, tables_dir).periodic
 
 
+def purchase_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each regular customer's strongest buying rhythm in days."""
+    d = _data(spark, tables_dir)
+    return cadence.purchase_rhythm(d.clean, d.cadence)
+
+
 def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole labelling job; writes quarantine, funnel, cohort and cohort history."""
     return study.build_cohort(_data(spark, tables_dir), _out(spark, "build_cohort")).cohort
@@ -362,6 +386,11 @@ def band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.band_report(_data(spark, tables_dir).aligned, DEFAULT)
 
 
+def hit_rate_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The band report with error bars, and a row for all customers together."""
+    return evaluation.hit_rate_ranges(band_report(spark, tables_dir), DEFAULT.seed)
+
+
 def band_report_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Band report split by the outlet of each customer's last history purchase."""
     d = _data(spark, tables_dir)
@@ -436,6 +465,16 @@ def predict_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(model.predict_test(run, seqs), f"{out}/test_predictions")
 
 
+def prediction_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test predictions with ranges that hold the true wait nine times in ten; their widths are saved with the model."""
+    _, out, seqs = _sequences(spark, tables_dir, "prediction_ranges")
+    run = model.train_with_early_stopping(seqs, DEFAULT)
+    run.model.save(f"{out}/model")
+    widths = intervals.fit_range_widths(run.model.predict(run.validation, "next_pur_day"), DEFAULT)
+    widths = write_table(widths.coalesce(1), f"{out}/model/range_widths")
+    return write_table(intervals.with_ranges(model.predict_test(run, seqs), widths, DEFAULT), f"{out}/prediction_ranges")
+
+
 def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test predictions of the trained model next to those of its saved-and-reloaded copy."""
     _, out, seqs = _sequences(spark, tables_dir, "save_load_model")
@@ -473,6 +512,17 @@ def forecast_next_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score(spark, tables_dir, "forecast_next_purchases", study.forecast_next_purchases)
 
 
+def weekly_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet, its customers forecast to buy in the coming week, biggest spenders first."""
+
+    def contact(d: study.StudyData, state_path: str, model_path: str) -> DataFrame:
+        lines = d.clean.where(F.col("date_order_day") > F.lit(DEFAULT.history_start))
+        forecast = study.forecast_next_purchases(d, state_path, model_path)
+        return study.weekly_contact_lists(lines, forecast, f"{_out(spark, 'weekly_contact_list')}/outlets")
+
+    return _score(spark, tables_dir, "weekly_contact_list", contact)
+
+
 def case_count_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the case counts improve the prediction."""
     d, out = _with_features(spark, tables_dir, "case_count_effect")

@@ -15,10 +15,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
+from nextbuy.functions.columns import outlet_code
 from nextbuy.operators import cadence, cleaning, evaluation, features, labels, model, scoring, steps
 from nextbuy.sources.order_lines import canonical_lines, read_raw_order_lines, rejected_lines
 from nextbuy.sources.series import read_daily_series
@@ -245,6 +246,27 @@ def forecast_next_purchases(data: StudyData, state_path: str, model_path: str) -
     return _predict_saved(data, lines, customers, (trained, scorers, calendar), "last_day").select("*", due)
 
 
+def weekly_contact_lists(lines: DataFrame, forecast: DataFrame, out: str) -> DataFrame:
+    """Customers due in the week after the last line, as one list per outlet under ``out``, biggest spenders first.
+
+    A customer belongs to the outlet of their latest line that names one; those without any form a list of their own.
+    """
+    newest = F.max_by(F.struct("date_order", "code"), F.struct("date_order")).alias("newest")
+    coded = lines.select("customer_id", "date_order", outlet_code("store_id").alias("code")).where("code IS NOT NULL")
+    latest = coded.groupBy("customer_id", "date_order").agg(F.min("code").alias("code")).groupBy("customer_id").agg(newest)
+    spent = lines.groupBy("customer_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("spent"))
+    today = lines.agg(F.max("date_order_day")).scalar()
+    due = forecast.where(F.datediff("due_day", today).between(1, 7))
+    order = Window.partitionBy("outlet").orderBy(F.desc("spent"), "customer_id")
+    lists = (
+        due.join(latest, "customer_id", "left").join(spent, "customer_id")
+        .withColumn("outlet", F.col("newest.code"))
+        .select("outlet", F.row_number().over(order).alias("position"), "customer_id", "last_day", "due_day", "spent")
+    )
+    lists.write.mode("errorifexists").partitionBy("outlet").parquet(out)
+    return forecast.sparkSession.read.schema(lists.schema).parquet(out).select(lists.columns)
+
+
 SavedState = tuple[model.TrainedModel, DataFrame, DataFrame]
 
 

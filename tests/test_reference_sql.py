@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same, duck
 
-from nextbuy.operators import cleaning_sql, evaluation_sql, labels_sql, profiling_sql, steps_sql
+from nextbuy.operators import cleaning_sql, evaluation_sql, labels_sql, profiling_sql, refunds_sql, steps_sql
 from nextbuy.plans import jobs
 from nextbuy.sources import order_lines_sql
 
@@ -60,6 +60,9 @@ CHECKED = {
     "ranked_predictions": evaluation_sql.RANKED_PREDICTIONS,
     "outlet_return_report": evaluation_sql.OUTLET_RETURN_REPORT,
     "write_band_report": evaluation_sql.WRITE_BAND_REPORT,
+    "refund_sources": refunds_sql.REFUND_SOURCES,
+    "monthly_retention": labels_sql.MONTHLY_RETENTION,
+    "customer_tables": steps_sql.CUSTOMER_OVERVIEW,
 }
 
 ORDERED = {"preview_order_lines"}
