@@ -589,3 +589,8 @@ def stream_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.stream_customer_activity(
         spark, f"{tables_dir}/order_line[s].parquet", _out(spark, "stream_customer_activity")
     )
+
+
+def overdue_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who have waited longer than usual for their next purchase, from a stream of order-line files."""
+    return ingest.stream_overdue_customers(spark, f"{tables_dir}/order_line[s].parquet", _out(spark, "overdue_customers"))

@@ -67,8 +67,15 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{own}/table"
 
 
+def own_dir(base: str, name: str) -> str:
+    """A new folder path like ``fresh_dir``'s that ``drop_scratch`` may delete later in this process."""
+    path = fresh_dir(base, name)
+    _SCRATCH.add(path)
+    return path
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``scratch_dir`` made in this process, once nothing reads it any more."""
+    """Delete a folder that ``scratch_dir`` or ``own_dir`` named in this process, once nothing reads it any more."""
     if path not in _SCRATCH:
         raise ValueError(f"{path} is not a scratch folder of this process")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,10 +1,10 @@
 """Structured Streaming jobs over arriving order-line files.
 
-Both jobs read Parquet files as they land (oldest first), keep their
+All jobs read Parquet files as they land (oldest first), keep their
 progress in a checkpoint folder under ``out`` and can be stopped and
 restarted any number of times with the same ``out``: the file sinks commit
-each micro-batch exactly once, and the activity table holds absolute
-counts per customer, so replaying a batch after a failure changes nothing.
+each micro-batch exactly once, and the tables per customer hold absolute
+values, so replaying a batch after a failure changes nothing.
 Late rows (old dates arriving after newer ones) are ordinary rows here: no
 watermark drops them.
 """
@@ -12,11 +12,13 @@ watermark drops them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.sources.order_lines import RAW_SCHEMA, canonical_lines, rejected_lines
+from nextbuy.streaming.live_table import LiveTable
 
 
 def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -62,14 +64,22 @@ def stream_order_lines(
     return spark.read.schema(lines.schema).parquet(f"{out}/order_lines")
 
 
-ACTIVITY_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double, batch_id bigint"
+def _keep_current(
+    changed: DataFrame, out: str, name: str, apply: Callable[[DataFrame, int], None], until_caught_up: bool
+) -> None:
+    """Run ``apply`` on the changed rows of each micro-batch; progress is kept under ``out``."""
+    writer = (
+        changed.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+        .foreachBatch(apply)
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+    )
+    query = (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+    if until_caught_up:
+        query.awaitTermination()
 
 
-def activity_table(spark: SparkSession, out: str) -> DataFrame:
-    """Each customer's newest row. A batch replayed after a stop adds equal rows, which change nothing."""
-    newest = F.max_by(F.struct("orders", "days", "rate"), "batch_id").alias("newest")
-    rows = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out}/activity")
-    return rows.groupBy("customer_id").agg(newest).select("customer_id", "newest.*")
+ACTIVITY_SCHEMA = "customer_id bigint, orders bigint, days bigint, rate double"
 
 
 def stream_customer_activity(
@@ -84,8 +94,8 @@ def stream_customer_activity(
     Distinct orders and distinct days are kept exact by de-duplicating
     (customer, kind, key) pairs in streaming state, spread over the state
     partitions by the whole pair, so one busy customer does not load one
-    partition. Each micro-batch appends the counts so far of the customers
-    it touched, with its batch id; ``activity_table`` reads the newest.
+    partition. Each micro-batch puts the counts of the customers it touched
+    into a table with one row per customer.
     """
     lines = canonical_lines(_source(spark, source, max_files_per_trigger))
     keys = lines.select("customer_id", F.lit("o").alias("kind"), F.col("order_id").alias("key")).unionByName(
@@ -99,22 +109,53 @@ def stream_customer_activity(
             F.count_if(F.col("kind") == "d").cast("bigint").alias("days"),
         )
     )
+    table = LiveTable(spark, f"{out}/activity", ACTIVITY_SCHEMA)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rate = (F.col("orders") / F.col("days")).alias("rate")
-        rows = batch.select("customer_id", "orders", "days", rate, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        rows.write.mode("append").parquet(f"{out}/activity")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch.withColumn("rate", F.col("orders") / F.col("days")))
 
-    # The table exists even if no file has arrived yet.
-    spark.createDataFrame([], ACTIVITY_SCHEMA).write.mode("ignore").parquet(f"{out}/activity")
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/_checkpoints/activity")
-        .foreachBatch(append)
-        .queryName(f"activity_{uuid.uuid4().hex[:8]}")
+    _keep_current(counts, out, "activity", apply, until_caught_up)
+    return table.read()
+
+
+GAPS_SCHEMA = "customer_id bigint, first_day date, last_day date, days bigint"
+
+
+def overdue(gaps: DataFrame) -> DataFrame:
+    """(customer_id, last_day, usual_gap, days_waited) of customers who have waited longer than they usually do.
+
+    ``gaps`` has first_day, last_day and the number of purchase days of every customer. Waits end on the latest
+    day of them all, so customers also get on the list while others buy. One day of purchases makes no gap.
+    """
+    today = gaps.agg(F.max("last_day")).scalar()
+    usual = F.datediff("last_day", "first_day") / F.nullif(F.col("days") - 1, F.lit(0))
+    return gaps.select(
+        "customer_id", "last_day", usual.alias("usual_gap"), F.datediff(today, "last_day").alias("days_waited")
+    ).where("days_waited > usual_gap")
+
+
+def stream_overdue_customers(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    until_caught_up: bool = True,
+) -> DataFrame:
+    """Keep each customer's purchase rhythm current as order-line files arrive, and with it the list of ``overdue`` ones.
+
+    After every micro-batch the list is written to a new folder under ``out/overdue``, in the order of batches. Late lines count in full.
+    """
+    lines = canonical_lines(_source(spark, source, max_files_per_trigger))
+    days = lines.select("customer_id", F.col("date_order_day").alias("day")).dropDuplicates(["customer_id", "day"])
+    gaps = days.groupBy("customer_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days")
     )
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer
-    q = writer.start()
-    if until_caught_up:
-        q.awaitTermination()
-    return activity_table(spark, out)
+    table = LiveTable(spark, f"{out}/gaps", GAPS_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch)
+        # A batch that runs again after a stop writes the same list again.
+        overdue(table.read()).write.mode("append").parquet(f"{out}/overdue/batch={batch_id:08d}/{uuid.uuid4().hex}")
+
+    _keep_current(gaps, out, "overdue", apply, until_caught_up)
+    return overdue(table.read())

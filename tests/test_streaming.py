@@ -8,7 +8,7 @@ from helpers import rows_of
 
 from nextbuy.operators import cleaning
 from nextbuy.sources.order_lines import canonical_lines, read_raw_order_lines
-from nextbuy.streaming import ingest
+from nextbuy.streaming import ingest, live_table
 
 
 def _arrivals(spark, data_root, scratch, parts=3):
@@ -55,3 +55,36 @@ def test_stream_activity_equals_batch_activity(spark, data_root, scratch):
     got = ingest.stream_customer_activity(spark, src, out, max_files_per_trigger=1)
     expected = cleaning.customer_activity(canonical_lines(raw))
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_live_table_stays_small_and_keeps_the_newest_rows(spark, scratch):
+    table, expected = live_table.LiveTable(spark, f"{scratch}/live", "value string, id bigint", "id"), {}
+    for batch in range(8):
+        rows = {k: f"{batch}-{k}" for k in range(batch, 200, 1 + 7 * batch)}
+        expected |= rows
+        make = spark.createDataFrame([(k, v) for k, v in rows.items()], "id bigint, value string")
+        table.update(make)
+        table.update(make)
+        assert {r["id"]: r["value"] for r in table.read().collect()} == expected
+    assert len(os.listdir(f"{scratch}/live/parts")) < 12
+    again = live_table.LiveTable(spark, f"{scratch}/live", "value string, id bigint", "id")
+    again.update(table.read())
+    assert {r["id"]: r["value"] for r in again.read().collect()} == expected
+
+
+def test_overdue_list_after_restarts_equals_one_from_all_lines(spark, data_root, scratch):
+    raw, files, src = _arrivals(spark, data_root, scratch)
+    _land(files[:1], src)
+    ingest.stream_overdue_customers(spark, src, f"{scratch}/out")
+    _land(files[1:], src)
+    found = ingest.stream_overdue_customers(spark, src, f"{scratch}/out", max_files_per_trigger=1)
+    days = {}
+    for r in canonical_lines(raw).select("customer_id", "date_order_day").distinct().collect():
+        days.setdefault(r[0], []).append(r[1])
+    today, expected = max(max(d) for d in days.values()), {}
+    for customer, own in days.items():
+        gap, waited = (max(own) - min(own)).days / max(len(own) - 1, 1), (today - max(own)).days
+        if len(own) > 1 and waited > gap:
+            expected[customer] = (max(own), gap, waited)
+    assert {r["customer_id"]: tuple(r)[1:] for r in found.collect()} == expected and expected
+    assert len(os.listdir(f"{scratch}/out/overdue")) == 3
