@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT
 from nextbuy.operators import (
-    cadence, cleaning, evaluation, features, intervals, labels, leakage, model, profiling, refunds, returns, running, scoring, steps,
+    cadence, cleaning, evaluation, features, intervals, labels, leakage, model, profiling, recurrent, refunds, returns, running,
+    scoring, steps,
 )
 from nextbuy.plans import customer_tables as by_customer
 from nextbuy.plans import study
@@ -475,6 +476,18 @@ def prediction_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(intervals.with_ranges(model.predict_test(run, seqs), widths, DEFAULT), f"{out}/prediction_ranges")
 
 
+def recurrent_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-customer predictions of a recurrent network; the network and its error per pass are saved."""
+    _, out, seqs = _sequences(spark, tables_dir, "recurrent_predictions")
+    split = write_table(model.split_customers(seqs, DEFAULT.test_fraction, DEFAULT.seed), f"{out}/split")
+    part = {name: seqs.join(split.where(F.col("split") == name), "customer_id", "left_semi") for name in ("train", "test")}
+    fitted, curve = recurrent.train_recurrent(part["train"], DEFAULT)
+    fitted.save(spark, f"{out}/model")
+    write_table(curve.coalesce(1), f"{out}/learning_curve")
+    saved = recurrent.RecurrentModel.load(spark, f"{out}/model")
+    return write_table(saved.predict(part["test"], "next_pur_day"), f"{out}/test_predictions")
+
+
 def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test predictions of the trained model next to those of its saved-and-reloaded copy."""
     _, out, seqs = _sequences(spark, tables_dir, "save_load_model")
