@@ -117,8 +117,12 @@ def flag_rule(lines: DataFrame, rule: str, config: StudyConfig = DEFAULT) -> Dat
     return with_rule_flags(customer_profile(lines), config).where(F.col(rule)).select("customer_id")
 
 
+# The rules below read less than a whole profile, so they shuffle less when asked for alone.
+
+
 def flag_single_day(lines: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    return flag_rule(lines, "single_day", config)
+    days = lines.select("customer_id", "date_order_day").distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("days"))
+    return days.where(F.col("days") < config.min_days).select("customer_id")
 
 
 def flag_sustained_heavy(lines: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
@@ -130,11 +134,11 @@ def flag_high_order_rate(lines: DataFrame, config: StudyConfig = DEFAULT) -> Dat
 
 
 def flag_bulk_line(lines: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    return flag_rule(lines, "bulk_line", config)
+    return lines.where(F.col("qty") > config.max_line_qty).select("customer_id").distinct()
 
 
 def flag_bulk_day(lines: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    return flag_rule(lines, "bulk_day", config)
+    return daily_quantity(lines).where(F.col("qty_total") > config.max_day_qty).select("customer_id").distinct()
 
 
 def normal_customers(flagged_profile: DataFrame, rules: list[str] = RULES) -> DataFrame:
@@ -149,7 +153,7 @@ def clean_lines(
     """Every line of customers flagged by none of ``rules``; repeats kept.
 
     Each rule reads one customer's lines only, so rule order cannot change
-    the survivors. The line-level filter salts hot customers (see joins).
+    the survivors.
     """
     flagged = with_rule_flags(profile if profile is not None else customer_profile(lines), config)
     keep = normal_customers(flagged, rules)

@@ -3,7 +3,8 @@
 Each measure's values (one per sparse cell, all steps pooled, unscaled) are
 split into k value ranges by Lloyd's algorithm, and a cell's score is the
 rank (1..k) of the range holding its value. The algorithm runs as repeated
-aggregations over a (measure, value, count) table: each round assigns every
+aggregations over a (measure, value, count) table, from centres fitted on a
+small summary of the values: each round assigns every
 value to its nearest centre with a column expression and reduces to k rows
 per measure, so only the centres ever reach the driver. Sums are exact
 integers, so centres do not depend on partitioning.
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,23 +75,41 @@ def _assignment(centres: Mapping[str, list[float]]) -> Column:
 
 
 def _initial_centres(counts: DataFrame, ks: Mapping[str, int]) -> tuple[dict[str, list[float]], dict[str, int]]:
-    """Start centre i at the (2i + 1) / 2k quantile of the distinct values."""
-    aggs = []
-    for m, k in ks.items():
-        v = F.when(F.col("measure") == m, F.col("value"))
-        aggs.append(F.percentile_approx(v, [(2 * i + 1) / (2 * k) for i in range(k)], 100000).alias(f"q_{m}"))
-        aggs.append(F.count(v).alias(f"n_{m}"))
-    row = counts.agg(*aggs).first()
+    """Start centres per measure, fitted on a summary of the values, and how many clusters the values allow.
+
+    The summary has one row per half a percent of magnitude, a few thousand at most, so the driver fits it at once
+    and few rounds over the values are left.
+    """
+    size = (F.floor(F.log1p(F.abs("value")) * 200) * F.signum(F.col("value"))).alias("size")
+    rows = counts.groupBy("measure", size).agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.sum("cnt").alias("cells"),
+        (F.sum(F.col("value") * F.col("cnt").cast("double")) / F.sum("cnt")).alias("mean"),
+    )
+    found: dict[str, list] = {m: [] for m in ks}
+    for r in rows.collect():
+        found[r["measure"]].append((r["mean"], r["cells"], r["distinct"]))
     centres, kprime = {}, {}
     for m, k in ks.items():
-        n = row[f"n_{m}"]
-        if n == 0:
-            continue
-        kprime[m] = min(k, n)
-        centres[m] = sorted({float(x) for x in row[f"q_{m}"]})[: kprime[m]]
+        if found[m]:
+            means, cells, distinct = np.array(sorted(found[m]), float).T
+            kprime[m] = int(min(k, distinct.sum()))
+            centres[m] = _summary_centres(means, cells, kprime[m])
     return centres, kprime
 
 
+def _summary_centres(values: np.ndarray, weights: np.ndarray, k: int) -> list[float]:
+    """Lloyd's algorithm on sorted, weighted values, from their quantiles on; clusters that empty are left out."""
+    centres = np.unique(values[[len(values) * (2 * i + 1) // (2 * k) for i in range(k)]])
+    while True:
+        own = np.searchsorted((centres[1:] + centres[:-1]) / 2, values)
+        total = np.bincount(own, weights)
+        new = np.bincount(own, weights * values)[total > 0] / total[total > 0]
+        if len(new) == len(centres) and np.allclose(new, centres, rtol=1e-12):
+            return new.tolist()
+        centres = new
+
+
 def _round(counts: DataFrame, centres: Mapping[str, list[float]]) -> dict[str, list[tuple]]:
     stats = (
         counts.withColumn("score", _assignment(centres))

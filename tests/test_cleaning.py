@@ -4,6 +4,7 @@ from helpers import line, lines_df
 
 from nextbuy.config import DEFAULT
 from nextbuy.operators import cleaning
+from nextbuy.sources.order_lines import canonical_lines, read_raw_order_lines
 
 
 def _customer(cid, days, orders, first_order_qtys):
@@ -78,3 +79,14 @@ def test_repeated_rows_count_in_sums_not_in_distinct_counts(spark):
     assert (act["orders"], act["days"], act["rate"]) == (2, 2, 1.0)
     daily = {r["day"].isoformat(): r["qty_total"] for r in cleaning.daily_quantity(lines).collect()}
     assert daily == {"2019-06-01": 6, "2019-06-02": 0}
+
+
+def test_single_rules_agree_with_the_profile_and_shuffle_little(spark, data_root):
+    lines = canonical_lines(read_raw_order_lines(spark, f"{data_root}/sf0.01/order_lines.parquet"))
+    flagged = cleaning.with_rule_flags(cleaning.customer_profile(lines)).persist()
+    for rule, shuffles in (("single_day", 2), ("bulk_line", 1), ("bulk_day", 2)):
+        found = getattr(cleaning, f"flag_{rule}")(lines)
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= shuffles
+        expected = {r[0] for r in flagged.where(rule).select("customer_id").collect()}
+        assert {r[0] for r in found.collect()} == expected and expected
+    flagged.unpersist()

@@ -79,3 +79,13 @@ def test_saved_scorers_score_identically(spark, scratch):
     a = scoring.apply_scorers(panel, scorers).collect()
     b = scoring.apply_scorers(panel, back).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_few_rounds_are_left_after_the_summary(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.lognormal(10, 1.2, 20_000), -rng.lognormal(8, 1, 500)]).astype(int).tolist()
+    rounds, plain = [], scoring._round
+    monkeypatch.setattr(scoring, "_round", lambda *args: rounds.append(1) or plain(*args))
+    rows = scoring.fit_step_scorers(_panel(spark, values), {"revenue": 4}).collect()
+    _check_kmeans_conditions(values, rows)
+    assert len(rows) == 4 and len(rounds) <= 10
