@@ -23,6 +23,8 @@ from nextbuy.sources.storage import cut
 SLOTS = 4
 #: Vectors that the cuts and the usual distance of neighbours are fitted on.
 SAMPLE = 4000
+#: Rows that a query could be compared with in the time that it takes to send it to one more bucket.
+VISIT_ROWS = 50
 #: Vectors of one bucket that are dealt to one task.
 ROWS_PER_PLACE = 50_000
 #: Neighbours that a task holds before it merges them.
@@ -32,20 +34,19 @@ _normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=
 
 
 class HashTables:
-    """Projections and cuts of all tables, fitted on a sample of vectors."""
+    """Projections and cuts of all tables, fitted on a sample of vectors. Each direction gives SLOTS times as many buckets."""
 
-    def __init__(self, sample: np.ndarray, rows: int, k: int, tables: int, recall: float, seed: int):
+    def __init__(self, sample: np.ndarray, directions: int, k: int, tables: int, recall: float, seed: int):
         rng = np.random.default_rng(seed)
         half = sample[: min(len(sample), 300)]
         distances = np.sqrt(np.maximum(0, (half**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * half @ sample.T))
         # Neighbours in a sample are farther than in the whole table, so this errs towards more visits.
         self.reach = float(np.median(np.sort(distances, axis=1)[:, min(k, len(sample) - 1)])) + 1e-9
-        self.directions = max(1, min(5, round(math.log(max(rows / 100, 1), SLOTS))))
+        self.directions = directions
         self.axes = rng.standard_normal((tables, sample.shape[1], self.directions))
         inner = np.linspace(0, 1, SLOTS + 1)[1:-1]
         self.cuts = np.quantile(np.einsum("nd,tdk->tnk", sample, self.axes), inner, axis=1).transpose(1, 2, 0)
         self.weights = SLOTS ** np.arange(self.directions)
-        self.slots = np.array(list(itertools.product(range(SLOTS), repeat=self.directions)))
         # Real neighbours don't spread evenly in all directions: visit as much as finds those of the sample.
         buckets = self.buckets(sample)
         nearest = np.argsort(distances, axis=1, kind="stable")[:, 1 : k + 1]
@@ -71,10 +72,43 @@ class HashTables:
             below = _normal((cuts - (vector @ axes)[:, None]) / self.reach)
             edge = np.zeros((len(below), 1))
             chance = np.diff(np.concatenate([edge, below, edge + 1], axis=1), axis=1)
-            success = chance[np.arange(self.directions), self.slots].prod(axis=1)
-            order = np.argsort(-success, kind="stable")
-            needed = int(np.searchsorted(np.cumsum(success[order]), self.per_table)) + 1
-            yield table, (self.slots[order[:needed]] * self.weights).sum(axis=1)
+            most, places, success = 1024, np.zeros(0, int), np.zeros(0)
+            while len(places) < SLOTS**self.directions and success.sum() < self.per_table:
+                places, success = self._promising(chance, most)
+                most *= 8
+            needed = int(np.searchsorted(np.cumsum(success), self.per_table)) + 1
+            yield table, places[:needed]
+
+    def _promising(self, chance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` likeliest buckets in order, with their chances, from the chance of each slot per direction.
+
+        The best combinations of some directions always begin with the best ones of all but the last of them.
+        """
+        places, success = np.zeros(1, int), np.ones(1)
+        for weight, slots in zip(self.weights, chance):
+            places = (places[:, None] + weight * np.arange(SLOTS)).ravel()
+            success = np.outer(success, slots).ravel()
+            best = np.argsort(-success, kind="stable")[:most]
+            places, success = places[best], success[best]
+        return places, success
+
+    def cost(self, sample: np.ndarray, rows: int) -> float:
+        """Rows that a query is compared with, on average, where going to a bucket costs as much as VISIT_ROWS of them."""
+        visited = [len(places) for vector in sample[:100] for _, places in self.visits(vector)]
+        tables = len(self.axes)
+        return tables * float(np.mean(visited)) * (rows / SLOTS**self.directions + VISIT_ROWS)
+
+
+def fit_tables(sample: np.ndarray, rows: int, k: int, tables: int, recall: float, seed: int) -> HashTables:
+    """Tables with as many buckets as make a query cheapest: more for larger tables, fewer where neighbours are hardly nearer than others."""
+    best, least = None, float("inf")
+    for directions in range(1, 2 + max(1, round(math.log(max(rows / 100, 1), SLOTS)))):
+        index = HashTables(sample, directions, k, tables, recall, seed)
+        cost = index.cost(sample, rows)
+        if cost >= least:
+            break
+        best, least = index, cost
+    return best
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -176,7 +210,7 @@ def nearest_vectors(
     count = rows.count()
     chosen = rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < math.ceil(1_000_000 * SAMPLE / count))
     sample = np.array([r["vector"] for r in chosen.orderBy("id").limit(2 * SAMPLE).select("vector").collect()] or [rows.first()["vector"]])
-    index = HashTables(sample, count, k, tables, recall, seed)
+    index = fit_tables(sample, count, k, tables, recall, seed)
     parts = math.ceil(count / SLOTS**index.directions / ROWS_PER_PLACE)
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,14 +82,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     tokens = F.array_distinct(F.concat(F.split(F.concat("host", "path"), "[./]"), words, grams))
     seen = judged.select("row", "host", "path", F.explode(tokens).alias("token")).where("token <> ''")
 
-    needed = rules.withColumn("number", F.monotonically_increasing_id()).select("*", F.explode("tokens").alias("token"))
+    # Written tables have known sizes: Spark copies a few rules to every task, and shuffles by token only for many.
+    needed = cut(rules.withColumn("number", F.monotonically_increasing_id()).select("*", F.explode("tokens").alias("token")), "rule-tokens")
     counts = seen.join(needed.select("token"), "token", "left_semi").groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token")).alias("rarest")
-    index = (
+    index = cut(
         needed.join(counts, "token", "left")
         .groupBy("number", "rule", "verdict", "pattern", "priority")
         .agg(rarest)
-        .select("rule", "verdict", "pattern", "priority", F.col("rarest.token").alias("token"))
+        .select("rule", "verdict", "pattern", "priority", F.col("rarest.token").alias("token")),
+        "rule-index",
     )
     matches = seen.join(index, "token").where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     best = matches.groupBy("row").agg(

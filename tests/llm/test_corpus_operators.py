@@ -272,6 +272,23 @@ def test_url_rules_longest_match_wins(spark):
     assert found[0][1:3] == ("a.example.org", "/es/x") and found[6][1:3] == found[7][1:3] == ("", "")
 
 
+def test_ten_thousand_rules_match_brute_force(spark):
+    """Made-up hosts and rules, many of which share their tokens; no join may be a broadcast by order."""
+    rng = np.random.default_rng(14)
+    labels = [f"site{k}" for k in range(60)] + ["www", "shop", "news"]
+    host = lambda: ".".join([*rng.choice(labels, rng.integers(1, 3)), rng.choice(["org", "com"])])
+    rules = {f"{host()}/{'/'.join(rng.choice(labels, rng.integers(0, 3)))}": str(rng.choice(["allow", "block"])) for _ in range(14_000)}
+    assert len(rules) > 10_000
+    urls = [f"http://{host()}/{'/'.join(rng.choice(labels, rng.integers(0, 4)))}?q=1" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    table = url_rules.rule_table(spark, [url_rules.prefix_rule(rule, verdict) for rule, verdict in rules.items()])
+    for r in url_rules.judge_urls(pages, table).collect():
+        place = r["host"] + r["path"]
+        fits = [rule for rule in rules if f".{r['host']}".endswith("." + rule.split("/")[0]) and r["path"].startswith(rule[rule.index("/") :])]
+        best = min(fits, key=lambda rule: (-len(rule), rule), default=None)
+        assert (r["rule"], r["verdict"]) == (best, rules[best] if best else "allow"), place
+
+
 def test_spam_words_block_unknown_hosts(spark):
     # All hosts are made up for the test.
     spam = ["http://www.adult-chat.test/", "http://BestCasinos24.test/a", "http://bet365x.test", "http://pills4u.test/", "http://my-spam.test/", "http://x.ads.test/b", "http://a.test/Casino/1", "http://track.a.test/"]
@@ -281,6 +298,21 @@ def test_spam_words_block_unknown_hosts(spark):
     assert [r["verdict"] for r in found] == ["block"] * len(spam) + ["allow"] * len(fine)
 
 
+def test_buckets_grow_with_the_table():
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((60, 24)) * 5
+    sample = centres[rng.integers(0, 60, 3000)] + rng.standard_normal((3000, 24)) * 0.3
+    few, many = (nearest_vectors.fit_tables(sample, rows, 10, 2, 0.95, 1) for rows in (20_000, 200_000_000))
+    assert few.directions < many.directions and many.directions > 5
+    assert many.cost(sample, 200_000_000) < 0.2 * 200_000_000
+    # Buckets come in the order of all of them by their chances.
+    chance = rng.dirichlet(np.ones(4), 5)
+    index = nearest_vectors.HashTables(sample, 5, 10, 1, 0.9, 1)
+    places, success = index._promising(chance, 100)
+    every = np.sort([np.prod([chance[d, s // 4**d % 4] for d in range(5)]) for s in range(4**5)])[::-1]
+    assert np.allclose(success, every[:100]) and len(set(places.tolist())) == 100
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [x.tolist() for x in rng.standard_normal((3000, 16)) + 4 * rng.standard_normal((20, 16))[rng.integers(0, 20, 3000)]]
