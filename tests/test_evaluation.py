@@ -1,9 +1,12 @@
+import csv
 import datetime as dt
+import glob
 
 from helpers import lines_df
 
 from nextbuy.config import DEFAULT
 from nextbuy.operators import evaluation
+from nextbuy.plans import study
 
 CASES = [
     # label, prediction, true band, predicted band, tolerance hit, rounded hit
@@ -101,3 +104,13 @@ def test_last_history_outlet_normalises_codes_and_breaks_ties(spark):
         for r in evaluation.band_report_by_outlet(scored, outlets, DEFAULT).collect()
     }
     assert report == {("HNI-0002", 5): (1, 1), ("BDG-0005", 5): (0, 1), ("DNI-0002", 1): (1, 1), (None, 4): (1, 1)}
+
+
+def test_exported_report_reads_as_a_csv_file(spark, scratch):
+    report = spark.createDataFrame([(5, 3, 4, 0.75), (1, 0, 2, 0.0)], "next_pur_range int, hits bigint, support bigint, hit_rate double")
+    table = study.write_band_report(report, scratch)
+    files = glob.glob(f"{scratch}/band_report_csv/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="") as file:
+        lines = list(csv.DictReader(file))
+    assert sorted((int(r["next_pur_range"]), int(r["hits"]), int(r["support"]), float(r["hit_rate"])) for r in lines) == sorted(map(tuple, table.collect()))

@@ -84,3 +84,10 @@ def test_wide_round_trip(spark):
     long = features.to_long(wide, "revenue")
     got = {(r["customer_id"], r["step"]): r["revenue"] for r in long.collect()}
     assert got[(1, 2)] == -4 and got[(2, 2)] == 0 and len(got) == 6
+
+
+def test_feature_profile_counts_and_maxima(spark):
+    rows = [(1, 1, 4, None, 2, 10, 5, 5), (1, 2, 1, 3, None, 30, 7, 23), (2, 1, 0, 0, 0, 0, 0, 0)]
+    panel = spark.createDataFrame(rows, "customer_id bigint, step int, " + ", ".join(f"{c} bigint" for c in features.CHANNELS))
+    found = {r["feature"]: (r["non_null"], r["max_value"]) for r in features.feature_profile(panel).collect()}
+    assert found == {"m_score": (3, 4), "f_score": (2, 3), "qty_score": (2, 2), "confirmed": (3, 30), "active": (3, 7), "recovered": (3, 23)}

@@ -1,12 +1,14 @@
 """The whole study: laws of the end-to-end outputs and resuming after a stop."""
 
+import datetime as dt
 import math
 
 from helpers import rows_of
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
-from nextbuy.plans import study
+from nextbuy.operators import features
+from nextbuy.plans import jobs, study
 from nextbuy.sources.order_lines import read_raw_order_lines
 from nextbuy.sources.series import read_daily_series
 from nextbuy.sources.storage import StageStore
@@ -86,3 +88,55 @@ def test_csv_lines_and_series_equal_the_tables(spark, scratch):
         (6, None, 8, "2019-06-02 10:00:00", None, None),
     ]
     assert read_daily_series(spark, f"{scratch}/cases.csv", ["confirmed"], fmt="csv").first()["confirmed"] == 3
+
+
+def _small_study(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    data = study.StudyData(spark, f"{tables}/order_lines.parquet", f"{tables}/national_cases.parquet", StudyConfig(max_iter=3))
+    study.build_cohort(data, f"{scratch}/cohort")
+    return data
+
+
+def test_wide_measures_hold_every_cell_and_score(spark, data_root, scratch):
+    data = _small_study(spark, data_root, scratch)
+    study.build_features(data, f"{scratch}/features")
+    cells = {(r["customer_id"], r["step"]): r for r in data.panel.collect()}
+    sequences = {r["customer_id"]: r["sequence"] for r in data.sequences.collect()}
+    rows = study.write_wide_measures(data, f"{scratch}/wide").collect()
+    assert {r["customer_id"] for r in rows} == set(sequences)
+    for r in rows:
+        own = [cells.get((r["customer_id"], step)) for step in range(1, data.n_steps + 1)]
+        assert r["frequency"] == [c["frequency"] if c else 0 for c in own]
+        assert r["qty"] == [(c["qty"] or 0) if c else 0 for c in own]
+        assert [list(step) for step in zip(*[r[c] for c in features.CHANNELS])] == sequences[r["customer_id"]]
+
+
+def test_case_count_effect_scores_the_same_customers_three_times(spark, data_root, scratch):
+    data = _small_study(spark, data_root, scratch)
+    study.build_features(data, f"{scratch}/features")
+    rows = {r["predictor"]: r for r in study.case_count_effect(data, f"{scratch}/runs").collect()}
+    tested = math.ceil(data.config.test_fraction * data.cohort.count())
+    assert set(rows) == {"with_cases", "without_cases", "rhythm"} and all(r["scored"] == tested for r in rows.values())
+    split = spark.read.parquet(f"{scratch}/runs/split").where("split = 'test'")
+    rhythm = [(r["y_pred"], r["next_pur_day"]) for r in data.aligned.join(split, "customer_id", "left_semi").collect()]
+    assert abs(rows["rhythm"]["mae"] - sum(abs(p - y) for p, y in rhythm) / tested) < 1e-9
+
+
+def test_backtest_repeats_the_study_at_each_cutoff(spark, data_root, scratch):
+    data = _small_study(spark, data_root, scratch)
+    cutoffs = [dt.date(2019, 12, 1), dt.date(2020, 3, 1), dt.date(2030, 1, 1)]
+    rows = {r["cutoff"]: r for r in study.cutoff_backtest(data, f"{scratch}/backtest", cutoffs).collect()}
+    assert rows[cutoffs[1]]["customers"] == data.cohort.count() and rows[cutoffs[1]]["steps"] == data.n_steps
+    assert (rows[cutoffs[2]]["customers"], rows[cutoffs[2]]["hits"], rows[cutoffs[2]]["mae"]) == (0, None, None)
+    for cutoff in cutoffs[:2]:
+        found = spark.read.parquet(f"{scratch}/backtest/{cutoff}/model_run/test_predictions").collect()
+        assert len(found) == rows[cutoff]["tested"]
+        assert abs(rows[cutoff]["mae"] - sum(abs(r["y_pred"] - r["next_pur_day"]) for r in found) / len(found)) < 1e-9
+
+
+def test_approximate_counts_are_close_to_exact_ones(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    exact, near = (query(spark, tables).collect() for query in (jobs.profile_distinct, jobs.approx_profile_distinct))
+    assert exact and len(exact) == len(near)
+    for a, b in zip(sorted(exact), sorted(near)):
+        assert a[0] == b[0] and abs(a[1] - b[1]) <= 0.1 * a[1]
