@@ -7,7 +7,7 @@ range around a new prediction spans the middle of the misses in its band.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT, StudyConfig
@@ -24,18 +24,16 @@ def fit_range_widths(scored: DataFrame, config: StudyConfig = DEFAULT, coverage:
     is for all predictions together. Quantiles are approximate, within a ten-thousandth of the ranks.
     """
     miss = F.col("next_pur_day") - F.col("y_pred")
-    n = F.count(F.lit(1))
     tail = (1 - coverage) / 2
 
-    # One miss more than were seen makes up for the new customer's own.
-    def quantile(share: float):
+    def quantile(share: float) -> Column:
         return F.percentile_approx("miss", F.lit(share), F.lit(10_000))
 
     misses = scored.select(band("y_pred", config.band_edges, config.negative_band).alias("pred_range"), miss.alias("miss"))
     return (
         misses.where("miss IS NOT NULL")
         .rollup("pred_range")
-        .agg(quantile(tail).alias("below"), quantile(1 - tail).alias("above"), n.alias("customers"))
+        .agg(quantile(tail).alias("below"), quantile(1 - tail).alias("above"), F.count(F.lit(1)).alias("customers"))
         .where((F.col("customers") >= LEAST_MISSES) | F.col("pred_range").isNull())
     )
 
