@@ -5,7 +5,6 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from nextbuy.config import DEFAULT
 from nextbuy.operators import returns
 from nextbuy.plans import jobs
 
