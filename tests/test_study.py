@@ -111,6 +111,20 @@ def test_wide_measures_hold_every_cell_and_score(spark, data_root, scratch):
         assert [list(step) for step in zip(*[r[c] for c in features.CHANNELS])] == sequences[r["customer_id"]]
 
 
+def test_wide_measures_are_joined_in_parts_however_small_their_files(spark, scratch, capsys):
+    data = study.StudyData(spark, "unused")
+    data.__dict__.update(
+        n_steps=2,
+        cohort=spark.createDataFrame([(1,), (2,)], "customer_id bigint"),
+        panel=spark.createDataFrame([(1, 2, 3, 4)], "customer_id bigint, step int, frequency bigint, qty bigint"),
+        sequences=spark.createDataFrame([(c, [[0.0] * 6] * 2) for c in (1, 2)], "customer_id bigint, sequence array<array<double>>"),
+    )
+    rows = study.write_wide_measures(data, f"{scratch}/wide")
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r["customer_id"]: r["qty"] for r in rows.collect()} == {1: [0, 4], 2: [0, 0]}
+
+
 def test_case_count_effect_scores_the_same_customers_three_times(spark, data_root, scratch):
     data = _small_study(spark, data_root, scratch)
     study.build_features(data, f"{scratch}/features")
