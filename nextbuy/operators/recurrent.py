@@ -52,46 +52,84 @@ def _shaped(flat: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(w.shape) for (name, w), part in zip(like.items(), np.split(flat, ends[:-1]))}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def _begun(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Customers in the order of their first step with a purchase, and how many rows of ``_states`` each step has."""
+    first = (x != 0).any(2).argmax(1)
+    order = np.argsort(first, kind="stable")
+    return order, 1 + np.searchsorted(first[order], np.arange(x.shape[1]), side="right")
 
 
-def forward(w: Weights, x: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
-    """Predictions for ``x`` (customers, steps, channels), with the states that the gradient needs."""
-    h = c = np.zeros((len(x), UNITS))
+def _states(w: Weights, x: np.ndarray, order: np.ndarray, begun: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """Last state of each customer, in ``order``, with the inputs and the states of each step that the gradient needs.
+
+    Before their first purchase all customers are in the same state. So row 0 stands for someone who never buys, and
+    the others branch off from it at their first purchase.
+    """
+    rows = np.concatenate([np.zeros_like(x[:1]), x[order]])
+    inputs = np.concatenate([rows[:n, step] for step, n in enumerate(begun)])
+    # sigmoid(z) = 0.5 + 0.5 * tanh(0.5 * z), so one tanh serves all gates.
+    half = np.repeat(np.array([0.5, 0.5, 1, 0.5], x.dtype), UNITS)
+    recurrent = w["recurrent"] * half
+    driven = np.split(inputs @ (w["inputs"] * half) + w["bias"] * half, np.cumsum(begun)[:-1])
+    h = c = np.zeros((1, UNITS), x.dtype)
     states = []
-    for step in range(x.shape[1]):
-        z = x[:, step] @ w["inputs"] + h @ w["recurrent"] + w["bias"]
-        take, keep, give = (_sigmoid(z[:, k * UNITS : (k + 1) * UNITS]) for k in (0, 1, 3))
-        new = np.tanh(z[:, 2 * UNITS : 3 * UNITS])
+    for n, gates in zip(begun, driven):
+        h, c = (np.concatenate([a, np.repeat(a[:1], n - len(a), axis=0)]) for a in (h, c))
+        gates += h @ recurrent
+        np.tanh(gates, out=gates)
+        for sigmoid in (gates[:, : 2 * UNITS], gates[:, 3 * UNITS :]):
+            sigmoid *= 0.5
+            sigmoid += 0.5
+        take, keep, new, give = (gates[:, k * UNITS : (k + 1) * UNITS] for k in range(4))
         before, c = c, keep * c + take * new
-        states.append((h, before, take, keep, new, give, np.tanh(c)))
+        states.append((h, before, gates, np.tanh(c)))
         h = give * states[-1][-1]
+    return h[1:], inputs, states
+
+
+def _output(w: Weights, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.maximum(h @ w["dense"] + w["dense_bias"], 0)
-    return hidden @ w["out"] + w["out_bias"], states, np.concatenate([h, hidden], axis=1)
+    return hidden @ w["out"] + w["out_bias"], hidden
+
+
+def forward(w: Weights, x: np.ndarray) -> np.ndarray:
+    """Predictions for ``x`` (customers, steps, channels)."""
+    order, begun = _begun(x)
+    found = np.empty(len(x), x.dtype)
+    found[order] = _output(w, _states(w, x, order, begun)[0])[0]
+    return found
 
 
 def gradient(w: Weights, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """Sum over customers of the gradient of the absolute error, as one flat array, and that error."""
-    found, states, last = forward(w, x)
-    h, hidden = last[:, :UNITS], last[:, UNITS:]
-    g = {name: np.zeros_like(value) for name, value in w.items()}
-    error = np.sign(found - y)
-    g["out"], g["out_bias"] = error @ hidden, np.array([error.sum()])
+    order, begun = _begun(x)
+    last, inputs, states = _states(w, x, order, begun)
+    found, hidden = _output(w, last)
+    difference = found - y[order]
+    error = np.sign(difference).astype(x.dtype)
     up = np.outer(error, w["out"]) * (hidden > 0)
-    g["dense"], g["dense_bias"] = h.T @ up, up.sum(0)
-    dh, dc = up @ w["dense"].T, 0.0
-    for step in reversed(range(x.shape[1])):
-        h, before, take, keep, new, give, shown = states[step]
+    dh = np.concatenate([np.zeros_like(last[:1]), up @ w["dense"].T])
+    dc, slopes = np.zeros_like(dh), []
+    for n, (h, before, gates, shown) in zip(reversed(begun), reversed(states)):
+        # What customers pass back beyond their first purchase goes to the row that they branched off from.
+        for a in (dh, dc):
+            a[0] += a[n:].sum(0)
+        dh, dc = dh[:n], dc[:n]
+        take, keep, new, give = (gates[:, k * UNITS : (k + 1) * UNITS] for k in range(4))
         dc = dc + dh * give * (1 - shown**2)
-        dz = np.concatenate(
-            [dc * new * take * (1 - take), dc * before * keep * (1 - keep), dc * take * (1 - new**2), dh * shown * give * (1 - give)], axis=1
-        )
-        g["inputs"] += x[:, step].T @ dz
-        g["recurrent"] += h.T @ dz
-        g["bias"] += dz.sum(0)
+        dz = gates * (1 - gates)
+        dz[:, :UNITS] *= dc * new
+        dz[:, UNITS : 2 * UNITS] *= dc * before
+        dz[:, 2 * UNITS : 3 * UNITS] = dc * take * (1 - new**2)
+        dz[:, 3 * UNITS :] *= dh * shown
+        slopes.append(dz)
         dh, dc = dz @ w["recurrent"].T, dc * keep
-    return _flat(g), float(np.abs(found - y).sum())
+    dz = np.concatenate(slopes[::-1])
+    g = {
+        "inputs": inputs.T @ dz, "recurrent": np.concatenate([h for h, *_ in states]).T @ dz, "bias": dz.sum(0),
+        "dense": last.T @ up, "dense_bias": up.sum(0), "out": error @ hidden, "out_bias": np.array([error.sum()]),
+    }
+    return _flat({name: g[name] for name in w}), float(np.abs(difference).sum())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], n_steps: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -123,7 +161,7 @@ class RecurrentModel:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, x in _blocks(batches, n_steps):
-                yield rows.drop_columns(["values"]).append_column("y_pred", pa.array(forward(weights, x)[0] * scale))
+                yield rows.drop_columns(["values"]).append_column("y_pred", pa.array(forward(weights, x) * scale))
 
         kinds = ", ".join(f"{name} {kind}" for name, kind in read.drop("values").dtypes)
         return read.mapInArrow(run, f"{kinds}, y_pred double")
@@ -142,6 +180,7 @@ class RecurrentModel:
 
 def _error_and_gradient(rows: DataFrame, weights: Weights, n_steps: int, learn: bool) -> tuple[float, np.ndarray]:
     """Mean absolute error of scaled labels over ``rows`` (values, label), and its gradient if asked for."""
+    weights = {name: w.astype("float32") for name, w in weights.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 + (sum(w.size for w in weights.values()) if learn else 0))
@@ -152,7 +191,7 @@ def _error_and_gradient(rows: DataFrame, weights: Weights, n_steps: int, learn:
                 change, error = gradient(weights, x, y)
                 total[2:] += change
             else:
-                error = float(np.abs(forward(weights, x)[0] - y).sum())
+                error = float(np.abs(forward(weights, x) - y).sum())
             total[1] += error
         yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["total"])
 
@@ -177,7 +216,13 @@ def train_recurrent(
     model = RecurrentModel(new_weights(channels, start / scale, config.seed), [float(h or 1) for h in highest], scale, n_steps)
     turn = F.pmod(F.xxhash64("customer_id", F.lit(config.seed)), F.lit(updates)).alias("turn")
     label = (F.col("next_pur_day") / scale).alias("label")
-    rows = cut(model.inputs(train).join(parts, "customer_id").select("values", label, "part", turn), "recurrent-inputs").persist()
+    values = F.col("values").cast("array<float>").alias("values")
+    # A left join never sends the sequences to every task, however small their files.
+    rows = model.inputs(train).join(parts, "customer_id", "left").select("customer_id", values, label, "part", turn)
+    rows = cut(rows, "recurrent-inputs")
+    # The written files are small, as most steps are zeros, and would keep only a few cores busy. In order of turns, an
+    # update skips the cached rows of the others.
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, "customer_id").sortWithinPartitions("part", "turn").persist()
     fitted, validation = rows.where("part = 'train'"), rows.where("part = 'test'")
 
     flat = _flat(model.weights)

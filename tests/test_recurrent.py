@@ -21,6 +21,22 @@ def test_gradient_matches_small_changes():
         assert slope[k] == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
+def test_steps_before_the_first_purchase_are_read_once_for_all():
+    rng = np.random.default_rng(5)
+    x, y = rng.random((5, 6, 3)), rng.random(5) * 3
+    weights = {name: w + 0.1 * rng.random(w.shape) for name, w in recurrent.new_weights(3, 0.5, 1).items()}
+    for customer, first in enumerate((4, 0, 2, 5)):
+        x[customer, :first] = 0
+    x[4] = 0
+    assert recurrent._begun(x)[1].tolist() == [3, 3, 4, 4, 5, 6]
+    together, error = recurrent.gradient(weights, x, y)
+    # A trace of a purchase in the first step keeps a customer from sharing steps.
+    x[:, 0, 0] += 1e-12
+    assert recurrent._begun(x)[1].tolist() == [6] * 6
+    alone, same_error = recurrent.gradient(weights, x, y)
+    assert together == pytest.approx(alone, abs=1e-8) and error == pytest.approx(same_error)
+
+
 def test_learns_from_the_order_of_steps_however_rows_are_partitioned(spark, scratch):
     """The wait depends on which of two steps came first; both hold the same values, so sums over steps say nothing."""
     rng, rows = np.random.default_rng(3), []
