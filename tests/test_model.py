@@ -85,3 +85,18 @@ def test_external_model_scores_whole_sequences(spark):
 
     found = model.predict_external(seqs, make_predict_fn, 1).join(seqs, "customer_id").collect()
     assert len(found) == 50 and all(r["y_pred"] == r["next_pur_day"] for r in found)
+
+
+def test_values_that_never_differ_are_left_out_of_the_trees(spark):
+    # Made-up customers; only the second and the last value of a step tell them apart.
+    cells = F.expr("array(array(7D, id % 11, 0D, 0D, 0D, id % 3))").alias("sequence")
+    seqs = spark.range(400).select(F.col("id").alias("customer_id"), cells, (F.col("id") % 11 * 5 + 1).cast("int").alias("next_pur_day"))
+    config = StudyConfig(max_iter=5)
+    trained = model.fit_regressor(seqs, config, scale=1.0)
+    assert trained.positions == [1, 5] and trained.model.numFeatures == 2
+    whole = model.with_features(seqs).withColumn("_label", F.col("next_pur_day").cast("double"))
+    expected = model._regressor(config, 5).fit(whole).transform(whole).select("customer_id", "prediction")
+    for a, b in zip(sorted(trained.predict(seqs).collect()), sorted(expected.collect()), strict=True):
+        assert a[0] == b[0] and math.isclose(a[1], b[1])
+    same = seqs.withColumn("sequence", F.expr("array(array(1D, 2D))"))
+    assert model.fit_regressor(same, config).positions is None
