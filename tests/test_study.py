@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from helpers import rows_of
 from pyspark.sql import functions as F
 
@@ -90,6 +91,26 @@ def test_csv_lines_and_series_equal_the_tables(spark, scratch):
     assert read_daily_series(spark, f"{scratch}/cases.csv", ["confirmed"], fmt="csv").first()["confirmed"] == 3
 
 
+def test_study_parses_csv_lines_once(spark, data_root, scratch, monkeypatch):
+    tables, config = f"{data_root}/sf0.001", StudyConfig(max_iter=3)
+    for name in ("order_lines", "national_cases"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.csv(f"{scratch}/{name}", header=True, quote='"', escape='"')
+    mark = StageStore.mark
+
+    def mark_and_stop(self, name, path):
+        mark(self, name, path)
+        raise KeyboardInterrupt
+
+    def run(lines):
+        return study.next_purchase_study(spark, lines, f"{scratch}/national_cases", f"{scratch}/study", config, "csv")
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(StageStore, "mark", mark_and_stop)
+        run(f"{scratch}/order_lines")
+    # Once the lines are stored as a table, their text is not read again.
+    assert run(f"{scratch}/no_such_lines").count() > 0
+
+
 def _small_study(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     data = study.StudyData(spark, f"{tables}/order_lines.parquet", f"{tables}/national_cases.parquet", StudyConfig(max_iter=3))
