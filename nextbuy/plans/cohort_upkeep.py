@@ -19,9 +19,14 @@ COHORT_SCHEMA = "customer_id bigint, last_day date, next_day date, next_pur_day
 
 
 def judge_customers(cells: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    """The cohort rows of the customers in ``cells`` (see ``cleaning.order_cells``), which hold all their lines."""
-    flagged = cleaning.with_rule_flags(cleaning.profile_of_cells(cells), config)
-    clean = cells.join(cleaning.normal_customers(flagged), "customer_id", "left_semi")
+    """The cohort rows of the customers in ``cells`` (see ``cleaning.order_cells``), which hold all their lines.
+
+    Rules, labels and rhythm are all read off the customers' days, so the cells are gone through once.
+    """
+    days = cut(cleaning.customer_days(cells), "customer-days")
+    flagged = cleaning.with_rule_flags(cleaning.profile_of_days(days), config)
+    clean = days.join(cleaning.normal_customers(flagged), "customer_id", "left_semi")
+    clean = cut(clean.select("customer_id", "date_order_day"), "clean-days")
     labelled = labels.labelled_customers(labels.next_purchase_labels(clean, config))
     rhythm = cadence.cadence_stats(cadence.week_gaps(cadence.active_weeks(clean)))
     return cadence.select_cohort(labelled, cadence.flag_periodic(rhythm, labelled, config))
@@ -51,9 +56,12 @@ class CohortKeeper:
         before = self.cohort(load - 1)
 
         def judged() -> DataFrame:
+            if load == 0:
+                return judge_customers(new, self.config)
             known = self.spark.read.parquet(*[self.store.path(f"cells-{k}") for k in range(load + 1)])
-            own = cut(cleaning.merge_cells(known.join(touched, "customer_id", "left_semi")), "touched-cells")
-            return judge_customers(own, self.config)
+            # The cells far outnumber the customers of a load: look these up in a hash table rather than sort all cells.
+            own = known.join(touched.hint("shuffle_hash"), "customer_id", "left_semi")
+            return judge_customers(cleaning.merge_cells(own), self.config)
 
         rows = self.store.table(f"judged-{load}", judged)
         self.store.table(

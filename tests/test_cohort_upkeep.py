@@ -6,9 +6,10 @@ import numpy as np
 from helpers import line, lines_df
 
 from nextbuy.config import DEFAULT
+from nextbuy.operators import cleaning
 from nextbuy.plans import study
-from nextbuy.plans.cohort_upkeep import CohortKeeper
-from nextbuy.sources.storage import StageStore
+from nextbuy.plans.cohort_upkeep import CohortKeeper, judge_customers
+from nextbuy.sources.storage import StageStore, write_table
 
 
 def whole_cohort(spark, rows):
@@ -69,3 +70,11 @@ def test_a_stopped_load_goes_on(spark, scratch, monkeypatch):
             stops += 1
     assert stops == 4
     assert {r["customer_id"]: tuple(r)[2:] for r in changes.collect()} == whole_cohort(spark, rows)
+
+
+def test_cells_are_gone_through_once(spark, scratch):
+    rows = random_lines(np.random.default_rng(5), 300, 50, "2020-01-15", 80)
+    cells = write_table(cleaning.order_cells(lines_df(spark, rows)), f"{scratch}/cells")
+    judged = judge_customers(cells)
+    assert judged.inputFiles() and not set(judged.inputFiles()) & set(cells.inputFiles())
+    assert {r["customer_id"]: tuple(r)[1:] for r in judged.collect()} == whole_cohort(spark, rows)
