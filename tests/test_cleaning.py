@@ -81,6 +81,16 @@ def test_repeated_rows_count_in_sums_not_in_distinct_counts(spark):
     assert daily == {"2019-06-01": 6, "2019-06-02": 0}
 
 
+def test_profile_takes_two_shuffles(spark):
+    # Order 10 spans two days and counts once; the largest day of customer 1 is made up of two orders.
+    rows = [line(1, "2019-06-01", 10, qty=3), line(1, "2019-06-02", 10, qty=4), line(1, "2019-06-02", 11, qty=5)]
+    rows += [line(1, "2019-06-03", 12, qty=None), line(2, "2019-06-01", 10, qty=None)]
+    profile = cleaning.customer_profile(lines_df(spark, rows))
+    assert profile._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    found = profile.orderBy("customer_id").select("orders", "days", "max_line_qty", "max_day_qty", "lines").collect()
+    assert [tuple(r) for r in found] == [(3, 3, 5, 9, 4), (1, 1, None, 0, 1)]
+
+
 def test_single_rules_agree_with_the_profile_and_shuffle_little(spark, data_root):
     lines = canonical_lines(read_raw_order_lines(spark, f"{data_root}/sf0.01/order_lines.parquet"))
     flagged = cleaning.with_rule_flags(cleaning.customer_profile(lines)).persist()
